@@ -42,14 +42,14 @@ def layout_matches(text: str | Column, layout: str) -> Column:
 def parse_date(text: str | Column, layout: str = DATE_SLASH) -> Column:
     """Strictly parse a date; impossible dates such as 2018/02/30 give null."""
     t = _col(text)
-    return F.when(layout_matches(t, layout), F.try_to_date(t, F.lit(layout)))
+    return F.when(layout_matches(t, layout), F.try_to_date(t, layout))
 
 
 def parse_stamp(text: str | Column, layout: str = STAMP_SLASH) -> Column:
     """Strictly parse a one-field timestamp into TIMESTAMP_NTZ."""
     t = _col(text)
     day = F.try_to_date(F.substring(t, 1, 8 if layout == STAMP_COMPACT else 10),
-                        F.lit(DATE_COMPACT if layout == STAMP_COMPACT else DATE_SLASH))
+                        DATE_COMPACT if layout == STAMP_COMPACT else DATE_SLASH)
     clock = F.substring_index(t, "_", -1)
     return F.when(layout_matches(t, layout), at_time(day, clock))
 
@@ -90,7 +90,7 @@ def week_start(date: str | Column, week_start: str = "monday") -> Column:
     """First day of the week holding ``date``; weeks start on Monday or Sunday."""
     d = _col(date)
     if week_start == "monday":
-        return F.date_trunc("week", d).cast("date")
+        return F.trunc(d, "week")
     if week_start == "sunday":
         return F.date_sub(d, F.dayofweek(d) - 1)
     raise ValueError("week_start must be 'monday' or 'sunday'")
