@@ -214,3 +214,40 @@ def shuffled_purchases(spark: SparkSession, tables: str, seed: int = 42) -> Data
     """All purchases in a random order, repeatable for a seed, numbered from 1."""
     p = _purchases(spark, tables).select("customer_id", "book_id", "ts", "price")
     return shuffle_rows(p, seed)
+
+
+def book_sales_forecast(spark: SparkSession, tables: str, window_months: int = 12) -> DataFrame:
+    """Forecast next month's purchases of every catalogue book.
+
+    The history is the ``window_months`` calendar months up to the last month
+    with any purchase. Each book's monthly counts (0 for months without
+    purchases) get a least-squares line, extended one month ahead and floored at
+    0. The fit needs only per-book sums of ``y`` and ``x*y``: the sums over
+    ``x`` are constants of the window, so months without purchases need no rows.
+    Returns ``book_id, genre, forecast_month, last_month_purchases, trend, forecast``.
+    """
+    w = int(window_months)
+    p = _purchases(spark, tables).select("book_id", "ts")
+    month = F.year("ts") * 12 + F.month("ts") - 1
+    last = p.select(F.max(month)).scalar()
+    recent = p.where((month > last - w) & (month <= last)).select(
+        "book_id", (month - (last - w + 1)).alias("x"))
+    sums = recent.groupBy("book_id").agg(
+        F.count(F.lit(1)).cast("double").alias("sy"),
+        F.sum("x").cast("double").alias("sxy"),
+        F.count_if(F.col("x") == w - 1).alias("last_month_purchases"))
+    sx = w * (w - 1) / 2.0
+    sxx = (w - 1) * w * (2 * w - 1) / 6.0
+    books = read_table(spark, tables, "books").select("book_id", "genre")
+    fit = books.join(sums, "book_id", "left").na.fill(0, ["sy", "sxy", "last_month_purchases"])
+    slope = (F.lit(float(w)) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(w * sxx - sx * sx) \
+        if w > 1 else F.lit(0.0)
+    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(float(w))
+    next_month = last + 1
+    return fit.select(
+        "book_id", "genre",
+        F.make_date(F.floor(next_month / 12).cast("int"), (next_month % 12 + 1).cast("int"), F.lit(1))
+        .alias("forecast_month"),
+        F.col("last_month_purchases").cast("long").alias("last_month_purchases"),
+        slope.alias("trend"),
+        F.greatest(F.lit(0.0), intercept + slope * F.lit(float(w))).alias("forecast"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import hour_of, month_range, period
@@ -142,3 +142,48 @@ SELECT s.model, CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INT
        count(*)::BIGINT AS n_lines, avg(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
        avg(p.ram) AS mean_ram
 FROM performance_log p JOIN servers s ON p.server_id = s.server_id GROUP BY 1, 2, 3"""
+
+
+def sensor_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor: readings, overall means and the mean wind and rain of each hour of day.
+
+    Hours without readings take the sensor's overall mean. The pivot lists the
+    24 hours explicitly, so no extra job is needed to discover them.
+    """
+    c = _climate(spark, tables)
+    overall = c.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg("wind_speed").alias("mean_wind"),
+        F.avg("precipitation").alias("mean_rain"))
+    hourly = c.groupBy("sensor_id").pivot("hour", list(range(24))).agg(
+        F.avg("wind_speed").alias("wind"), F.avg("precipitation").alias("rain"))
+    prof = overall.join(hourly, "sensor_id")
+    filled = [F.coalesce(F.col(f"{h}_{m}"), F.col(f"mean_{m}")).alias(f"{m}_{h:02d}")
+              for m in ("wind", "rain") for h in range(24)]
+    return prof.select("sensor_id", "n_readings", "mean_wind", "mean_rain", *filled)
+
+
+def sensor_profile_clusters(spark: SparkSession, tables: str, k: int = 3, seed: int = 11) -> DataFrame:
+    """Group climate sensors into ``k`` clusters by their standardised 24-hour mean wind
+    and rain profiles (MLlib k-means, distributed over the sensors).
+
+    Returns ``sensor_id, cluster, n_readings, mean_wind, mean_rain``; clusters
+    are numbered by ascending mean wind of their centre, so the numbering does
+    not depend on the initialisation.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    prof = sensor_profiles(spark, tables)
+    feats = [f"{m}_{h:02d}" for m in ("wind", "rain") for h in range(24)]
+    vec = VectorAssembler(inputCols=feats, outputCol="raw").transform(prof)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
+    n = prof.count()
+    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
+                   predictionCol="_c").fit(scaled)
+    labelled = model.transform(scaled)
+    order = labelled.groupBy("_c").agg(F.avg("mean_wind").alias("_w"), F.min("sensor_id").alias("_s"))
+    # One row per cluster (k rows), so a single ordered window is cheap here.
+    ranks = order.select("_c", (F.row_number().over(Window.orderBy("_w", "_s")) - 1)
+                         .cast("int").alias("cluster"))
+    return labelled.join(F.broadcast(ranks), "_c").select(
+        "sensor_id", "cluster", "n_readings", "mean_wind", "mean_rain")

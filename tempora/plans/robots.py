@@ -46,19 +46,25 @@ def _first_half(spark: SparkSession, tables: str, start: str, end: str) -> DataF
     return _faults(spark, tables).where(period("date", start, end))
 
 
-def plants_with_many_faults(spark: SparkSession, tables: str, min_faults: int = 180,
-                            start: str = "2015-01-01", end: str = "2015-06-30") -> DataFrame:
-    """Plants whose robots had at least ``min_faults`` faults in ``start..end``.
+def plants_from_faults(faults: DataFrame, robots: DataFrame, min_faults: int = 180) -> DataFrame:
+    """Plants with at least ``min_faults`` of the given faults (unknown robots drop out).
 
     Faults are counted per robot before the join, so the join sees one row per
     robot and a robot with a huge fault log adds one row, not millions.
     """
-    per_robot = count_by(_first_half(spark, tables, start, end), "robot_id")
-    joined = per_robot.join(_robots(spark, tables).select("robot_id", "plant_id"), "robot_id")
+    per_robot = count_by(faults, "robot_id")
+    joined = per_robot.join(robots.select("robot_id", "plant_id"), "robot_id")
     per_plant = joined.groupBy("plant_id").agg(F.sum("n").alias("n"))
     return per_plant.where(F.col("n") >= min_faults)
 
 
+def plants_with_many_faults(spark: SparkSession, tables: str, min_faults: int = 180,
+                            start: str = "2015-01-01", end: str = "2015-06-30") -> DataFrame:
+    """Plants whose robots had at least ``min_faults`` faults in ``start..end``."""
+    return plants_from_faults(_first_half(spark, tables, start, end), _robots(spark, tables),
+                              min_faults)
+
+
 PLANTS_WITH_MANY_FAULTS_SQL = """
 SELECT r.plant_id, count(*)::BIGINT AS n FROM robot_faults f JOIN robots r ON f.robot_id = r.robot_id
 WHERE f.date BETWEEN DATE '2015-01-01' AND DATE '2015-06-30'
@@ -66,13 +72,11 @@ GROUP BY r.plant_id HAVING count(*) >= 180
 """
 
 
-def chronically_faulty_robots(spark: SparkSession, tables: str, min_per_month: int = 5,
-                              min_duration: int = 120, start: str = "2015-01-01",
-                              end: str = "2015-06-30", n_months: int = 6) -> DataFrame:
-    """Robots with at least ``min_per_month`` faults in every month of the period and
-    at least one fault longer than ``min_duration`` minutes."""
-    f = _first_half(spark, tables, start, end)
-    monthly = f.groupBy("robot_id", F.month("date").alias("month")).agg(
+def chronic_from_faults(faults: DataFrame, min_per_month: int = 5, min_duration: int = 120,
+                        n_months: int = 6) -> DataFrame:
+    """Robots with at least ``min_per_month`` of the given faults in each of ``n_months``
+    months and at least one fault longer than ``min_duration`` minutes."""
+    monthly = faults.groupBy("robot_id", F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.max("duration").alias("longest"))
     robots = monthly.groupBy("robot_id").agg(
         F.count_if(F.col("n") >= min_per_month).alias("busy_months"),
@@ -81,6 +85,15 @@ def chronically_faulty_robots(spark: SparkSession, tables: str, min_per_month: i
         .select("robot_id")
 
 
+def chronically_faulty_robots(spark: SparkSession, tables: str, min_per_month: int = 5,
+                              min_duration: int = 120, start: str = "2015-01-01",
+                              end: str = "2015-06-30", n_months: int = 6) -> DataFrame:
+    """Robots with at least ``min_per_month`` faults in every month of the period and
+    at least one fault longer than ``min_duration`` minutes (unknown robots count)."""
+    return chronic_from_faults(_first_half(spark, tables, start, end), min_per_month,
+                               min_duration, n_months)
+
+
 CHRONICALLY_FAULTY_ROBOTS_SQL = """
 WITH m AS (
   SELECT robot_id, month(date) AS month, count(*) AS n, max(duration) AS longest FROM robot_faults
