@@ -260,3 +260,19 @@ def run_stream(spark: SparkSession, name: str, tables: str, out: str, checkpoint
         return q
     q.awaitTermination()
     return latest_rows(spark, out, keys, stream.schema)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every named query of the library as ``name -> function(spark, tables)``."""
+    out = {name: job.query for name, job in JOBS.items()}
+    out.update({
+        "load_temperature_feed": feeds.load_temperature_feed,
+        "load_climate_feed": feeds.load_climate_feed,
+        "load_performance_feed": feeds.load_performance_feed,
+        "stream_book_daily_sales": streams.stream_book_daily_sales,
+        "stream_plant_hourly_faults": streams.stream_plant_hourly_faults,
+        "stream_server_patch_counts": streams.stream_server_patch_counts,
+        "stream_commit_project_daily": streams.stream_commit_project_daily,
+        "stream_stock_volatile_days": streams.stream_stock_volatile_days,
+    })
+    return out

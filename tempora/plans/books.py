@@ -203,11 +203,16 @@ FROM numbered GROUP BY customer_id, sid
 
 
 def approx_distinct_customers_per_book(spark: SparkSession, tables: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Exact purchases and approximate distinct customers (HyperLogLog++) per book."""
+                                       lg_k: int = 12) -> DataFrame:
+    """Exact purchases and approximate distinct customers per book.
+
+    Uses a HyperLogLog sketch with ``2**lg_k`` buckets (about 1.6% relative
+    error at the default); small groups stay in the sketch's exact sparse mode,
+    and the per-group state is bounded however many purchases a book has.
+    """
     return _purchases(spark, tables).groupBy("book_id").agg(
         F.count(F.lit(1)).alias("n_purchases"),
-        F.approx_count_distinct("customer_id", rsd).alias("n_customers_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("n_customers_approx"))
 
 
 def shuffled_purchases(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:

@@ -172,8 +172,9 @@ def sample_commits(spark: SparkSession, tables: str, fraction: float = 0.1, seed
 
 
 def approx_daily_active_contributors(spark: SparkSession, tables: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Exact commits and approximate distinct contributors per project and day."""
+                                     lg_k: int = 12) -> DataFrame:
+    """Exact commits and approximate distinct contributors per project and day
+    (a HyperLogLog sketch of ``2**lg_k`` buckets per group)."""
     return _commits(spark, tables).groupBy("project", F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_commits"),
-        F.approx_count_distinct("contributor", rsd).alias("n_contributors_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("contributor", lg_k)).alias("n_contributors_approx"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.sources.feeds import (LAYOUTS, classify_lines, feed_rows, parse_feed, quarantine,
+from tempora.sources.feeds import (LAYOUTS, checked_feed, classify_lines, parse_feed, quarantine,
                                    typed_columns)
 from tempora.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def load_feed_to_folders(spark: SparkSession, tables: str, feed: str, typed_out:
     partitioned by ``date`` (``year`` for temperatures) unless ``partition_by``
     is given; quarantined lines are written unchanged as text.
     """
-    checked = classify_lines(feed_rows(_lines(spark, tables), feed))
+    checked = checked_feed(_lines(spark, tables), feed)
     obs = Observation(f"feed_{feed}")
     typed = (checked.observe(obs, *_quality_aggs())
              .where(F.col("reason").isNull()).select(*typed_columns(LAYOUTS[feed])))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import hour_of, month_range, period
 from tempora.operators.aggregates import unbalanced_days
 from tempora.plans.feeds import CLIMATE_CTE, PERFORMANCE_CTE, load_climate_feed, load_performance_feed
+from tempora.sources.storage import checkpoint_root
 from tempora.sources.tables import read_table
 
 
@@ -173,7 +174,10 @@ def sensor_profile_clusters(spark: SparkSession, tables: str, k: int = 3, seed:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    prof = sensor_profiles(spark, tables)
+    # One row per sensor, written once to the checkpoint folder: the scaler,
+    # the k-means rounds and the labelling then reuse it instead of re-reading the feed.
+    checkpoint_root(spark)
+    prof = sensor_profiles(spark, tables).checkpoint()
     feats = [f"{m}_{h:02d}" for m in ("wind", "rain") for h in range(24)]
     vec = VectorAssembler(inputCols=feats, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)

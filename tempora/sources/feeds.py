@@ -73,33 +73,57 @@ def _per_layout(pick) -> Column:
     return expr
 
 
-def _date_ok(text: Column) -> Column:
-    return parse_date(text, DATE_SLASH).isNotNull()
-
+def _number_ok(text: Column) -> Column:
+    return F.coalesce(text.rlike(PLAIN_DECIMAL), F.lit(False))
 
-def _time_ok(text: Column) -> Column:
-    return F.coalesce(layout_matches(text, TIME_MINUTES), F.lit(False))
 
+def _split_once(feed_lines: DataFrame, layout: FeedLayout | None = None) -> DataFrame:
+    """Lines with their fields (``_p``) and parsed date (``_d``) computed once each.
 
-def _number_ok(text: Column) -> Column:
-    return F.coalesce(text.rlike(PLAIN_DECIMAL), F.lit(False))
+    Later checks and typed columns refer to these columns, so a line is split
+    and its date parsed a single time instead of once per rule.
+    """
+    parts = feed_lines.select("feed", "line", _fields(F.col("line")).alias("_p"))
+    if layout is None:
+        date_text = _per_layout(lambda x: F.get(F.col("_p"), x.date_pos))
+        time_text = _per_layout(
+            lambda x: F.lit(None).cast("string") if x.time_pos is None else F.get(F.col("_p"), x.time_pos))
+    else:
+        date_text = F.get(F.col("_p"), layout.date_pos)
+        time_text = F.lit(None).cast("string") if layout.time_pos is None \
+            else F.get(F.col("_p"), layout.time_pos)
+    return parts.select("feed", "line", "_p", parse_date(date_text, DATE_SLASH).alias("_d"),
+                        time_text.alias("_t"))
+
+
+def _reason(has_time: Column) -> Column:
+    """The first failed rule of a line prepared by :func:`_split_once`."""
+    ln, p = F.col("line"), F.col("_p")
+    return (F.when(~F.coalesce(F.col("feed").isin(*LAYOUTS), F.lit(False)), F.lit("feed"))
+            .when(ln == F.lit(""), F.lit("blank"))
+            .when(F.size(p) != N_FIELDS, F.lit("fields"))
+            .when(F.col("_d").isNull(), F.lit("date"))
+            .when(has_time & ~F.coalesce(layout_matches(F.col("_t"), TIME_MINUTES), F.lit(False)),
+                  F.lit("time"))
+            .when(~(_number_ok(F.get(p, 3)) & _number_ok(F.get(p, 4))), F.lit("number")))
 
 
 def failed_check(line: str | Column = "line") -> Column:
     """The first rule a feed line breaks, or null when the line is valid.
 
-    Expects a ``feed`` column beside the line.
+    A single expression for ad-hoc use (expects a ``feed`` column); the table
+    functions below use the cheaper split-once form.
     """
     ln = F.col(line) if isinstance(line, str) else line
     parts = _fields(ln)
-    date_ok = _per_layout(lambda x: _date_ok(F.get(parts, x.date_pos)))
+    date_ok = _per_layout(lambda x: parse_date(F.get(parts, x.date_pos), DATE_SLASH).isNotNull())
     time_ok = _per_layout(
-        lambda x: F.lit(True) if x.time_pos is None else _time_ok(F.get(parts, x.time_pos)))
-    number_ok = _per_layout(
-        lambda x: _number_ok(F.get(parts, x.number_pos[0])) & _number_ok(F.get(parts, x.number_pos[1])))
+        lambda x: F.lit(True) if x.time_pos is None
+        else F.coalesce(layout_matches(F.get(parts, x.time_pos), TIME_MINUTES), F.lit(False)))
+    number_ok = _number_ok(F.get(parts, 3)) & _number_ok(F.get(parts, 4))
     return (F.when(~F.coalesce(F.col("feed").isin(*LAYOUTS), F.lit(False)), F.lit("feed"))
             .when(ln == F.lit(""), F.lit("blank"))
-            .when(field_count(ln, ",") != N_FIELDS, F.lit("fields"))
+            .when(F.size(parts) != N_FIELDS, F.lit("fields"))
             .when(~date_ok, F.lit("date"))
             .when(~time_ok, F.lit("time"))
             .when(~number_ok, F.lit("number")))
@@ -107,7 +131,9 @@ def failed_check(line: str | Column = "line") -> Column:
 
 def classify_lines(feed_lines: DataFrame) -> DataFrame:
     """``feed, line, reason``: every line with its failed check (null when valid)."""
-    return feed_lines.select("feed", "line", failed_check("line").alias("reason"))
+    prepared = _split_once(feed_lines)
+    has_time = F.col("feed") != F.lit(TEMPERATURES.name)
+    return prepared.select("feed", "line", _reason(has_time).alias("reason"))
 
 
 def quarantine(feed_lines: DataFrame) -> DataFrame:
@@ -115,24 +141,30 @@ def quarantine(feed_lines: DataFrame) -> DataFrame:
     return classify_lines(feed_lines).where(F.col("reason").isNotNull())
 
 
-def typed_columns(layout: FeedLayout, line: str = "line") -> list[Column]:
-    """Typed columns of a valid line; climate and performance rows also get ``ts``."""
-    parts = _fields(F.col(line))
+def typed_columns(layout: FeedLayout) -> list[Column]:
+    """Typed columns of a valid line prepared by :func:`_split_once`;
+    climate and performance rows also get ``ts``."""
     out: list[Column] = []
     for pos, (name, typ) in enumerate(layout.columns):
-        piece = F.get(parts, pos)
+        piece = F.get(F.col("_p"), pos)
         if typ == "date":
-            out.append(parse_date(piece, DATE_SLASH).alias(name))
+            out.append(F.col("_d").alias(name))
         elif typ == "double":
             out.append(piece.cast("double").alias(name))
         else:
             out.append(piece.alias(name))
         if name == "time":
-            date_piece = parse_date(F.get(parts, layout.date_pos), DATE_SLASH)
-            out.append(at_time(date_piece, piece).alias("ts"))
+            out.append(at_time(F.col("_d"), piece).alias("ts"))
     return out
 
 
+def checked_feed(feed_lines: DataFrame, feed: str) -> DataFrame:
+    """One feed's lines, prepared once, with their ``reason`` (null when valid)."""
+    layout = LAYOUTS[feed]
+    prepared = _split_once(feed_rows(feed_lines, feed), layout)
+    return prepared.withColumn("reason", _reason(F.lit(layout.time_pos is not None)))
+
+
 def feed_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
     """Lines of one feed (the ``feed`` test is pushed down to the scan)."""
     return feed_lines.where(F.col("feed") == F.lit(feed))
@@ -140,6 +172,5 @@ def feed_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
 
 def parse_feed(feed_lines: DataFrame, feed: str) -> DataFrame:
     """Valid lines of one feed as typed rows; repeated lines stay repeated."""
-    layout = LAYOUTS[feed]
-    rows = feed_rows(feed_lines, feed)
-    return rows.where(failed_check("line").isNull()).select(*typed_columns(layout))
+    checked = checked_feed(feed_lines, feed)
+    return checked.where(F.col("reason").isNull()).select(*typed_columns(LAYOUTS[feed]))
