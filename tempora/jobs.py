@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import period
 from tempora.plans import bicycles, books, commits, feeds, monitoring, patches, robots, stocks, weather
 from tempora.sources.tables import read_table
-from tempora.sources.text import write_delimited, write_lines, write_named_outputs, write_sorted
+from tempora.sources.outputs import replace_folder
+from tempora.sources.text import (write_delimited, write_lines, write_named_outputs, write_sorted,
+                                  write_table)
 from tempora.streaming import jobs as streams
 from tempora.streaming.io import latest_rows, run_to_output
 
@@ -185,9 +187,10 @@ def deliver(df: DataFrame, sink: str, out: str | None, parts: int | None = None)
     elif sink == "routes":
         write_named_outputs(df, out, "output")
     elif sink == "quarantine":
-        df.select("feed", "line").write.mode("overwrite").partitionBy("feed").text(out)
+        replace_folder(df.sparkSession, out, lambda w: w.text(out),
+                       df.select("feed", "line").write.partitionBy("feed"))
     else:
-        df.write.mode("overwrite").parquet(out)
+        write_table(df, out)
     return None
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.sources.feeds import (LAYOUTS, checked_feed, classify_lines, parse_feed, quarantine,
                                    typed_columns)
 from tempora.sources.tables import read_table
+from tempora.sources.text import write_lines, write_table
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,9 +84,8 @@ def load_feed_to_folders(spark: SparkSession, tables: str, feed: str, typed_out:
     part = partition_by or ("year" if feed == "temperatures" else "date")
     if part == "year":
         typed = typed.withColumn("year", F.year("date"))
-    typed.write.mode("overwrite").partitionBy(part).parquet(typed_out)
-    checked.where(F.col("reason").isNotNull()).select("line").write.mode("overwrite").text(
-        quarantine_out)
+    write_table(typed, typed_out, [part])
+    write_lines(checked.where(F.col("reason").isNotNull()).select("line"), quarantine_out)
     return dict(obs.get)
 
 

@@ -1,0 +1,62 @@
+"""Replacing output folders safely.
+
+A job's result folder is replaced when the job runs again. Before Spark's
+overwrite removes the old folder, the writer checks that the folder is one this
+library wrote (it carries a ``_tempora_output`` marker) or holds no data;
+anything else is left alone and the write is refused.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter, SparkSession
+
+MARKER = "_tempora_output"
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
+
+def _has_marker(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path.rstrip('/')}/{MARKER}").limit(1).collect()
+        return True
+    except AnalysisException as err:
+        if _missing(err):
+            return False
+        raise
+
+
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    try:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+            .load(path).select("path").limit(1).count() > 0
+    except AnalysisException as err:
+        if _missing(err):
+            return False
+        raise
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent, empty, or an earlier output of this library."""
+    if _has_marker(spark, path) or not _holds_data(spark, path):
+        return
+    raise FileExistsError(f"{path} holds data this library did not write; not replacing it")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave the marker that lets a later run replace this folder."""
+    spark.createDataFrame([("written by tempora",)], "note string") \
+        .coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/{MARKER}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[DataFrameWriter], None],
+                   writer: DataFrameWriter) -> None:
+    """Write ``path`` with ``write(writer.mode('overwrite'))`` after the safety check."""
+    ensure_replaceable(spark, path)
+    write(writer.mode("overwrite"))
+    mark(spark, path)

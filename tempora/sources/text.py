@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.text import split_fields
+from tempora.sources.outputs import replace_folder
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -69,7 +70,7 @@ def write_lines(df: DataFrame, path: str, col: str = "line", parts: int | None =
     out = df.select(col)
     if parts is not None:
         out = out.repartition(parts)
-    out.write.mode("overwrite").text(path)
+    replace_folder(df.sparkSession, path, lambda w: w.text(path), out.write)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", parts: int | None = None) -> None:
@@ -79,7 +80,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", parts: int | None
 
 def write_sorted(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write rows in the frame's total order; part files follow that order."""
-    df.select(delimited_line(df, sep).alias("line")).write.mode("overwrite").text(path)
+    out = df.select(delimited_line(df, sep).alias("line"))
+    replace_folder(df.sparkSession, path, lambda w: w.text(path), out.write)
 
 
 def tuple_line(cols: Sequence[str]) -> Column:
@@ -94,4 +96,13 @@ def write_tuples(df: DataFrame, path: str, parts: int | None = None) -> None:
 
 def write_named_outputs(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
     """Store rows in one sub-folder per value of ``by`` (``by=<value>/``)."""
-    df.write.mode("overwrite").partitionBy(by).format(fmt).save(path)
+    replace_folder(df.sparkSession, path, lambda w: w.save(path),
+                   df.write.partitionBy(by).format(fmt))
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Store a result table, replacing an earlier output of this library at ``path``."""
+    w = df.write.format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    replace_folder(df.sparkSession, path, lambda x: x.save(path), w)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tempora.sources.outputs import ensure_replaceable, mark
 from tempora.sources.storage import state_folder
 from tempora.sources.tables import SCHEMAS, table_path
 
@@ -53,6 +54,9 @@ def run_to_output(stream: DataFrame, out_dir: str, checkpoint: str,
     processes what is there and stops; otherwise it runs with
     ``processing_time`` triggers until stopped.
     """
+    spark = stream.sparkSession
+    ensure_replaceable(spark, out_dir)
+    mark(spark, out_dir)
     write = write_batch_to(out_dir)
     sink = write if transform is None else (lambda df, bid: write(transform(df), bid))
     w = stream.writeStream.outputMode("update").foreachBatch(sink) \

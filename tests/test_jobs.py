@@ -67,3 +67,13 @@ def test_command_line(spark, capsys):
     assert _lines(out)
     main(["reliable_city_count", "--tables", data_dir("sf0.01")])
     assert capsys.readouterr().out.strip().isdigit()
+
+
+def test_foreign_folder_is_not_replaced(spark):
+    import pytest
+    out = tempfile.mkdtemp(prefix="tempora-foreign-")
+    with open(os.path.join(out, "keep.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a tempora output\n")
+    with pytest.raises(FileExistsError):
+        run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
+    assert os.path.exists(os.path.join(out, "keep.txt"))
