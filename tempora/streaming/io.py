@@ -81,12 +81,15 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
 
 
-def job_folders(spark: SparkSession, job: str, tables: str) -> tuple[str, str]:
+def job_folders(spark: SparkSession, job: str, tables: str,
+                schema: T.StructType | None = None) -> tuple[str, str]:
     """Stable output and checkpoint folders of one job over one table folder.
 
     Re-running the job on the same tables resumes from its checkpoint instead
-    of counting the same files again.
+    of counting the same files again. The folder name also depends on the
+    job's output schema, so a changed job never resumes incompatible state.
     """
-    tag = hashlib.sha1(os.path.abspath(tables).encode()).hexdigest()[:12]
-    base = state_folder(spark, "streams", job, tag)
+    key = os.path.abspath(tables) + "|" + (schema.simpleString() if schema is not None else "")
+    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
+    base = state_folder(spark, "tempora_streams", job, tag)
     return f"{base}/output", f"{base}/checkpoint"

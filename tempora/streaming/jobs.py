@@ -80,7 +80,7 @@ def volatile_alerts(min_range: float = 10.0):
 
 def _run(spark: SparkSession, tables: str, job: str, stream: DataFrame, keys: list[str],
          transform=None) -> DataFrame:
-    out_dir, checkpoint = job_folders(spark, job, tables)
+    out_dir, checkpoint = job_folders(spark, job, tables, stream.schema)
     start_upsert_job(stream, out_dir, checkpoint, True, transform).awaitTermination()
     return latest_rows(spark, out_dir, keys, stream.schema)
 
