@@ -58,10 +58,10 @@ def at_time(date: str | Column, time_text: str | Column) -> Column:
     """Zoneless timestamp from a DATE and an ``HH:mm`` or ``HH:mm:ss`` text."""
     d = _col(date)
     t = _col(time_text)
-    seconds = F.when(F.length(t) >= 8, F.substring(t, 7, 2).cast("int")).otherwise(F.lit(0))
+    seconds = F.when(F.length(t) >= 8, F.substring(t, 7, 2).try_cast("int")).otherwise(F.lit(0))
     return F.try_make_timestamp_ntz(
         F.year(d), F.month(d), F.dayofmonth(d),
-        F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"), seconds,
+        F.substring(t, 1, 2).try_cast("int"), F.substring(t, 4, 2).try_cast("int"), seconds,
     )
 
 
@@ -72,7 +72,7 @@ def format_date(date: str | Column, layout: str = DATE_SLASH) -> Column:
 
 def hour_of(time_text: str | Column) -> Column:
     """Hour of an ``HH:mm`` text, as an integer."""
-    return F.substring(_col(time_text), 1, 2).cast("int")
+    return F.substring(_col(time_text), 1, 2).try_cast("int")
 
 
 def calendar_parts(df: DataFrame, ts: str, prefix: str = "") -> DataFrame:

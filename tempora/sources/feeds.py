@@ -77,13 +77,23 @@ def _number_ok(text: Column) -> Column:
     return F.coalesce(text.rlike(PLAIN_DECIMAL), F.lit(False))
 
 
+def _computed_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns that later filters and projections reuse without recomputing.
+
+    The optimizer would otherwise copy a projected expression into every
+    filter and projection that refers to it; a one-row generator is a
+    boundary it does not inline across, so each value is computed once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def _split_once(feed_lines: DataFrame, layout: FeedLayout | None = None) -> DataFrame:
     """Lines with their fields (``_p``) and parsed date (``_d``) computed once each.
 
     Later checks and typed columns refer to these columns, so a line is split
     and its date parsed a single time instead of once per rule.
     """
-    parts = feed_lines.select("feed", "line", _fields(F.col("line")).alias("_p"))
+    parts = _computed_once(feed_lines.select("feed", "line"), _p=_fields(F.col("line")))
     if layout is None:
         date_text = _per_layout(lambda x: F.get(F.col("_p"), x.date_pos))
         time_text = _per_layout(
@@ -92,8 +102,7 @@ def _split_once(feed_lines: DataFrame, layout: FeedLayout | None = None) -> Data
         date_text = F.get(F.col("_p"), layout.date_pos)
         time_text = F.lit(None).cast("string") if layout.time_pos is None \
             else F.get(F.col("_p"), layout.time_pos)
-    return parts.select("feed", "line", "_p", parse_date(date_text, DATE_SLASH).alias("_d"),
-                        time_text.alias("_t"))
+    return _computed_once(parts, _d=parse_date(date_text, DATE_SLASH), _t=time_text)
 
 
 def _reason(has_time: Column) -> Column:
@@ -150,7 +159,7 @@ def typed_columns(layout: FeedLayout) -> list[Column]:
         if typ == "date":
             out.append(F.col("_d").alias(name))
         elif typ == "double":
-            out.append(piece.cast("double").alias(name))
+            out.append(piece.try_cast("double").alias(name))
         else:
             out.append(piece.alias(name))
         if name == "time":
