@@ -21,8 +21,7 @@ from tempora.jobs import FEED_LOADS, JOBS, STREAMS, run_job
 
 
 def main(argv: list[str] | None = None) -> int:
-    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "stream_commit_project_daily",
-                    "robot_fault_reports"])
+    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "robot_fault_reports"])
     ap = argparse.ArgumentParser(prog="tempora", description="Run one tempora job.")
     ap.add_argument("job", choices=names, metavar="JOB", help="job name: " + ", ".join(names))
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tempora.functions.dates import period
 from tempora.plans import bicycles, books, commits, feeds, monitoring, patches, robots, stocks, weather
@@ -125,14 +124,19 @@ JOBS: dict[str, Job] = {
     "approx_daily_active_contributors": Job(commits.approx_daily_active_contributors, "parquet"),
 }
 
-# Streaming jobs: the running aggregate, its key and an optional per-batch filter.
+# Streaming jobs: the running aggregate, its key, an optional per-batch filter and an
+# optional final roll-up of the current rows.
 STREAMS = {
-    "stream_book_daily_sales": (streams.book_daily_sales_stream, ["book_id", "date"], None),
+    "stream_book_daily_sales": (streams.book_daily_sales_stream, ["book_id", "date"], None, None),
     "stream_plant_hourly_faults": (streams.plant_hourly_faults_stream, ["plant_id", "window_start"],
-                                   None),
-    "stream_server_patch_counts": (streams.server_patch_counts_stream, ["server_id", "year"], None),
+                                   None, None),
+    "stream_server_patch_counts": (streams.server_patch_counts_stream, ["server_id", "year"],
+                                   None, None),
     "stream_stock_volatile_days": (streams.stock_day_ranges_stream, ["stock_id", "date"],
-                                   streams.volatile_alerts()),
+                                   streams.volatile_alerts(), None),
+    "stream_commit_project_daily": (streams.project_contributor_daily_stream,
+                                    ["project", "date", "contributor"], None,
+                                    streams.project_daily_from_contributors),
 }
 
 FEED_LOADS = {
@@ -206,7 +210,7 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
                                           f"{out}/quarantine")
     if name == "robot_fault_reports":
         return robot_fault_reports(spark, tables, out, **params)
-    if name in STREAMS or name == "stream_commit_project_daily":
+    if name in STREAMS:
         return run_stream(spark, name, tables, out, checkpoint)
     job = JOBS[name]
     return deliver(_call(job.query, spark, tables, params), job.sink, out, parts)
@@ -241,28 +245,14 @@ def run_stream(spark: SparkSession, name: str, tables: str, out: str, checkpoint
     """
     if out is None or checkpoint is None:
         raise ValueError("a stream needs an output folder and a checkpoint folder")
-    if name == "stream_commit_project_daily":
-        parts = [("commits", streams.project_daily_commits_stream(spark, tables)),
-                 ("contributors", streams.project_daily_contributors_stream(spark, tables))]
-        keys = ["project", "date"]
-        queries = [run_to_output(s, f"{out}/{tag}", f"{checkpoint}/{tag}", None, available_now)
-                   for tag, s in parts]
-        if not available_now:
-            return queries
-        for q in queries:
-            q.awaitTermination()
-        a = latest_rows(spark, f"{out}/commits", keys, parts[0][1].schema)
-        b = latest_rows(spark, f"{out}/contributors", keys, parts[1][1].schema)
-        return a.join(b, keys, "full").select(
-            *keys, F.coalesce("n_commits", F.lit(0)).alias("n_commits"),
-            F.coalesce("n_contributors", F.lit(0)).alias("n_contributors"))
-    build, keys, transform = STREAMS[name]
+    build, keys, transform, finish = STREAMS[name]
     stream = build(spark, tables)
     q = run_to_output(stream, out, checkpoint, transform, available_now)
     if not available_now:
         return q
     q.awaitTermination()
-    return latest_rows(spark, out, keys, stream.schema)
+    current = latest_rows(spark, out, keys, stream.schema)
+    return current if finish is None else finish(current)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

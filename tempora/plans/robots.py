@@ -327,7 +327,7 @@ SELECT 'bicycle', bicycle_id, ts, component, CAST(NULL AS INTEGER) FROM bicycle_
 
 
 def approx_fault_duration_quantiles(spark: SparkSession, tables: str,
-                                    accuracy: int = 10000) -> DataFrame:
+                                    accuracy: int = 1000) -> DataFrame:
     """Exact count and approximate 50th, 95th and 99th percentile duration per plant."""
     f = _faults(spark, tables).where(F.col("duration").isNotNull()).select("robot_id", "duration")
     joined = f.join(_robots(spark, tables).select("robot_id", "plant_id"), "robot_id")

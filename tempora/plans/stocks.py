@@ -202,11 +202,12 @@ FROM stock_prices GROUP BY stock_id
 
 
 def approx_stock_monthly_quantiles(spark: SparkSession, tables: str,
-                                   accuracy: int = 10000) -> DataFrame:
+                                   accuracy: int = 1000) -> DataFrame:
     """Exact count and approximate median and 90th percentile price per stock and month.
 
     ``percentile_approx`` keeps a bounded sketch per group, so a stock with a
-    huge number of ticks needs no more memory than a small one.
+    huge number of ticks needs no more memory than a small one; its rank error
+    is at most ``n / accuracy`` (0.1% of the group at the default).
     """
     p = _prices(spark, tables)
     q = p.groupBy("stock_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import DATE_SLASH, TIME_MINUTES, at_time, layout_matches, parse_date
-from tempora.functions.text import PLAIN_DECIMAL, field_count
+from tempora.functions.text import PLAIN_DECIMAL
 
 # Quarantine reasons, in the order the checks are applied.
 REASONS = ("feed", "blank", "fields", "date", "time", "number")

@@ -40,23 +40,22 @@ def server_patch_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_applications"), F.max("date").alias("last_date"))
 
 
-def project_daily_commits_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Running commits per project and day, each commit id counted once ever."""
+def project_contributor_daily_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running commits per project, day and contributor, each commit id counted once ever.
+
+    Streaming aggregations cannot count distinct values, so the stream keeps one
+    running count per contributor and day; :func:`project_daily_from_contributors`
+    rolls those up to commits and distinct contributors per project and day.
+    """
     c = stream_table(spark, tables, "code_commits").dropDuplicates(["commit_id"])
-    return c.groupBy("project", F.to_date("ts").alias("date")).agg(
+    return c.groupBy("project", F.to_date("ts").alias("date"), "contributor").agg(
         F.count(F.lit(1)).alias("n_commits"))
 
 
-def project_daily_contributors_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Running distinct contributors per project and day.
-
-    Streaming aggregations cannot count distinct values, so each (project, day,
-    contributor) is de-duplicated in state first and then counted.
-    """
-    c = stream_table(spark, tables, "code_commits").select(
-        "project", F.to_date("ts").alias("date"), "contributor")
-    return c.dropDuplicates(["project", "date", "contributor"]).groupBy("project", "date").agg(
-        F.count(F.lit(1)).alias("n_contributors"))
+def project_daily_from_contributors(per_contributor: DataFrame) -> DataFrame:
+    """Commits and distinct contributors per project and day from per-contributor counts."""
+    return per_contributor.groupBy("project", "date").agg(
+        F.sum("n_commits").alias("n_commits"), F.count(F.lit(1)).alias("n_contributors"))
 
 
 def stock_day_ranges_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,14 +106,10 @@ def stream_server_patch_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_commit_project_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Commits (each id once) and distinct contributors per project and day."""
-    keys = ["project", "date"]
-    commits = _run(spark, tables, "project_daily_commits",
-                   project_daily_commits_stream(spark, tables), keys)
-    people = _run(spark, tables, "project_daily_contributors",
-                  project_daily_contributors_stream(spark, tables), keys)
-    return commits.join(people, keys, "full").select(
-        *keys, F.coalesce("n_commits", F.lit(0)).alias("n_commits"),
-        F.coalesce("n_contributors", F.lit(0)).alias("n_contributors"))
+    per_contributor = _run(spark, tables, "project_contributor_daily",
+                           project_contributor_daily_stream(spark, tables),
+                           ["project", "date", "contributor"])
+    return project_daily_from_contributors(per_contributor)
 
 
 def stream_stock_volatile_days(spark: SparkSession, tables: str, min_range: float = 10.0) -> DataFrame:
