@@ -88,6 +88,7 @@ JOBS: dict[str, Job] = {
     "route_faults_to_outputs": Job(robots.route_faults_to_outputs, "routes"),
     "unified_device_events": Job(robots.unified_device_events, "parquet"),
     "approx_fault_duration_quantiles": Job(robots.approx_fault_duration_quantiles, "parquet"),
+    "robot_fault_day_streaks": Job(robots.robot_fault_day_streaks),
     # bicycles
     "single_manufacturer_cities": Job(bicycles.single_manufacturer_cities),
     "bicycles_with_wheel_trouble": Job(bicycles.bicycles_with_wheel_trouble),
@@ -95,6 +96,7 @@ JOBS: dict[str, Job] = {
     "reliable_city_count": Job(bicycles.reliable_city_count, "count"),
     "city_failure_rates": Job(bicycles.city_failure_rates, "parquet"),
     "manufacturer_city_components": Job(bicycles.manufacturer_city_components, "parquet"),
+    "city_component_failure_share": Job(bicycles.city_component_failure_share, "parquet"),
     # patches and servers
     "apps_with_more_patches": Job(patches.apps_with_more_patches),
     "monthly_patch_leader": Job(patches.monthly_patch_leader),
@@ -111,6 +113,7 @@ JOBS: dict[str, Job] = {
     "servers_patched_once_a_day": Job(patches.servers_patched_once_a_day),
     "once_a_day_model_count": Job(patches.once_a_day_model_count, "count"),
     "server_patches_new_in_2019": Job(patches.server_patches_new_in_2019, "parquet"),
+    "application_patch_lag": Job(patches.application_patch_lag, "parquet"),
     # commits
     "contributors_with_more_commits": Job(commits.contributors_with_more_commits),
     "daily_commit_leader": Job(commits.daily_commit_leader),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import year_range
 from tempora.operators.aggregates import count_distinct_values, groups_without_violations, uniform_groups
 from tempora.operators.graph import connected_components
+from tempora.operators.windows import share_of_total
 from tempora.sources.tables import read_table
 
 
@@ -134,3 +135,31 @@ def manufacturer_city_components(spark: SparkSession, tables: str) -> DataFrame:
         F.substring_index("node", ":", 1).alias("kind"),
         F.expr("substring(node, instr(node, ':') + 1)").alias("name"),
         "component")
+
+
+def city_component_failure_share(spark: SparkSession, tables: str, year: int = 2018) -> DataFrame:
+    """Failures of ``year`` per city, country and component (exact text) and their share
+    of the city's failures; failures of unknown bicycles drop out.
+
+    Failures are counted per bicycle and component before the join, and the city
+    total is a window over the (few) component rows of each city.
+    """
+    per_bike = _failures(spark, tables, year).groupBy("bicycle_id", "component").agg(
+        F.count(F.lit(1)).alias("n"))
+    located = per_bike.join(_bicycles(spark, tables).select("bicycle_id", "city", "country"),
+                            "bicycle_id")
+    per_city = located.groupBy("city", "country", "component").agg(F.sum("n").alias("n_failures"))
+    shared = share_of_total(per_city, ["city", "country"], "n_failures", name="_total")
+    return shared.select("city", "country", "component", "n_failures",
+                         (F.col("n_failures") / F.col("_total")).alias("share"))
+
+
+CITY_COMPONENT_FAILURE_SHARE_SQL = """
+WITH c AS (
+  SELECT b.city, b.country, f.component, count(*) AS n
+  FROM bicycle_failures f JOIN bicycles b ON f.bicycle_id = b.bicycle_id
+  WHERE f.ts >= TIMESTAMP '2018-01-01' AND f.ts < TIMESTAMP '2019-01-01' GROUP BY 1, 2, 3)
+SELECT city, country, component, n::BIGINT AS n_failures,
+       n / sum(n) OVER (PARTITION BY city, country) AS share
+FROM c
+"""

@@ -302,3 +302,32 @@ WHERE a.date >= DATE '2019-01-01' AND a.date < DATE '2020-01-01' AND NOT EXISTS
   WHERE b.server_id = a.server_id AND b.patch_id = a.patch_id
     AND b.date >= DATE '2018-01-01' AND b.date < DATE '2019-01-01')
 """
+
+
+def application_patch_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per application: applications of its catalogue patches to known servers, and the
+    mean and longest delay in days from the patch's release to each application.
+
+    Applications are counted per patch and delay before the joins, so the join to
+    the catalogue sees one row per patch and delay.
+    """
+    known = _applied(spark, tables).join(_servers(spark, tables).select("server_id"), "server_id",
+                                         "left_semi")
+    patches = _patches(spark, tables).select("patch_id", "application",
+                                             F.col("date").alias("release_date"))
+    per_patch = known.groupBy("patch_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_patch.join(patches, "patch_id").withColumn(
+        "lag", F.datediff("date", "release_date"))
+    return joined.groupBy("application").agg(
+        F.sum("n").alias("n_applications"),
+        (F.sum(F.col("lag") * F.col("n")) / F.sum("n")).alias("mean_lag_days"),
+        F.max("lag").alias("max_lag_days"))
+
+
+APPLICATION_PATCH_LAG_SQL = """
+SELECT p.application, count(*)::BIGINT AS n_applications,
+       avg(a.date - p.date) AS mean_lag_days, CAST(max(a.date - p.date) AS INTEGER) AS max_lag_days
+FROM server_patches a JOIN servers s ON a.server_id = s.server_id
+JOIN software_patches p ON a.patch_id = p.patch_id
+GROUP BY p.application
+"""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import at_time, month_range, period
+from tempora.functions.dates import at_time, month_range, period, year_range
 from tempora.operators.aggregates import count_by, groups_with_all, summarize
 from tempora.operators.intervals import overlapping_pairs
 from tempora.operators.joins import outer_join, semi_join
 from tempora.operators.organize import bin_rows, route_rows
-from tempora.operators.windows import previous_in_order
+from tempora.operators.windows import consecutive_periods, previous_in_order
 from tempora.sources.tables import read_table
 from tempora.sources.text import tuple_line
 
@@ -336,3 +336,26 @@ def approx_fault_duration_quantiles(spark: SparkSession, tables: str,
         F.percentile_approx("duration", [0.5, 0.95, 0.99], accuracy).alias("_q"))
     return q.select("plant_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99"))
+
+
+def robot_fault_day_streaks(spark: SparkSession, tables: str, days: int = 3,
+                            year: int = 2015) -> DataFrame:
+    """Starts of runs of ``days`` consecutive calendar days of ``year`` on which a robot
+    faulted; overlapping runs each give a row.
+
+    Faults collapse to distinct (robot, day) first, so the run window holds at
+    most one row per calendar day of each robot.
+    """
+    f = _faults(spark, tables).where(year_range("date", year))
+    active = f.select("robot_id", F.unix_date("date").alias("day")).distinct()
+    runs = consecutive_periods(active, "robot_id", "day", days, name="day")
+    return runs.select("robot_id", F.date_from_unix_date("day").alias("first_date"))
+
+
+ROBOT_FAULT_DAY_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT robot_id, date FROM robot_faults
+           WHERE date >= DATE '2015-01-01' AND date < DATE '2016-01-01')
+SELECT a.robot_id, a.date AS first_date FROM d a
+JOIN d b ON a.robot_id = b.robot_id AND b.date = a.date + 1
+JOIN d c ON a.robot_id = c.robot_id AND c.date = a.date + 2
+"""
