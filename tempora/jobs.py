@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "overloaded_server_hours": Job(monitoring.overloaded_server_hours),
     "unbalanced_cpu_days": Job(monitoring.unbalanced_cpu_days),
     "sensor_daily_summary": Job(monitoring.sensor_daily_summary, "parquet"),
+    "sensor_profiles": Job(monitoring.sensor_profiles, "parquet"),
     "sensor_profile_clusters": Job(monitoring.sensor_profile_clusters, "parquet"),
     "server_model_load": Job(monitoring.server_model_load, "parquet"),
     # books
