@@ -21,9 +21,10 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text
 
 
-def _has_marker(spark: SparkSession, path: str) -> bool:
+def has_marker(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` carries this library's marker (a lookup, no Spark job)."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/{MARKER}").limit(1).collect()
+        spark.read.text(f"{path.rstrip('/')}/{MARKER}")
         return True
     except AnalysisException as err:
         if _missing(err):
@@ -41,10 +42,15 @@ def _holds_data(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def ensure_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless ``path`` is absent, empty, or an earlier output of this library."""
-    if _has_marker(spark, path) or not _holds_data(spark, path):
-        return
+def ensure_replaceable(spark: SparkSession, path: str) -> bool:
+    """Raise unless ``path`` is absent, empty, or an earlier output of this library.
+
+    Returns whether the folder already carries the marker.
+    """
+    if has_marker(spark, path):
+        return True
+    if not _holds_data(spark, path):
+        return False
     raise FileExistsError(f"{path} holds data this library did not write; not replacing it")
 
 

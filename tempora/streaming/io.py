@@ -55,8 +55,8 @@ def run_to_output(stream: DataFrame, out_dir: str, checkpoint: str,
     ``processing_time`` triggers until stopped.
     """
     spark = stream.sparkSession
-    ensure_replaceable(spark, out_dir)
-    mark(spark, out_dir)
+    if not ensure_replaceable(spark, out_dir):
+        mark(spark, out_dir)
     write = write_batch_to(out_dir)
     sink = write if transform is None else (lambda df, bid: write(transform(df), bid))
     w = stream.writeStream.outputMode("update").foreachBatch(sink) \
@@ -77,8 +77,11 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
+    # Each batch holds at most one row per key, so taking every value column from
+    # the key's largest batch picks one whole row; per-column max_by keeps the
+    # aggregation buffers fixed-width, so it runs as a hash aggregate.
+    newest = log.groupBy(*keys).agg(*[F.max_by(v, F.col(BATCH)).alias(v) for v in values])
+    return newest.select(*names)
 
 
 def job_folders(spark: SparkSession, job: str, tables: str,
