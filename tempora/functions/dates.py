@@ -65,6 +65,25 @@ def at_time(date: str | Column, time_text: str | Column) -> Column:
     )
 
 
+def parse_times(df: DataFrame, cols: str | list[str], layout: str) -> DataFrame:
+    """Parse text columns in place: date layouts give DATE, one-field timestamp
+    layouts give TIMESTAMP_NTZ and time layouts keep the text when it is a real
+    clock time. Anything that does not match the layout becomes null.
+    """
+    names = [cols] if isinstance(cols, str) else list(cols)
+    return df.withColumns({c: _parsed(c, layout) for c in names})
+
+
+def _parsed(col: str, layout: str) -> Column:
+    if layout in (DATE_SLASH, DATE_COMPACT):
+        return parse_date(col, layout)
+    if layout in (STAMP_SLASH, STAMP_COMPACT):
+        return parse_stamp(col, layout)
+    if layout in (TIME_MINUTES, TIME_SECONDS):
+        return F.when(layout_matches(col, layout), F.col(col))
+    raise ValueError(f"unknown layout {layout!r}")
+
+
 def format_date(date: str | Column, layout: str = DATE_SLASH) -> Column:
     """Write a DATE or timestamp back in one of the feed layouts."""
     return F.date_format(_col(date), layout)

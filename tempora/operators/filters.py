@@ -31,8 +31,12 @@ def filter_period(df: DataFrame, time: str, start: _dt.date | str, end: _dt.date
     return df.where(period(time, start, end, timestamp))
 
 
-def filter_hours(df: DataFrame, hour: Column, first: int, last: int) -> DataFrame:
-    """Keep a daily band of hours, both ends included."""
+def filter_hours(df: DataFrame, ts: str | Column, first: int, last: int) -> DataFrame:
+    """Keep a daily band of hours, both ends included.
+
+    ``ts`` is a timestamp column name, or any integer hour expression.
+    """
+    hour = F.hour(F.col(ts)) if isinstance(ts, str) else ts
     return df.where(hour.between(first, last))
 
 

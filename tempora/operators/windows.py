@@ -36,18 +36,30 @@ def next_period_delta(df: DataFrame, keys: Keys, day: str, value: str) -> DataFr
 
 
 def consecutive_periods(df: DataFrame, keys: Keys, index: str, length: int,
-                        name: str = "first") -> DataFrame:
+                        name: str = "first", unit: str | None = None) -> DataFrame:
     """Start of every run of ``length`` consecutive qualifying periods.
 
-    ``df`` holds the qualifying periods, one row per key and integer period
-    index (``unix_date`` for days, ``12 * year + month`` for months).
-    Overlapping runs each give a row.
+    ``df`` holds the qualifying periods, one row per key and period. With
+    ``unit=None`` the period column is an integer index (``unix_date`` for
+    days, ``12 * year + month`` for months); with ``unit="day"`` or
+    ``unit="month"`` it is a DATE and the run start is returned as a DATE (the
+    first day of the month for months). Overlapping runs each give a row.
     """
-    w = Window.partitionBy(*_keys(keys)).orderBy(index)
+    k = _keys(keys)
+    if unit is not None:
+        as_index = {"day": F.unix_date(F.col(index)),
+                    "month": F.year(index) * 12 + F.month(index) - 1}[unit]
+        indexed = df.select(*k, as_index.alias("_i")).distinct()
+        runs = consecutive_periods(indexed, k, "_i", length, "_i")
+        back = (F.date_from_unix_date("_i") if unit == "day"
+                else F.make_date((F.col("_i") / 12).cast("int"), (F.col("_i") % 12 + 1).cast("int"),
+                                 F.lit(1)))
+        return runs.select(*k, back.alias(name))
+    w = Window.partitionBy(*k).orderBy(index)
     ahead = F.lead(index, length - 1).over(w)
-    marked = df.select(*_keys(keys), index, ahead.alias("_ahead"))
+    marked = df.select(*k, index, ahead.alias("_ahead"))
     return (marked.where(F.col("_ahead") == F.col(index) + (length - 1))
-            .select(*_keys(keys), F.col(index).alias(name)))
+            .select(*k, F.col(index).alias(name)))
 
 
 def share_of_total(df: DataFrame, keys: Keys, value: str, name: str = "total") -> DataFrame:

@@ -94,8 +94,16 @@ def write_tuples(df: DataFrame, path: str, parts: int | None = None) -> None:
     write_lines(df.select(tuple_line(df.columns).alias("line")), path, parts=parts)
 
 
-def write_named_outputs(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> None:
-    """Store rows in one sub-folder per value of ``by`` (``by=<value>/``)."""
+def write_named_outputs(df: DataFrame, path: str, by: str = "output", fmt: str = "parquet",
+                        routes: Sequence[tuple[str, Column]] | None = None) -> None:
+    """Store rows in one sub-folder per value of ``by`` (``by=<value>/``).
+
+    With ``routes`` (``(name, rule)`` pairs) each row is first copied to every
+    named output whose rule it meets, and ``by`` names the output column.
+    """
+    if routes is not None:
+        from tempora.operators.organize import route_rows
+        df = route_rows(df, routes, name=by)
     replace_folder(df.sparkSession, path, lambda w: w.save(path),
                    df.write.partitionBy(by).format(fmt))
 

@@ -120,3 +120,32 @@ def test_bins_routes_and_top(spark):
     assert [r.id for r in top_one(scores, "s", ["id"]).collect()] == ["a"]
     assert [(r.rank, r.id) for r in top_k(scores, "s", 2, ["id"], rank="rank").collect()] == [
         (1, "a"), (2, "b")]
+
+
+def test_parse_times_layouts(spark):
+    from tempora.functions.dates import STAMP_COMPACT, TIME_SECONDS, parse_times
+    df = spark.createDataFrame([("20180102_10:15", "23:59:59"), ("20180230_10:15", "24:00:00")],
+                               "s string, t string")
+    out = parse_times(parse_times(df, "s", STAMP_COMPACT), ["t"], TIME_SECONDS).collect()
+    assert [tuple(r) for r in out] == [(dt.datetime(2018, 1, 2, 10, 15), "23:59:59"), (None, None)]
+
+
+def test_consecutive_periods_in_calendar_units(spark):
+    from tempora.operators.windows import consecutive_periods
+    months = [dt.date(2017, 11, 5), dt.date(2017, 12, 1), dt.date(2018, 1, 31), dt.date(2018, 3, 1)]
+    df = spark.createDataFrame([("p", m) for m in months], "k string, d date")
+    got = [r.first for r in consecutive_periods(df, "k", "d", 3, unit="month").collect()]
+    assert got == [dt.date(2017, 11, 1)]
+
+
+def test_named_outputs_from_routes(spark):
+    import os
+    import tempfile
+
+    from tempora.sources.text import write_named_outputs
+    df = spark.createDataFrame([(5,), (50,), (500,)], "duration int")
+    path = os.path.join(tempfile.mkdtemp(prefix="tempora-routes-"), "out")
+    write_named_outputs(df, path, routes=[("long", F.col("duration") > 40),
+                                          ("short", F.col("duration") < 60)])
+    assert spark.read.parquet(os.path.join(path, "output=long")).count() == 2
+    assert spark.read.parquet(os.path.join(path, "output=short")).count() == 2
