@@ -32,7 +32,7 @@ def connections():
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, connections, sf, module, name):
+def test_matches_sql(spark, connections, sf, module, name):
     mod = importlib.import_module(f"tempora.{module}")
     got = rows_of_spark(getattr(mod, name)(spark, data_dir(sf)))
     want = rows_of_duck(connections[sf], getattr(mod, name.upper() + "_SQL"))
