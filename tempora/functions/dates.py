@@ -164,8 +164,9 @@ def period(col: str | Column, start: _dt.date | str, end: _dt.date | str,
     end = _dt.date.fromisoformat(end) if isinstance(end, str) else end
     after = end + _dt.timedelta(days=1)
     if timestamp:
-        lo = F.lit(_dt.datetime.combine(start, _dt.time())).cast("timestamp_ntz")
-        hi = F.lit(_dt.datetime.combine(after, _dt.time())).cast("timestamp_ntz")
+        # Zoneless literals built from text: no time zone takes part in the bounds.
+        lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp_ntz")
     else:
         lo, hi = F.lit(start), F.lit(after)
     return (c >= lo) & (c < hi)
