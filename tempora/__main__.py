@@ -15,13 +15,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from tempora.jobs import FEED_LOADS, JOBS, STREAMS, run_job
+from tempora.session import job_session
 
 
 def main(argv: list[str] | None = None) -> int:
-    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "robot_fault_reports"])
+    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "robot_fault_reports", "load_feeds"])
     ap = argparse.ArgumentParser(prog="tempora", description="Run one tempora job.")
     ap.add_argument("job", choices=names, metavar="JOB", help="job name: " + ", ".join(names))
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
@@ -32,13 +31,16 @@ def main(argv: list[str] | None = None) -> int:
                     help="query parameter, for example min_weeks=3")
     args = ap.parse_args(argv)
     params = dict(kv.split("=", 1) for kv in args.set)
-    spark = SparkSession.builder.appName(f"tempora-{args.job}").getOrCreate()
+    spark = job_session(f"tempora-{args.job}")
     result = run_job(spark, args.job, args.tables, args.out, params, args.parts, args.checkpoint)
     if isinstance(result, (int, float)):
         print(result)
     elif isinstance(result, dict):
         for key, value in result.items():
-            print(f"{key}\t{value}")
+            if isinstance(value, dict):
+                print(key + "\t" + "\t".join(f"{k}={v}" for k, v in value.items()))
+            else:
+                print(f"{key}\t{value}")
     return 0
 
 

@@ -212,6 +212,10 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
             raise ValueError("a feed load needs an output folder")
         return feeds.load_feed_to_folders(spark, tables, FEED_LOADS[name], f"{out}/typed",
                                           f"{out}/quarantine")
+    if name == "load_feeds":
+        if out is None:
+            raise ValueError("loading the feeds needs an output folder")
+        return feeds.load_all_feeds(spark, tables, out)
     if name == "robot_fault_reports":
         return robot_fault_reports(spark, tables, out, **params)
     if name in STREAMS:

@@ -156,3 +156,22 @@ SELECT feed, count(*)::BIGINT AS n_lines, count_if(reason = 'blank')::BIGINT AS
        count_if(reason IS NULL)::BIGINT AS n_valid,
        (count(*) - count(DISTINCT line))::BIGINT AS n_repeated
 FROM checked WHERE feed IN ('temperatures', 'climate', 'performance_log') GROUP BY feed"""
+
+
+def load_all_feeds(spark: SparkSession, tables: str, out: str) -> dict[str, dict]:
+    """Load every known feed into ``<out>/<feed>/typed`` and ``<out>/<feed>/quarantine``.
+
+    Returns, per feed, the line counts observed while its typed table was
+    written, plus ``n_repeated`` (lines minus distinct lines), which needs a
+    distinct count and so comes from one grouped pass over the lines.
+    """
+    counts = {}
+    for feed in LAYOUTS:
+        counts[feed] = load_feed_to_folders(spark, tables, feed, f"{out}/{feed}/typed",
+                                            f"{out}/{feed}/quarantine")
+    repeats = (_lines(spark, tables).where(F.col("feed").isin(*LAYOUTS))
+               .groupBy("feed", "line").agg(F.count(F.lit(1)).alias("c"))
+               .groupBy("feed").agg((F.sum("c") - F.count(F.lit(1))).alias("n_repeated")))
+    for row in repeats.collect():  # one row per feed
+        counts[row.feed]["n_repeated"] = row.n_repeated
+    return counts

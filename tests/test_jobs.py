@@ -77,3 +77,14 @@ def test_foreign_folder_is_not_replaced(spark):
     with pytest.raises(FileExistsError):
         run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
     assert os.path.exists(os.path.join(out, "keep.txt"))
+
+
+def test_all_feeds_load_with_observed_counts(spark):
+    from tempora.plans import feeds
+    root = tempfile.mkdtemp(prefix="tempora-feeds-")
+    counts = run_job(spark, "load_feeds", data_dir("sf0.01"), root)
+    want = {r.feed: r.asDict() for r in feeds.feed_quality_counts(spark, data_dir("sf0.01")).collect()}
+    for feed, c in counts.items():
+        assert {k: c[k] for k in want[feed] if k != "feed"} == {k: v for k, v in want[feed].items()
+                                                                 if k != "feed"}
+        assert spark.read.parquet(f"{root}/{feed}/typed").count() == c["n_valid"]
