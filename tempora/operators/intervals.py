@@ -30,15 +30,15 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str,
     k = list(keys)
     cols = [start, end, *payload]
     base = df.select(*k, *cols).distinct()
-    # Side a: every bucket from its start to its end.
-    a = base.select(
-        *k, *[F.col(c).alias(f"{c}_a") for c in cols],
-        F.explode(F.sequence(F.floor(_seconds(start) / width),
-                             F.greatest(F.floor(_seconds(start) / width),
-                                        F.floor((_seconds(end) - 1) / width)))).alias("_bucket"))
-    # Side b: only the bucket where it starts.
-    b = base.select(*k, *[F.col(c).alias(f"{c}_b") for c in cols],
-                    F.floor(_seconds(start) / width).alias("_bucket"))
+    first = F.floor(_seconds(start) / width)
+    last = F.greatest(first, F.floor((_seconds(end) - 1) / width))
+    # Every interval in every bucket it spans, flagged in the bucket where it starts.
+    spans = base.select(*k, *cols, first.alias("_first"),
+                        F.explode(F.sequence(first, last)).alias("_bucket"))
+    spans = spans.withColumn("_starts_here", F.col("_bucket") == F.col("_first")).drop("_first")
+    # Side a: every bucket it spans. Side b: only the bucket where it starts.
+    a = spans.select(*k, "_bucket", *[F.col(c).alias(f"{c}_a") for c in cols])
+    b = spans.where("_starts_here").select(*k, "_bucket", *[F.col(c).alias(f"{c}_b") for c in cols])
     order_a = F.struct(*[F.col(f"{c}_a") for c in [start, *payload]])
     order_b = F.struct(*[F.col(f"{c}_b") for c in [start, *payload]])
     cond = ((F.col(f"{start}_a") < F.col(f"{end}_b")) & (F.col(f"{start}_b") < F.col(f"{end}_a"))
