@@ -78,3 +78,38 @@ def test_stream_queries_match_batch(spark):
         got = rows_of_spark(getattr(jobs, name)(spark, data_dir("sf0.01")))
         want = rows_of_duck(con, getattr(jobs, name.upper() + "_SQL"))
         assert same_rows(got, want) is None, name
+
+
+def test_alert_raised_when_a_later_file_widens_the_range(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tempora.sources.tables import SCHEMAS
+    work = tempfile.mkdtemp(prefix="tempora-alerts-")
+    folder = os.path.join(work, "stock_prices.parquet")
+    os.makedirs(folder)
+    schema = pa.schema([("stock_id", pa.string()), ("date", pa.date32()), ("time", pa.string()),
+                        ("price", pa.float64())])
+
+    def deliver(name, rows):
+        pq.write_table(pa.Table.from_pylist(
+            [dict(zip(schema.names, r)) for r in rows], schema), os.path.join(folder, name))
+
+    day = dt.date(2017, 3, 1)
+    deliver("a.parquet", [("S", day, "09:00", 100.0), ("S", day, "10:00", 105.0),
+                          ("T", day, "09:00", 1.0), ("T", day, "09:30", 20.0)])
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    keys = ["stock_id", "date"]
+    build = jobs.stock_day_ranges_stream
+    assert SCHEMAS["stock_prices"].names == schema.names
+    run_to_output(build(spark, work), out, ck, jobs.volatile_alerts()).awaitTermination()
+    current = latest_rows(spark, out, keys, build(spark, work).schema)
+    first = {r.stock_id: (r.high, r.low) for r in current.collect()}
+    assert first == {"T": (20.0, 1.0)}
+    # A late tick for S widens its range past the limit; another widens T further.
+    deliver("b.parquet", [("S", day, "08:00", 94.0), ("T", day, "11:00", 0.5), ("S", day, "12:00", None)])
+    run_to_output(build(spark, work), out, ck, jobs.volatile_alerts()).awaitTermination()
+    current = latest_rows(spark, out, keys, build(spark, work).schema)
+    final = {r.stock_id: (r.high, r.low) for r in current.collect()}
+    assert final == {"S": (105.0, 94.0), "T": (20.0, 0.5)}
