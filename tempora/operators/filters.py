@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,15 @@ from tempora.functions.dates import period
 
 
 def project(df: DataFrame, *cols: str | Column, **derived: Column) -> DataFrame:
-    """Pick, rename or derive columns (``select`` plus named expressions)."""
-    out = df.select(*cols) if cols else df
-    return out.withColumns(derived) if derived else out
+    """Pick, rename or derive columns in one projection.
+
+    With no ``cols`` every column is kept and the ``derived`` ones are added;
+    otherwise the result holds ``cols`` followed by the ``derived`` columns,
+    which may be computed from any input column.
+    """
+    if not cols:
+        return df.withColumns(derived) if derived else df
+    return df.select(*cols, *[expr.alias(name) for name, expr in derived.items()])
 
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
@@ -61,7 +66,3 @@ def expand_windows(df: DataFrame, period_col: str, width: int, unit: str = "mont
     else:
         raise ValueError("unit must be 'month' or 'day'")
     return out.withColumn(name, start).drop("_offset")
-
-
-def keep_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

@@ -32,7 +32,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
-
-
-def mark(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,8 +32,3 @@ def state_folder(spark: SparkSession, *parts: str) -> str:
     """A named sub-folder of the checkpoint root, stable across runs."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])
-
-
-def fresh_folder(spark: SparkSession, *parts: str) -> str:
-    """A new, unique sub-folder of the checkpoint root for one run."""
-    return state_folder(spark, *parts, uuid.uuid4().hex)

@@ -149,3 +149,35 @@ def test_named_outputs_from_routes(spark):
                                           ("short", F.col("duration") < 60)])
     assert spark.read.parquet(os.path.join(path, "output=long")).count() == 2
     assert spark.read.parquet(os.path.join(path, "output=short")).count() == 2
+
+
+def test_small_operators(spark):
+    from tempora.functions.dates import week_bucket
+    from tempora.functions.text import field_count, is_plain_decimal
+    from tempora.operators.aggregates import mean_by
+    from tempora.operators.filters import filter_rows, project
+    from tempora.operators.ranking import sort_by_key
+    from tempora.operators.sets import distinct_rows, union_all
+    from tempora.sources.feeds import failed_check
+    from tempora.sources.text import parse_lines
+
+    df = spark.createDataFrame([("b", 2.0), ("a", 1.0), ("a", 3.0), ("a", 3.0)], "k string, v double")
+    assert [tuple(r) for r in sort_by_key(distinct_rows(df), "k", "v").collect()] == [
+        ("a", 1.0), ("a", 3.0), ("b", 2.0)]
+    assert sorted(tuple(r) for r in mean_by(df, "k", "v").collect()) == [("a", 7.0 / 3), ("b", 2.0)]
+    assert filter_rows(df, F.col("v") > 1.5).count() == 3
+    assert project(df, "k", doubled=F.col("v") * 2).columns == ["k", "doubled"]
+    assert union_all(df, df).count() == 8
+    lines = spark.createDataFrame([("a,1,,",), ("-2.5,x",), ("",)], "line string")
+    parsed = parse_lines(lines, ",", [(0, "a", "string"), (1, "b", "int")]).collect()
+    assert [tuple(r) for r in parsed] == [("a", 1), ("-2.5", None), ("", None)]
+    checks = lines.select(field_count("line").alias("n"), is_plain_decimal(F.split("line", ",")[0])
+                          .alias("num")).collect()
+    assert [tuple(r) for r in checks] == [(4, False), (2, True), (1, False)]
+    days = spark.createDataFrame([(dt.date(2016, 1, 3),)], "d date")
+    assert week_bucket(days, "d", "sunday").collect()[0].week == dt.date(2016, 1, 3)
+    # Made-up feed lines for the single-expression validator.
+    feed = spark.createDataFrame([("climate", "S1,2018/04/01,10:00,1.0,2.0"),
+                                  ("climate", "S1,2018/04/31,10:00,1.0,2.0"),
+                                  ("temperatures", "2015/07/01,Rome,Italy,30,x")], "feed string, line string")
+    assert [r[0] for r in feed.select(failed_check("line")).collect()] == [None, "date", "number"]
