@@ -238,7 +238,7 @@ def robot_fault_reports(spark: SparkSession, tables: str, out: str, min_faults:
     try:
         write_delimited(robots.plants_from_faults(faults, read_table(spark, tables, "robots"),
                                                   min_faults), f"{out}/plants_with_many_faults")
-        write_delimited(robots.chronic_from_faults(faults, min_per_month, min_duration),
+        write_delimited(robots.chronic_from_faults(faults, min_per_month, min_duration, start, end),
                         f"{out}/chronically_faulty_robots")
     finally:
         faults.unpersist()

@@ -72,26 +72,42 @@ GROUP BY r.plant_id HAVING count(*) >= 180
 """
 
 
+def _months_between(start: str, end: str) -> list[tuple[int, int]]:
+    """Calendar (year, month) pairs from the month of ``start`` to that of ``end``."""
+    y, m = int(start[:4]), int(start[5:7])
+    last = (int(end[:4]), int(end[5:7]))
+    out = []
+    while (y, m) <= last:
+        out.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
 def chronic_from_faults(faults: DataFrame, min_per_month: int = 5, min_duration: int = 120,
-                        n_months: int = 6) -> DataFrame:
-    """Robots with at least ``min_per_month`` of the given faults in each of ``n_months``
-    months and at least one fault longer than ``min_duration`` minutes."""
-    monthly = faults.groupBy("robot_id", F.month("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("duration").alias("longest"))
-    robots = monthly.groupBy("robot_id").agg(
-        F.count_if(F.col("n") >= min_per_month).alias("busy_months"),
-        F.max("longest").alias("longest"))
-    return robots.where((F.col("busy_months") == n_months) & (F.col("longest") > min_duration)) \
-        .select("robot_id")
+                        start: str = "2015-01-01", end: str = "2015-06-30") -> DataFrame:
+    """Robots with at least ``min_per_month`` of the given faults in every calendar month
+    from ``start`` to ``end`` and at least one fault longer than ``min_duration`` minutes.
+
+    The months are known in advance, so one aggregation per robot counts each
+    month separately: a single shuffle of partial counts.
+    """
+    months = _months_between(start, end)
+    per_month = [F.count_if((F.year("date") == y) & (F.month("date") == m)).alias(f"_m{i}")
+                 for i, (y, m) in enumerate(months)]
+    robots = faults.groupBy("robot_id").agg(*per_month, F.max("duration").alias("longest"))
+    busy = F.lit(True)
+    for i in range(len(months)):
+        busy = busy & (F.col(f"_m{i}") >= min_per_month)
+    return robots.where(busy & (F.col("longest") > min_duration)).select("robot_id")
 
 
 def chronically_faulty_robots(spark: SparkSession, tables: str, min_per_month: int = 5,
                               min_duration: int = 120, start: str = "2015-01-01",
-                              end: str = "2015-06-30", n_months: int = 6) -> DataFrame:
+                              end: str = "2015-06-30") -> DataFrame:
     """Robots with at least ``min_per_month`` faults in every month of the period and
     at least one fault longer than ``min_duration`` minutes (unknown robots count)."""
     return chronic_from_faults(_first_half(spark, tables, start, end), min_per_month,
-                               min_duration, n_months)
+                               min_duration, start, end)
 
 
 CHRONICALLY_FAULTY_ROBOTS_SQL = """
