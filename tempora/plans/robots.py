@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import at_time, month_range, period, year_range
@@ -10,7 +10,7 @@ from tempora.operators.aggregates import count_by, groups_with_all, summarize
 from tempora.operators.intervals import overlapping_pairs
 from tempora.operators.joins import outer_join, semi_join
 from tempora.operators.organize import bin_rows, route_rows
-from tempora.operators.windows import consecutive_periods, previous_in_order
+from tempora.operators.windows import consecutive_periods
 from tempora.sources.tables import read_table
 from tempora.sources.text import tuple_line
 
@@ -226,20 +226,34 @@ def robot_mean_time_between_faults(spark: SparkSession, tables: str) -> DataFram
     """Per robot with two or more distinct fault starts: their number and the mean and
     longest gap in minutes between successive starts.
 
-    The mean gap is ``(last - first) / (n - 1)``; the longest gap needs each
-    start's predecessor, found per robot and day so that a robot with a very
-    long fault log is spread over many tasks.
+    Starts have one-second resolution, so one robot-day holds at most 86,400
+    distinct starts: each robot-day's sorted seconds are collected (a bound set
+    by the calendar, not by the data), in-day gaps come from array functions,
+    and a window over the per-day summaries bridges consecutive active days.
+    The mean gap is ``(last - first) / (n - 1)``.
     """
-    starts = _starts(_faults(spark, tables)).select("robot_id", "start").distinct()
-    prev = previous_in_order(starts, "robot_id", "start", F.to_date("start"), name="prev")
-    gap_min = F.timestamp_diff("SECOND", F.col("prev"), F.col("start")) / 60.0
-    per_robot = prev.groupBy("robot_id").agg(
-        F.count(F.lit(1)).alias("n_starts"), F.max(gap_min).alias("max_gap_minutes"),
-        F.min("start").alias("_first"), F.max("start").alias("_last"))
-    span = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")) / 60.0
+    f = _faults(spark, tables)
+    start = at_time("date", "time")
+    second = F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start)
+    days = (f.select("robot_id", F.to_date(start).alias("day"), second.alias("sec"))
+            .where(F.col("day").isNotNull())
+            .groupBy("robot_id", "day").agg(F.array_sort(F.collect_set("sec")).alias("secs")))
+    n = F.size("secs")
+    inner = F.array_max(F.zip_with(F.slice("secs", 2, n), F.slice("secs", 1, n - 1),
+                                   lambda later, earlier: later - earlier))
+    base = F.unix_date("day").cast("long") * 86400
+    per_day = days.select("robot_id", "day", n.alias("n"), inner.alias("inner_gap"),
+                          (base + F.get("secs", 0)).alias("first"),
+                          (base + F.get("secs", n - 1)).alias("last"))
+    w = Window.partitionBy("robot_id").orderBy("day")
+    bridged = per_day.withColumn("cross_gap", F.col("first") - F.lag("last").over(w))
+    per_robot = bridged.groupBy("robot_id").agg(
+        F.sum("n").alias("n_starts"), F.min("first").alias("_first"), F.max("last").alias("_last"),
+        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("_max_gap"))
     return per_robot.where(F.col("n_starts") >= 2).select(
-        "robot_id", "n_starts", (span / (F.col("n_starts") - 1)).alias("mean_gap_minutes"),
-        "max_gap_minutes")
+        "robot_id", "n_starts",
+        ((F.col("_last") - F.col("_first")) / 60.0 / (F.col("n_starts") - 1)).alias("mean_gap_minutes"),
+        (F.col("_max_gap") / 60.0).alias("max_gap_minutes"))
 
 
 ROBOT_MEAN_TIME_BETWEEN_FAULTS_SQL = """
