@@ -92,13 +92,12 @@ def longest_runs(days: DataFrame, keys: Keys, day: str) -> DataFrame:
     islands = days.select(*k, day, (F.unix_date(F.col(day)) - F.row_number().over(w)).alias("_island"))
     runs = islands.groupBy(*k, "_island").agg(
         F.count(F.lit(1)).alias("_len"), F.min(day).alias("_start"))
-    return runs.groupBy(*k).agg(
-        F.max_by(F.struct(F.col("_len"), F.negative(F.unix_date("_start")).alias("_neg"),
-                          F.col("_start")), F.struct(F.col("_len"), F.negative(F.unix_date("_start"))))
-        .alias("_best"),
-        F.sum("_len").alias("n_active_days"),
-    ).select(*k, F.col("_best._len").cast("int").alias("longest_run"),
-             F.col("_best._start").alias("run_start"), "n_active_days")
+    # The largest (length, -start) is the longest run, the earliest among equals.
+    best = F.max(F.struct(F.col("_len"), F.negative(F.unix_date("_start")).alias("_neg"),
+                          F.col("_start")))
+    return runs.groupBy(*k).agg(best.alias("_best"), F.sum("_len").alias("n_active_days")).select(
+        *k, F.col("_best._len").cast("int").alias("longest_run"),
+        F.col("_best._start").alias("run_start"), "n_active_days")
 
 
 def previous_in_order(df: DataFrame, keys: Keys, order: str, bucket: Column,
