@@ -150,15 +150,15 @@ FEED_LOADS = {
 }
 
 
-def _call(fn: Callable[..., DataFrame], spark: SparkSession, tables: str, params: dict) -> DataFrame:
+def _typed(fn: Callable, params: dict) -> dict:
+    """Parameters converted to the types of ``fn``'s defaults; unknown names are refused."""
     sig = inspect.signature(fn)
     typed = {}
     for key, value in params.items():
         if key not in sig.parameters:
             raise ValueError(f"{fn.__name__} has no parameter {key!r}")
-        default = sig.parameters[key].default
-        typed[key] = _convert(value, default)
-    return fn(spark, tables, **typed)
+        typed[key] = _convert(value, sig.parameters[key].default)
+    return typed
 
 
 def _convert(value, default):
@@ -217,11 +217,11 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
             raise ValueError("loading the feeds needs an output folder")
         return feeds.load_all_feeds(spark, tables, out)
     if name == "robot_fault_reports":
-        return robot_fault_reports(spark, tables, out, **params)
+        return robot_fault_reports(spark, tables, out, **_typed(robot_fault_reports, params))
     if name in STREAMS:
         return run_stream(spark, name, tables, out, checkpoint)
     job = JOBS[name]
-    return deliver(_call(job.query, spark, tables, params), job.sink, out, parts)
+    return deliver(job.query(spark, tables, **_typed(job.query, params)), job.sink, out, parts)
 
 
 def robot_fault_reports(spark: SparkSession, tables: str, out: str, min_faults: int = 180,

@@ -88,3 +88,9 @@ def test_all_feeds_load_with_observed_counts(spark):
         assert {k: c[k] for k in want[feed] if k != "feed"} == {k: v for k, v in want[feed].items()
                                                                  if k != "feed"}
         assert spark.read.parquet(f"{root}/{feed}/typed").count() == c["n_valid"]
+
+
+def test_report_parameters_from_text(spark):
+    root = tempfile.mkdtemp(prefix="tempora-job-")
+    run_job(spark, "robot_fault_reports", data_dir("sf0.01"), root, params={"min_faults": "1000000"})
+    assert _lines(f"{root}/plants_with_many_faults") == []
