@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,9 +72,10 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
     """The newest row per key of an upsert log (an empty frame when nothing was written)."""
     names = [f.name for f in schema.fields]
     values = [n for n in names if n not in keys]
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        log = spark.read.schema(schema.add(BATCH, T.LongType())).parquet(out_dir)
-    except Exception as err:
+        log = spark.read.schema(with_batch).parquet(out_dir)
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise

@@ -113,3 +113,12 @@ def test_alert_raised_when_a_later_file_widens_the_range(spark):
     current = latest_rows(spark, out, keys, build(spark, work).schema)
     final = {r.stock_id: (r.high, r.low) for r in current.collect()}
     assert final == {"S": (105.0, 94.0), "T": (20.0, 0.5)}
+
+
+def test_reading_the_log_leaves_the_schema_alone(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    missing = os.path.join(tempfile.mkdtemp(prefix="tempora-log-"), "never-written")
+    assert latest_rows(spark, missing, ["k"], schema).count() == 0
+    assert latest_rows(spark, missing, ["k"], schema).columns == ["k", "v"]
+    assert schema.names == ["k", "v"]
