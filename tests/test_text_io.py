@@ -57,7 +57,7 @@ def test_bad_lines_are_counted_in_permissive_mode(spark):
     spark.createDataFrame([("X,2018/04/01,10:00,1.5",), ("Y,2018/04/02,11:00,2",),
                            ("short,line",), ("Z,2018/04/03,12:00,n/a",)], "line string") \
         .coalesce(1).write.text(path)
-    layout = PRICE_LAYOUT.add("_corrupt", T.StringType())
+    layout = T.StructType([*PRICE_LAYOUT.fields, T.StructField("_corrupt", T.StringType())])
     df = spark.read.schema(layout).option("mode", "PERMISSIVE") \
         .option("columnNameOfCorruptRecord", "_corrupt").option("dateFormat", "yyyy/MM/dd").csv(path)
     counts = quality_counts(df.cache(), bad=F.col("_corrupt").isNotNull()).collect()[0]
