@@ -77,3 +77,57 @@ def test_aggregate_before_join(spark):
     # A partial aggregate of the faults is planned below the join.
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+# Windows over the whole input run in one task; these two are over bounded rows only:
+# the rank over the k rows a top-k keeps, and the offsets over a fixed number of buckets.
+BOUNDED_GLOBAL_WINDOWS = {"top_books_by_revenue", "shuffled_purchases"}
+
+
+def _bracket_groups(text: str) -> list[str]:
+    """The top-level ``[...]`` groups of a plan node's argument text."""
+    depth, groups, current = 0, [], ""
+    for ch in text:
+        if ch in "([":
+            depth += 1
+        if depth > 0:
+            current += ch
+        if ch in ")]":
+            depth -= 1
+            if depth == 0:
+                if current.startswith("["):
+                    groups.append(current)
+                current = ""
+    return groups
+
+
+def global_windows(plan: str) -> list[str]:
+    """Window nodes without a partition list.
+
+    A window prints ``[functions], [partition], [order]``, leaving out an empty
+    list: two groups whose last is an ordering mean there is no partition list.
+    """
+    out = []
+    for ln in plan.splitlines():
+        if "Window [" not in ln:
+            continue
+        groups = _bracket_groups(ln[ln.index("Window [") + len("Window "):])
+        ordered_last = " ASC" in groups[-1] or " DESC" in groups[-1]
+        if len(groups) < 3 and ordered_last:
+            out.append(ln.strip())
+    return out
+
+
+def test_global_window_detection(spark):
+    from tempora.plans import books
+    df = books.top_books_by_revenue(spark, data_dir("sf0.001"))
+    assert global_windows(df._jdf.queryExecution().executedPlan().toString())
+    df = books.book_hot_streaks(spark, data_dir("sf0.001"))
+    assert not global_windows(df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("module,name", QUERIES, ids=[q[1] for q in QUERIES])
+def test_windows_are_partitioned(spark, module, name):
+    df = getattr(importlib.import_module(f"tempora.{module}"), name)(spark, data_dir("sf0.001"))
+    found = global_windows(df._jdf.queryExecution().executedPlan().toString())
+    assert not found or name in BOUNDED_GLOBAL_WINDOWS, found
