@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.sources.feeds import (LAYOUTS, checked_feed, classify_lines, parse_feed, quarantine,
@@ -46,7 +46,7 @@ def _quality_aggs() -> list:
     ]
 
 
-def _lines_where(cond) -> F.Column:
+def _lines_where(cond: Column) -> Column:
     """Sum of the group sizes ``c`` of the grouped lines meeting ``cond``."""
     return F.sum(F.when(cond, F.col("c")).otherwise(F.lit(0)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import week_start, year_range
@@ -167,7 +167,7 @@ GROUP BY stock_id, date
 """
 
 
-def _rows_where(cond) -> F.Column:
+def _rows_where(cond: Column) -> Column:
     """Sum of the group sizes ``c`` of the grouped rows meeting ``cond``."""
     return F.sum(F.when(cond, F.col("c")).otherwise(F.lit(0)))
 
