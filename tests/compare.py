@@ -43,11 +43,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is None else "", x if x is not None else 0)
-                 if not isinstance(x, (int, float)) else (x is None, "", float(x)) for x in row)
-
-
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
