@@ -1,8 +1,8 @@
 """A session for running the jobs from the command line.
 
 Library functions never change session settings; an application that runs
-them may. These are the settings the jobs are designed for, applied only
-where the cluster configuration leaves them unset.
+them may. ``RECOMMENDED`` holds the settings the jobs are designed for,
+applied only where the cluster configuration leaves them unset.
 """
 
 from __future__ import annotations
@@ -18,14 +18,19 @@ RECOMMENDED = {
     # Streaming state for every key lives in RocksDB on local disk, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # The web UI is not needed by batch jobs.
-    "spark.ui.enabled": "false",
 }
 
+# Settings that must be given before the session starts: the batch jobs need no
+# web UI, so a session started by the command line runs without one.
+AT_START = {"spark.ui.enabled": "false"}
+
 
 def job_session(app_name: str) -> SparkSession:
     """Get or create a session, adding the recommended settings that are unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in AT_START.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     conf = spark.sparkContext.getConf()
     missing = {k: v for k, v in RECOMMENDED.items() if not conf.contains(k)}
     for key, value in missing.items():
