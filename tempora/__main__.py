@@ -7,7 +7,7 @@ Examples::
     python -m tempora reliable_city_count --tables /data/records
     python -m tempora load_climate_feed --tables /data/records --out /data/out/climate
     python -m tempora stream_book_daily_sales --tables /data/records --out /data/out/sales \\
-        --checkpoint /data/state/sales
+        --checkpoint /data/state/sales            # add --follow to keep it running
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame
+
 from tempora.jobs import FEED_LOADS, JOBS, STREAMS, run_job
 from tempora.session import job_session
 
@@ -27,13 +29,21 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--out", help="output folder (replaced on rerun)")
     ap.add_argument("--checkpoint", help="checkpoint folder of a streaming job")
     ap.add_argument("--parts", type=int, help="number of output files")
+    ap.add_argument("--follow", action="store_true",
+                    help="keep a streaming job running on a one-minute trigger until stopped")
     ap.add_argument("--set", action="append", default=[], metavar="KEY=VALUE",
                     help="query parameter, for example min_weeks=3")
     args = ap.parse_args(argv)
     params = dict(kv.split("=", 1) for kv in args.set)
     spark = job_session(f"tempora-{args.job}")
-    result = run_job(spark, args.job, args.tables, args.out, params, args.parts, args.checkpoint)
-    if isinstance(result, (int, float)):
+    result = run_job(spark, args.job, args.tables, args.out, params, args.parts, args.checkpoint,
+                     args.follow)
+    if args.follow and args.job in STREAMS:
+        result.awaitTermination()
+        return 0
+    if isinstance(result, DataFrame):
+        print(f"{result.count()} current rows in {args.out}")
+    elif isinstance(result, (int, float)):
         print(result)
     elif isinstance(result, dict):
         for key, value in result.items():

@@ -204,8 +204,12 @@ def deliver(df: DataFrame, sink: str, out: str | None, parts: int | None = None)
 
 def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
             params: dict | None = None, parts: int | None = None,
-            checkpoint: str | None = None) -> object:
-    """Run one named job over the tables folder and deliver its output."""
+            checkpoint: str | None = None, follow: bool = False) -> object:
+    """Run one named job over the tables folder and deliver its output.
+
+    Streams process the available input and stop, unless ``follow`` keeps them
+    running on a one-minute trigger (the running query is returned).
+    """
     params = dict(params or {})
     if name in FEED_LOADS:
         if out is None:
@@ -219,7 +223,7 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
     if name == "robot_fault_reports":
         return robot_fault_reports(spark, tables, out, **_typed(robot_fault_reports, params))
     if name in STREAMS:
-        return run_stream(spark, name, tables, out, checkpoint)
+        return run_stream(spark, name, tables, out, checkpoint, available_now=not follow)
     job = JOBS[name]
     return deliver(job.query(spark, tables, **_typed(job.query, params)), job.sink, out, parts)
 

@@ -94,3 +94,10 @@ def test_report_parameters_from_text(spark):
     root = tempfile.mkdtemp(prefix="tempora-job-")
     run_job(spark, "robot_fault_reports", data_dir("sf0.01"), root, params={"min_faults": "1000000"})
     assert _lines(f"{root}/plants_with_many_faults") == []
+
+
+def test_command_line_stream_reports_current_rows(spark, capsys):
+    root = tempfile.mkdtemp(prefix="tempora-cli-stream-")
+    assert main(["stream_server_patch_counts", "--tables", data_dir("sf0.001"),
+                 "--out", f"{root}/out", "--checkpoint", f"{root}/ck"]) == 0
+    assert "current rows in" in capsys.readouterr().out
