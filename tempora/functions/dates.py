@@ -40,9 +40,24 @@ def layout_matches(text: str | Column, layout: str) -> Column:
 
 
 def parse_date(text: str | Column, layout: str = DATE_SLASH) -> Column:
-    """Strictly parse a date; impossible dates such as 2018/02/30 give null."""
+    """Strictly parse a date; impossible dates such as 2018/02/30 give null.
+
+    The text's shape is checked first, then the month and the day against the
+    month's length, and only a real date is built, so the result does not
+    depend on the session's datetime parser settings.
+    """
     t = _col(text)
-    return F.when(layout_matches(t, layout), F.try_to_date(t, layout))
+    if layout == DATE_SLASH:
+        y, m, d = F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2)
+    elif layout == DATE_COMPACT:
+        y, m, d = F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)
+    else:
+        return F.when(layout_matches(t, layout), F.try_to_date(t, layout))
+    year, month, day = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
+    month_ok = layout_matches(t, layout) & (year >= 1) & month.between(1, 12)
+    first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
+    day_ok = day.between(1, F.dayofmonth(F.last_day(first)))
+    return F.when(month_ok & day_ok, F.make_date(year, month, day))
 
 
 def parse_stamp(text: str | Column, layout: str = STAMP_SLASH) -> Column:

@@ -102,7 +102,8 @@ def _split_once(feed_lines: DataFrame, layout: FeedLayout | None = None) -> Data
         date_text = F.get(F.col("_p"), layout.date_pos)
         time_text = F.lit(None).cast("string") if layout.time_pos is None \
             else F.get(F.col("_p"), layout.time_pos)
-    return _computed_once(parts, _d=parse_date(date_text, DATE_SLASH), _t=time_text)
+    texts = _computed_once(parts, _dtext=date_text, _t=time_text)
+    return _computed_once(texts, _d=parse_date(F.col("_dtext"), DATE_SLASH)).drop("_dtext")
 
 
 def _reason(has_time: Column) -> Column:

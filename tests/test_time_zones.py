@@ -34,3 +34,15 @@ def test_hourly_stream_windows_are_zoneless(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert all(r[1].minute == 0 and r[1].second == 0 for r in got)
+
+
+def test_dates_stay_strict_with_the_lenient_parser(spark):
+    from tempora.plans import feeds
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        got = rows_of_spark(feeds.quarantine_feed_lines(spark, data_dir("odd")))
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+    want = rows_of_spark(feeds.quarantine_feed_lines(spark, data_dir("odd")))
+    assert same_rows(got, want) is None
