@@ -20,13 +20,14 @@ TIME_SECONDS = "HH:mm:ss"
 STAMP_COMPACT = "yyyyMMdd_HH:mm"
 STAMP_SLASH = "yyyy/MM/dd_HH:mm"
 
+# Shapes of the layouts; \z anchors at the very end, so a trailing line break fails.
 _LAYOUT_REGEX = {
-    DATE_SLASH: r"^\d{4}/\d{2}/\d{2}$",
-    DATE_COMPACT: r"^\d{8}$",
-    TIME_MINUTES: r"^([01]\d|2[0-3]):[0-5]\d$",
-    TIME_SECONDS: r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$",
-    STAMP_COMPACT: r"^\d{8}_([01]\d|2[0-3]):[0-5]\d$",
-    STAMP_SLASH: r"^\d{4}/\d{2}/\d{2}_([01]\d|2[0-3]):[0-5]\d$",
+    DATE_SLASH: r"^\d{4}/\d{2}/\d{2}\z",
+    DATE_COMPACT: r"^\d{8}\z",
+    TIME_MINUTES: r"^([01]\d|2[0-3]):[0-5]\d\z",
+    TIME_SECONDS: r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z",
+    STAMP_COMPACT: r"^\d{8}_([01]\d|2[0-3]):[0-5]\d\z",
+    STAMP_SLASH: r"^\d{4}/\d{2}/\d{2}_([01]\d|2[0-3]):[0-5]\d\z",
 }
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+# A plain decimal number: optional minus sign, digits, optional fraction (\z: nothing after).
+PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 # Runs of white space separate words (space, tab, newline and other blanks).
 WHITESPACE_RUN = r"\s+"
 

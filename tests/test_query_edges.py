@@ -111,6 +111,7 @@ def test_quarantine_reasons_in_order(spark):
         ("climate", "S1,2018/04/01,24:00,1.0,2.0"),        # impossible time
         ("climate", "S1,2018/04/01,10:00, 1.0,2.0"),       # space before a number
         ("performance_log", "2018/05/01,10:00,SV1 ,n/a,2"),  # not a number
+        ("climate", "S1,2018/04/01,10:00,1.0,2.0\r"),     # carriage return after a number
         ("temperatures", "2015/07/01,San José,Costa Rica,30.5,-2"),  # valid
         ("climate", "S1,2018/04/01,10:00,1.0,2.0"),        # valid
     ]
@@ -120,7 +121,7 @@ def test_quarantine_reasons_in_order(spark):
         ("2018/04/01,A,B,1,2", "feed"), ("", "blank"), ("S1,2018/04/01,10:00,1.0", "fields"),
         ("S1;2018/04/01;10:00;1.0;2.0", "fields"), ("S1,2018/02/30,10:00,1.0,2.0", "date"),
         ("S1,2018/04/01,24:00,1.0,2.0", "time"), ("S1,2018/04/01,10:00, 1.0,2.0", "number"),
-        ("2018/05/01,10:00,SV1 ,n/a,2", "number")])
+        ("2018/05/01,10:00,SV1 ,n/a,2", "number"), ("S1,2018/04/01,10:00,1.0,2.0\r", "number")])
     temps = _rows(feeds.load_temperature_feed(spark, t))
     assert temps == [(dt.date(2015, 7, 1), "San José", "Costa Rica", 30.5, -2.0)]
 
