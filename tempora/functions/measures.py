@@ -34,3 +34,18 @@ def label_larger(df: DataFrame, a: str, b: str, labels: tuple[str, str] = ("a",
         name: F.when(F.col(a) > F.col(b), F.lit(labels[0]))
                .when(F.col(b) > F.col(a), F.lit(labels[1])),
     })
+
+
+# Measures are summed as DECIMAL(18, 6): exact for values with up to six decimals, so
+# a sum no longer depends on the order rows arrive in (a double sum does).
+SUM_SCALE = 6
+
+
+def exact_sum(col: str | Column, scale: int = SUM_SCALE) -> Column:
+    """Order-independent sum of a DOUBLE measure, returned as DOUBLE (null when no values)."""
+    return F.sum(_col(col).cast(f"decimal(18,{scale})")).cast("double")
+
+
+def exact_mean(col: str | Column, scale: int = SUM_SCALE) -> Column:
+    """Order-independent mean of a DOUBLE measure (null when no values)."""
+    return F.try_divide(exact_sum(col, scale), F.count(_col(col)).cast("double"))

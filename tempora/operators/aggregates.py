@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tempora.functions.measures import pct_of
 from tempora.functions.text import words
@@ -170,7 +171,21 @@ def summarize(df: DataFrame, keys: Keys, value: str, exact_median: bool = True)
     return df.groupBy(*_keys(keys)).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(value).alias("n"),
         F.min(value).alias("min"), F.max(value).alias("max"), F.avg(value).alias("mean"),
-        med.alias("median"), F.stddev_samp(value).alias("stddev"))
+        med.alias("median"), _sample_stddev(df, value).alias("stddev"))
+
+
+def _sample_stddev(df: DataFrame, value: str) -> Column:
+    """Sample standard deviation; for integer measures from exact integer sums.
+
+    ``n * sum(x^2) - sum(x)^2`` is computed without rounding, so the result is
+    the same whatever order the rows arrive in; other types use ``stddev_samp``.
+    """
+    if not isinstance(df.schema[value].dataType, T.IntegralType):
+        return F.stddev_samp(value)
+    x = F.col(value).cast("decimal(38,0)")
+    n = F.count(value)
+    spread = n.cast("decimal(38,0)") * F.sum(x * x) - F.sum(x) * F.sum(x)
+    return F.sqrt(F.try_divide(spread.cast("double"), (n * (n - 1)).cast("double")))
 
 
 def word_count(df: DataFrame, text: str, name: str = "n") -> DataFrame:

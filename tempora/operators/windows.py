@@ -75,8 +75,8 @@ def above_parent_mean(stats: DataFrame, parent_keys: Keys, margin: float,
     """
     w = Window.partitionBy(*_keys(parent_keys))
     out = stats.withColumns({
-        "mean": F.col(total) / F.col(count),
-        "parent_mean": F.sum(total).over(w) / F.sum(count).over(w),
+        "mean": F.col(total).cast("double") / F.col(count),
+        "parent_mean": F.sum(total).over(w).cast("double") / F.sum(count).over(w),
     })
     return out.where(F.col("mean") > F.col("parent_mean") + F.lit(margin))
 

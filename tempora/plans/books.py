@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import day_index, year_range
+from tempora.functions.measures import exact_sum
 from tempora.operators.aggregates import count_by, frequent_groups, unmatched_share
 from tempora.operators.joins import equi_join, lookup_join
 from tempora.operators.organize import shuffle_rows
@@ -146,13 +147,13 @@ FROM book_purchases p LEFT JOIN books b ON p.book_id = b.book_id
 def top_books_by_revenue(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` books with the highest revenue over all purchases, ranked 1..k."""
     rev = _purchases(spark, tables).groupBy("book_id").agg(
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue"))
     return top_k(rev, "revenue", k, ["book_id"], rank="rank").select("rank", "book_id", "revenue")
 
 
 TOP_BOOKS_BY_REVENUE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, book_id) AS INTEGER) AS rank, book_id, revenue
-FROM (SELECT book_id, coalesce(sum(price), 0.0) AS revenue FROM book_purchases GROUP BY 1)
+FROM (SELECT book_id, coalesce(CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue FROM book_purchases GROUP BY 1)
 ORDER BY revenue DESC, book_id LIMIT 10
 """
 
@@ -163,13 +164,13 @@ def genre_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     joined = equi_join(_purchases(spark, tables), books, "book_id")
     return joined.groupBy("genre", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_id").alias("n_customers"))
 
 
 GENRE_MONTHLY_REVENUE_SQL = """
 SELECT b.genre, CAST(year(p.ts) AS INTEGER) AS year, CAST(month(p.ts) AS INTEGER) AS month,
-       count(*)::BIGINT AS n_purchases, coalesce(sum(p.price), 0.0) AS revenue,
+       count(*)::BIGINT AS n_purchases, coalesce(CAST(sum(CAST(p.price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue,
        count(DISTINCT p.customer_id)::BIGINT AS n_customers
 FROM book_purchases p JOIN books b ON p.book_id = b.book_id
 GROUP BY 1, 2, 3
@@ -182,7 +183,7 @@ def customer_purchase_sessions(spark: SparkSession, tables: str, gap_minutes: in
     tagged = sessionize(p, "customer_id", "ts", gap_minutes * 60)
     return tagged.groupBy("customer_id", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("amount"))
+        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("amount"))
 
 
 CUSTOMER_PURCHASE_SESSIONS_SQL = """
@@ -197,7 +198,7 @@ numbered AS (
                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM flagged)
 SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end,
-       count(*)::BIGINT AS n_purchases, coalesce(sum(price), 0.0) AS amount
+       count(*)::BIGINT AS n_purchases, coalesce(CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS amount
 FROM numbered GROUP BY customer_id, sid
 """
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import hour_of, month_range, period
+from tempora.functions.measures import exact_mean, exact_sum
 from tempora.operators.aggregates import unbalanced_days
 from tempora.plans.feeds import CLIMATE_CTE, PERFORMANCE_CTE, load_climate_feed, load_performance_feed
 from tempora.sources.storage import checkpoint_root
@@ -45,14 +46,16 @@ def dry_calm_hours(spark: SparkSession, tables: str, max_rain: float = 11.0,
     below ``max_wind``, pooled over all days of ``start..end``."""
     c = _climate(spark, tables).where(period("date", start, end))
     m = c.groupBy("sensor_id", "hour").agg(
-        F.avg("precipitation").alias("mean_precipitation"), F.avg("wind_speed").alias("mean_wind"))
+        exact_mean("precipitation").alias("mean_precipitation"), exact_mean("wind_speed").alias("mean_wind"))
     return m.where((F.col("mean_precipitation") < max_rain) & (F.col("mean_wind") < max_wind))
 
 
 DRY_CALM_HOURS_SQL = CLIMATE_CTE + """
-SELECT sensor_id, hour, avg(precipitation) AS mean_precipitation, avg(wind_speed) AS mean_wind
-FROM climate WHERE date BETWEEN DATE '2018-04-01' AND DATE '2018-05-31'
-GROUP BY sensor_id, hour HAVING avg(precipitation) < 11.0 AND avg(wind_speed) < 1.5"""
+SELECT * FROM (
+  SELECT sensor_id, hour, CAST(sum(CAST(precipitation AS DECIMAL(18,6))) AS DOUBLE) / count(precipitation) AS mean_precipitation,
+         CAST(sum(CAST(wind_speed AS DECIMAL(18,6))) AS DOUBLE) / count(wind_speed) AS mean_wind
+  FROM climate WHERE date BETWEEN DATE '2018-04-01' AND DATE '2018-05-31' GROUP BY sensor_id, hour)
+WHERE mean_precipitation < 11.0 AND mean_wind < 1.5"""
 
 
 def unbalanced_wind_days(spark: SparkSession, tables: str, high: float = 40.0, low: float = 1.0,
@@ -77,14 +80,16 @@ def overloaded_server_hours(spark: SparkSession, tables: str, min_cpu: float = 5
                             min_ram: float = 10.0, year: int = 2018, month: int = 5) -> DataFrame:
     """Server and hour-of-day pairs whose mean CPU and mean RAM both exceed their limits."""
     p = _performance(spark, tables).where(month_range("date", year, month))
-    m = p.groupBy("server_id", "hour").agg(F.avg("cpu").alias("mean_cpu"), F.avg("ram").alias("mean_ram"))
+    m = p.groupBy("server_id", "hour").agg(exact_mean("cpu").alias("mean_cpu"),
+                                           exact_mean("ram").alias("mean_ram"))
     return m.where((F.col("mean_cpu") > min_cpu) & (F.col("mean_ram") > min_ram))
 
 
 OVERLOADED_SERVER_HOURS_SQL = PERFORMANCE_CTE + """
-SELECT server_id, hour, avg(cpu) AS mean_cpu, avg(ram) AS mean_ram FROM performance_log
-WHERE date >= DATE '2018-05-01' AND date < DATE '2018-06-01'
-GROUP BY server_id, hour HAVING avg(cpu) > 50 AND avg(ram) > 10"""
+SELECT * FROM (
+  SELECT server_id, hour, CAST(sum(CAST(cpu AS DECIMAL(18,6))) AS DOUBLE) / count(cpu) AS mean_cpu, CAST(sum(CAST(ram AS DECIMAL(18,6))) AS DOUBLE) / count(ram) AS mean_ram FROM performance_log
+  WHERE date >= DATE '2018-05-01' AND date < DATE '2018-06-01' GROUP BY server_id, hour)
+WHERE mean_cpu > 50 AND mean_ram > 10"""
 
 
 def unbalanced_cpu_days(spark: SparkSession, tables: str, high: float = 90.0, low: float = 10.0,
@@ -110,13 +115,14 @@ def sensor_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     return c.groupBy("sensor_id", "date").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("wind_speed").alias("min_wind"), F.max("wind_speed").alias("max_wind"),
-        F.avg("wind_speed").alias("mean_wind"), F.sum("precipitation").alias("total_rain"),
+        exact_mean("wind_speed").alias("mean_wind"), exact_sum("precipitation").alias("total_rain"),
         F.count_distinct("hour").alias("n_hours"))
 
 
 SENSOR_DAILY_SUMMARY_SQL = CLIMATE_CTE + """
 SELECT sensor_id, date, count(*)::BIGINT AS n_readings, min(wind_speed) AS min_wind,
-       max(wind_speed) AS max_wind, avg(wind_speed) AS mean_wind, sum(precipitation) AS total_rain,
+       max(wind_speed) AS max_wind, CAST(sum(CAST(wind_speed AS DECIMAL(18,6))) AS DOUBLE) / count(wind_speed) AS mean_wind,
+       CAST(sum(CAST(precipitation AS DECIMAL(18,6))) AS DOUBLE) AS total_rain,
        count(DISTINCT hour)::BIGINT AS n_hours
 FROM climate GROUP BY sensor_id, date"""
 
@@ -129,19 +135,19 @@ def server_model_load(spark: SparkSession, tables: str) -> DataFrame:
     """
     p = _performance(spark, tables)
     per_server = p.groupBy("server_id", F.year("date").alias("year"), F.month("date").alias("month")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("cpu").alias("s_cpu"), F.max("cpu").alias("m_cpu"),
-             F.sum("ram").alias("s_ram"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("cpu").cast("decimal(18,6)")).alias("s_cpu"),
+             F.max("cpu").alias("m_cpu"), F.sum(F.col("ram").cast("decimal(18,6)")).alias("s_ram"))
     servers = read_table(spark, tables, "servers").select("server_id", "model")
     joined = per_server.join(servers, "server_id")
     return joined.groupBy("model", "year", "month").agg(
-        F.sum("n").alias("n_lines"), (F.sum("s_cpu") / F.sum("n")).alias("mean_cpu"),
-        F.max("m_cpu").alias("max_cpu"), (F.sum("s_ram") / F.sum("n")).alias("mean_ram"))
+        F.sum("n").alias("n_lines"), (F.sum("s_cpu").cast("double") / F.sum("n")).alias("mean_cpu"),
+        F.max("m_cpu").alias("max_cpu"), (F.sum("s_ram").cast("double") / F.sum("n")).alias("mean_ram"))
 
 
 SERVER_MODEL_LOAD_SQL = PERFORMANCE_CTE + """
 SELECT s.model, CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month,
-       count(*)::BIGINT AS n_lines, avg(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
-       avg(p.ram) AS mean_ram
+       count(*)::BIGINT AS n_lines, CAST(sum(CAST(p.cpu AS DECIMAL(18,6))) AS DOUBLE) / count(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
+       CAST(sum(CAST(p.ram AS DECIMAL(18,6))) AS DOUBLE) / count(p.ram) AS mean_ram
 FROM performance_log p JOIN servers s ON p.server_id = s.server_id GROUP BY 1, 2, 3"""
 
 

@@ -213,7 +213,10 @@ def fault_duration_summary(spark: SparkSession, tables: str) -> DataFrame:
 FAULT_DURATION_SUMMARY_SQL = """
 SELECT fault_code, count(*)::BIGINT AS n_rows, count(duration)::BIGINT AS n,
        min(duration) AS min, max(duration) AS max, avg(duration) AS mean,
-       CAST(median(duration) AS DOUBLE) AS median, stddev_samp(duration) AS stddev
+       CAST(median(duration) AS DOUBLE) AS median,
+       sqrt(CAST(count(duration)::HUGEINT * sum(duration::HUGEINT * duration)
+                 - sum(duration::HUGEINT) * sum(duration::HUGEINT) AS DOUBLE)
+            / (count(duration) * (count(duration) - 1))) AS stddev
 FROM robot_faults GROUP BY fault_code
 """
 
@@ -261,7 +264,8 @@ WITH s AS (SELECT DISTINCT robot_id, CAST(date AS TIMESTAMP) + CAST(time AS INTE
            FROM robot_faults),
 g AS (SELECT robot_id, st, epoch(st - lag(st) OVER (PARTITION BY robot_id ORDER BY st)) / 60.0 AS gap
       FROM s)
-SELECT robot_id, count(*)::BIGINT AS n_starts, avg(gap) AS mean_gap_minutes,
+SELECT robot_id, count(*)::BIGINT AS n_starts,
+       (epoch(max(st)) - epoch(min(st))) / 60.0 / (count(*) - 1) AS mean_gap_minutes,
        max(gap) AS max_gap_minutes
 FROM g GROUP BY robot_id HAVING count(*) >= 2
 """

@@ -17,6 +17,9 @@ from tempora.sources.storage import state_folder
 from tempora.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch"
+# Part of every job's state folder name: raise it when a job's computation changes, so
+# no job resumes state that an earlier version of its computation wrote.
+STATE_VERSION = "2"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str,
@@ -94,7 +97,8 @@ def job_folders(spark: SparkSession, job: str, tables: str,
     of counting the same files again. The folder name also depends on the
     job's output schema, so a changed job never resumes incompatible state.
     """
-    key = os.path.abspath(tables) + "|" + (schema.simpleString() if schema is not None else "")
+    key = "|".join([STATE_VERSION, os.path.abspath(tables),
+                    schema.simpleString() if schema is not None else ""])
     tag = hashlib.sha1(key.encode()).hexdigest()[:16]
     base = state_folder(spark, "tempora_streams", job, tag)
     return f"{base}/output", f"{base}/checkpoint"

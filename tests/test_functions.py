@@ -181,3 +181,23 @@ def test_small_operators(spark):
                                   ("climate", "S1,2018/04/31,10:00,1.0,2.0"),
                                   ("temperatures", "2015/07/01,Rome,Italy,30,x")], "feed string, line string")
     assert [r[0] for r in feed.select(failed_check("line")).collect()] == [None, "date", "number"]
+
+
+def test_exact_sums_do_not_depend_on_row_order(spark):
+    from tempora.functions.measures import exact_mean, exact_sum
+    values = [0.1, 0.2, 0.3, 1e6, -1e6, 33.07, 0.01] * 50
+    a = spark.createDataFrame([(v,) for v in values], "x double")
+    b = spark.createDataFrame([(v,) for v in reversed(values)], "x double").repartition(7)
+    ra = a.agg(exact_sum("x"), exact_mean("x")).collect()[0]
+    rb = b.agg(exact_sum("x"), exact_mean("x")).collect()[0]
+    assert tuple(ra) == tuple(rb)
+    assert ra[0] == float(sum(round(v * 10**6) for v in values)) / 10**6
+
+
+def test_integer_stddev_is_exact(spark):
+    import statistics
+    from tempora.operators.aggregates import summarize
+    xs = [3, 181, 20, 20, 7, 64, 90, 1, 1, 45]
+    df = spark.createDataFrame([("k", x) for x in xs] + [("k", None), ("one", 5)], "k string, d int")
+    got = {r.k: r.stddev for r in summarize(df, "k", "d").collect()}
+    assert abs(got["k"] - statistics.stdev(xs)) < 1e-12 and got["one"] is None
