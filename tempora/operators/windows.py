@@ -68,15 +68,16 @@ def share_of_total(df: DataFrame, keys: Keys, value: str, name: str = "total") -
 
 
 def above_parent_mean(stats: DataFrame, parent_keys: Keys, margin: float,
-                      total: str = "sum", count: str = "count") -> DataFrame:
+                      total: str = "sum", count: str = "count", unit: float = 1.0) -> DataFrame:
     """Children whose mean exceeds the parent's reading-weighted mean by more than ``margin``.
 
-    ``stats`` holds one row per child with its sum and count of readings.
+    ``stats`` holds one row per child with its sum and count of readings; the
+    sums are in ``1 / unit`` of the measure (``unit=1`` for plain sums).
     """
     w = Window.partitionBy(*_keys(parent_keys))
     out = stats.withColumns({
-        "mean": F.col(total).cast("double") / F.col(count),
-        "parent_mean": F.sum(total).over(w).cast("double") / F.sum(count).over(w),
+        "mean": F.col(total).cast("double") / F.lit(unit) / F.col(count),
+        "parent_mean": F.sum(total).over(w).cast("double") / F.lit(unit) / F.sum(count).over(w),
     })
     return out.where(F.col("mean") > F.col("parent_mean") + F.lit(margin))
 

@@ -153,7 +153,7 @@ def top_books_by_revenue(spark: SparkSession, tables: str, k: int = 10) -> DataF
 
 TOP_BOOKS_BY_REVENUE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, book_id) AS INTEGER) AS rank, book_id, revenue
-FROM (SELECT book_id, coalesce(CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue FROM book_purchases GROUP BY 1)
+FROM (SELECT book_id, coalesce((CAST(sum(CAST(round(price * 1e6) AS BIGINT)) AS DOUBLE) / 1e6), 0.0) AS revenue FROM book_purchases GROUP BY 1)
 ORDER BY revenue DESC, book_id LIMIT 10
 """
 
@@ -170,7 +170,7 @@ def genre_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 GENRE_MONTHLY_REVENUE_SQL = """
 SELECT b.genre, CAST(year(p.ts) AS INTEGER) AS year, CAST(month(p.ts) AS INTEGER) AS month,
-       count(*)::BIGINT AS n_purchases, coalesce(CAST(sum(CAST(p.price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue,
+       count(*)::BIGINT AS n_purchases, coalesce((CAST(sum(CAST(round(p.price * 1e6) AS BIGINT)) AS DOUBLE) / 1e6), 0.0) AS revenue,
        count(DISTINCT p.customer_id)::BIGINT AS n_customers
 FROM book_purchases p JOIN books b ON p.book_id = b.book_id
 GROUP BY 1, 2, 3
@@ -198,7 +198,7 @@ numbered AS (
                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM flagged)
 SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end,
-       count(*)::BIGINT AS n_purchases, coalesce(CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS amount
+       count(*)::BIGINT AS n_purchases, coalesce((CAST(sum(CAST(round(price * 1e6) AS BIGINT)) AS DOUBLE) / 1e6), 0.0) AS amount
 FROM numbered GROUP BY customer_id, sid
 """
 

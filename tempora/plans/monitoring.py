@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import hour_of, month_range, period
-from tempora.functions.measures import exact_mean, exact_sum
+from tempora.functions.measures import exact_mean, exact_sum, from_units, units
 from tempora.operators.aggregates import unbalanced_days
 from tempora.plans.feeds import CLIMATE_CTE, PERFORMANCE_CTE, load_climate_feed, load_performance_feed
 from tempora.sources.storage import checkpoint_root
@@ -52,8 +52,8 @@ def dry_calm_hours(spark: SparkSession, tables: str, max_rain: float = 11.0,
 
 DRY_CALM_HOURS_SQL = CLIMATE_CTE + """
 SELECT * FROM (
-  SELECT sensor_id, hour, CAST(sum(CAST(precipitation AS DECIMAL(18,6))) AS DOUBLE) / count(precipitation) AS mean_precipitation,
-         CAST(sum(CAST(wind_speed AS DECIMAL(18,6))) AS DOUBLE) / count(wind_speed) AS mean_wind
+  SELECT sensor_id, hour, (CAST(sum(CAST(round(precipitation * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(precipitation) AS mean_precipitation,
+         (CAST(sum(CAST(round(wind_speed * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(wind_speed) AS mean_wind
   FROM climate WHERE date BETWEEN DATE '2018-04-01' AND DATE '2018-05-31' GROUP BY sensor_id, hour)
 WHERE mean_precipitation < 11.0 AND mean_wind < 1.5"""
 
@@ -87,7 +87,7 @@ def overloaded_server_hours(spark: SparkSession, tables: str, min_cpu: float = 5
 
 OVERLOADED_SERVER_HOURS_SQL = PERFORMANCE_CTE + """
 SELECT * FROM (
-  SELECT server_id, hour, CAST(sum(CAST(cpu AS DECIMAL(18,6))) AS DOUBLE) / count(cpu) AS mean_cpu, CAST(sum(CAST(ram AS DECIMAL(18,6))) AS DOUBLE) / count(ram) AS mean_ram FROM performance_log
+  SELECT server_id, hour, (CAST(sum(CAST(round(cpu * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(cpu) AS mean_cpu, (CAST(sum(CAST(round(ram * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(ram) AS mean_ram FROM performance_log
   WHERE date >= DATE '2018-05-01' AND date < DATE '2018-06-01' GROUP BY server_id, hour)
 WHERE mean_cpu > 50 AND mean_ram > 10"""
 
@@ -121,8 +121,8 @@ def sensor_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 SENSOR_DAILY_SUMMARY_SQL = CLIMATE_CTE + """
 SELECT sensor_id, date, count(*)::BIGINT AS n_readings, min(wind_speed) AS min_wind,
-       max(wind_speed) AS max_wind, CAST(sum(CAST(wind_speed AS DECIMAL(18,6))) AS DOUBLE) / count(wind_speed) AS mean_wind,
-       CAST(sum(CAST(precipitation AS DECIMAL(18,6))) AS DOUBLE) AS total_rain,
+       max(wind_speed) AS max_wind, (CAST(sum(CAST(round(wind_speed * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(wind_speed) AS mean_wind,
+       (CAST(sum(CAST(round(precipitation * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) AS total_rain,
        count(DISTINCT hour)::BIGINT AS n_hours
 FROM climate GROUP BY sensor_id, date"""
 
@@ -135,19 +135,19 @@ def server_model_load(spark: SparkSession, tables: str) -> DataFrame:
     """
     p = _performance(spark, tables)
     per_server = p.groupBy("server_id", F.year("date").alias("year"), F.month("date").alias("month")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("cpu").cast("decimal(18,6)")).alias("s_cpu"),
-             F.max("cpu").alias("m_cpu"), F.sum(F.col("ram").cast("decimal(18,6)")).alias("s_ram"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(units("cpu")).alias("s_cpu"),
+             F.max("cpu").alias("m_cpu"), F.sum(units("ram")).alias("s_ram"))
     servers = read_table(spark, tables, "servers").select("server_id", "model")
     joined = per_server.join(servers, "server_id")
     return joined.groupBy("model", "year", "month").agg(
-        F.sum("n").alias("n_lines"), (F.sum("s_cpu").cast("double") / F.sum("n")).alias("mean_cpu"),
-        F.max("m_cpu").alias("max_cpu"), (F.sum("s_ram").cast("double") / F.sum("n")).alias("mean_ram"))
+        F.sum("n").alias("n_lines"), (from_units(F.sum("s_cpu")) / F.sum("n")).alias("mean_cpu"),
+        F.max("m_cpu").alias("max_cpu"), (from_units(F.sum("s_ram")) / F.sum("n")).alias("mean_ram"))
 
 
 SERVER_MODEL_LOAD_SQL = PERFORMANCE_CTE + """
 SELECT s.model, CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month,
-       count(*)::BIGINT AS n_lines, CAST(sum(CAST(p.cpu AS DECIMAL(18,6))) AS DOUBLE) / count(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
-       CAST(sum(CAST(p.ram AS DECIMAL(18,6))) AS DOUBLE) / count(p.ram) AS mean_ram
+       count(*)::BIGINT AS n_lines, (CAST(sum(CAST(round(p.cpu * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
+       (CAST(sum(CAST(round(p.ram * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(p.ram) AS mean_ram
 FROM performance_log p JOIN servers s ON p.server_id = s.server_id GROUP BY 1, 2, 3"""
 
 

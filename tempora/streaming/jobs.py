@@ -127,7 +127,7 @@ def stream_stock_volatile_days(spark: SparkSession, tables: str, min_range: floa
 
 STREAM_BOOK_DAILY_SALES_SQL = """
 SELECT book_id, CAST(ts AS DATE) AS date, count(*)::BIGINT AS n_purchases,
-       coalesce(CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS revenue
+       coalesce((CAST(sum(CAST(round(price * 1e6) AS BIGINT)) AS DOUBLE) / 1e6), 0.0) AS revenue
 FROM book_purchases GROUP BY 1, 2
 """
 
