@@ -159,10 +159,10 @@ def sensor_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """
     c = _climate(spark, tables)
     overall = c.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.avg("wind_speed").alias("mean_wind"),
-        F.avg("precipitation").alias("mean_rain"))
+        F.count(F.lit(1)).alias("n_readings"), exact_mean("wind_speed").alias("mean_wind"),
+        exact_mean("precipitation").alias("mean_rain"))
     hourly = c.groupBy("sensor_id").pivot("hour", list(range(24))).agg(
-        F.avg("wind_speed").alias("wind"), F.avg("precipitation").alias("rain"))
+        exact_mean("wind_speed").alias("wind"), exact_mean("precipitation").alias("rain"))
     prof = overall.join(hourly, "sensor_id")
     filled = [F.coalesce(F.col(f"{h}_{m}"), F.col(f"mean_{m}")).alias(f"{m}_{h:02d}")
               for m in ("wind", "rain") for h in range(24)]

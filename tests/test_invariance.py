@@ -36,6 +36,7 @@ ORDER_SENSITIVE = [
     robots.fault_overlaps, robots.fault_duration_summary, commits.top_contributors_per_project,
     commits.contributor_active_day_runs, bicycles.single_manufacturer_cities,
     bicycles.manufacturer_city_components, weather.hot_cities, monitoring.unbalanced_wind_days,
+    monitoring.sensor_profiles,
 ]
 
 
