@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.functions.measures import pct_of
+from tempora.functions.measures import exact_mean, pct_of
 from tempora.functions.text import words
 from tempora.operators.joins import flag_membership
 
@@ -170,10 +170,18 @@ def summarize(df: DataFrame, keys: Keys, value: str, exact_median: bool = True)
     med = F.median(value) if exact_median else F.percentile_approx(value, 0.5, 10000).cast("double")
     return df.groupBy(*_keys(keys)).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(value).alias("n"),
-        F.min(value).alias("min"), F.max(value).alias("max"), F.avg(value).alias("mean"),
+        F.min(value).alias("min"), F.max(value).alias("max"), _mean(df, value).alias("mean"),
         med.alias("median"), _sample_stddev(df, value).alias("stddev"))
 
 
+def _mean(df: DataFrame, value: str) -> Column:
+    """Mean that does not depend on row order: integer sums are exact already, other
+    measures are summed in whole millionths."""
+    if isinstance(df.schema[value].dataType, T.IntegralType):
+        return F.avg(value)
+    return exact_mean(value)
+
+
 def _sample_stddev(df: DataFrame, value: str) -> Column:
     """Sample standard deviation; for integer measures from exact integer sums.
 
