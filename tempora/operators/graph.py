@@ -8,31 +8,40 @@ from pyspark.sql import functions as F
 from tempora.sources.storage import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Min-label propagation: each round, every node takes the smallest label
-    among itself and its neighbours, until no label changes. The label table
-    is checkpointed to the cluster's checkpoint folder every round, so the
-    lineage stays short and a lost executor costs one round, not the job.
-    Returns ``node, component``.
+    Alternates two steps until the edges stay the same: every node links its
+    larger neighbours to the smallest node it knows (large star), then itself and
+    its smaller neighbours to that node (small star). The rounds grow with the
+    logarithm of the graph's size, not with its diameter. Edges are checkpointed
+    to the cluster's checkpoint folder every round, so a lost executor costs one
+    round. Edges with a null end are ignored. Returns ``node, component``.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        offers = both.join(labels, both.a == labels.node).select(
-            F.col("b").alias("node"), F.col("label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = new.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
+    links, before = given.where("a != b"), None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select("a", F.col("least").alias("b"))).where("a != b").distinct()
