@@ -17,7 +17,7 @@ from tempora.llm.shared import kept
 from tempora.llm.words import Lookup, spaced_words
 
 #: Own symbols, endings, size of a vector, words of context, noise words of a batch, tokens of a batch.
-WORDS, ENDINGS, SIZE, CONTEXT, NOISE, BATCH = 256, 256, 24, 3, 64, 1024
+WORDS, ENDINGS, SIZE, CONTEXT, NOISE, BATCH = 256, 256, 24, 2, 32, 2048
 SYMBOLS = WORDS + ENDINGS
 #: Words whose counts every worker holds (16 bytes each); the others are looked up by a join.
 FREQUENT = 500_000
@@ -122,28 +122,41 @@ class Model:
             up, down = 1 / (1 + np.exp(np.clip(real, -30, 30))), -1 / (1 + np.exp(np.clip(-false, -30, 30)))
             change = np.zeros_like(self.values)
             vectors = change[:-SYMBOLS].reshape(-1, SIZE)
-            np.add.at(vectors, word, up[:, None] * context)
+            vectors[:SYMBOLS] = summed(word, up[:, None] * context)
             np.add.at(vectors, noise, down.T @ context)
-            np.add.at(change[-SYMBOLS:], word, up)
+            change[-SYMBOLS:] = np.bincount(word, up, SYMBOLS)
             np.add.at(change[-SYMBOLS:], noise, down.sum(0))
             pull = up[:, None] * self.output[word] + down @ self.output[noise]
             for i in range(CONTEXT):
-                np.add.at(vectors, SYMBOLS + past[:, i], pull * self.weights[i])
+                vectors[SYMBOLS:-CONTEXT] += summed(past[:, i], pull * self.weights[i])
                 vectors[2 * SYMBOLS + i] = (pull * self.input[past[:, i]]).sum(0)
             change /= len(word)
             self.steps += change * change
             self.values += 0.1 * change / np.sqrt(self.steps)
 
-    def log_probabilities(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Normalised natural logarithms, by matrix products over all symbols."""
-        out = np.empty(len(symbols))
-        for start in range(0, len(symbols), 4096):
-            part = slice(start, start + 4096)
-            scores = self.contexts(before[part]) @ self.output.T + self.bias
-            scores -= scores.max(1, keepdims=True)
-            out[part] = scores[np.arange(len(scores)), symbols[part]]
-            out[part] -= np.log(np.exp(scores, out=scores).sum(1))
-        return out
+    def log_totals(self) -> np.ndarray:
+        """For every pair of symbols before a word, the logarithm of the sum over all symbols.
+
+        There are ``SYMBOLS ** 2`` pairs, far fewer than tokens, so the matrix products are done once.
+        """
+        out = []
+        for last in range(SYMBOLS):
+            before = np.stack([np.full(SYMBOLS, last), np.arange(SYMBOLS)], 1)
+            scores = self.contexts(before) @ self.output.T + self.bias
+            most = scores.max(1, keepdims=True)
+            out.append(np.log(np.exp(scores - most).sum(1)) + most[:, 0])
+        return np.concatenate(out)
+
+    def log_probabilities(self, symbols: np.ndarray, before: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the probabilities, which add up to 1 after any pair of symbols."""
+        scores = np.einsum("ij,ij->i", self.contexts(before), self.output[symbols]) + self.bias[symbols]
+        return scores - totals[before[:, 0] * SYMBOLS + before[:, 1]]
+
+
+def summed(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The vectors of each of the symbols ``rows``, added up."""
+    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
+    return np.bincount(cells, vectors.ravel(), SYMBOLS * SIZE).reshape(SYMBOLS, SIZE)
 
 
 def with_past(vocabulary: Vocabulary, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,12 +225,13 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     for cell, value in cells.collect():  # as many as the model has numbers
         values[cell] = value
     values = values[:-1] / values[-1] if values[-1] else start.values
-    trained = spark.sparkContext.broadcast(values)
+    trained = spark.sparkContext.broadcast((values, Model(shares, values).log_totals()))
     floor = total + SMOOTHING * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, shares, _ = held.value
-        model = Model(shares, trained.value)
+        values, totals = trained.value
+        model = Model(shares, values)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -227,7 +241,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 # Rare words get their counts, and the terms that depend on them, from the join below.
                 base = np.where(rare, 0, np.log10((np.maximum(counts, 0) + SMOOTHING) / floor))
                 within = np.log10((np.where(rare, 1, counts) + 0.0 + SMOOTHING) / below[(every & np.uint64(0xFF)).astype(int)])
-                full = model.log_probabilities(symbols, before) / np.log(10) + np.where((symbols >= WORDS) & ~rare, within, 0)
+                full = model.log_probabilities(symbols, before, totals) / np.log(10) + np.where((symbols >= WORDS) & ~rare, within, 0)
                 ends = np.cumsum([len(f) for f in found])
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_pydict({
