@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tempora.llm.shared import kept
 from tempora.llm.words import map_texts, mixed, spaced_words, word_hashes
@@ -17,8 +17,6 @@ REGISTERS, BAND = 128, 4
 #: Bits kept behind the first one of a bucket's smallest hash.
 MANTISSA = 10
 EMPTY = 0xFFFF
-#: Registers of 128 that may differ in their last two bits at a similarity of 0.8: 19, and 5.5 standard errors.
-MOST_UNLIKE = 42
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -64,20 +62,8 @@ def band_keys(signature: np.ndarray) -> list[int]:
     return mixed(mixed(bands) + np.arange(len(bands), dtype=np.uint64)).view(np.int64).tolist()
 
 
-def sketch(signature: np.ndarray) -> list[int]:
-    """The last two bits of each register, 32 registers to an integer."""
-    bits = np.stack([signature >> 1 & 1, signature & 1], 1).astype(np.uint8)
-    return np.packbits(bits.ravel()).view(">i8").tolist()
-
-
-def unlike(left: str, right: str) -> str:
-    """SQL for the number of registers whose last two bits differ between two sketches."""
-    changed = [f"({left}[{i}] ^ {right}[{i}])" for i in range(REGISTERS // 32)]
-    return " + ".join(f"bit_count(({x} | shiftrightunsigned({x}, 1)) & {0x5555555555555555}L)" for x in changed)
-
-
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, registers, keys, sketch``; the last four are null without words."""
+    """``doc_id, n_shingles, set_id, registers, keys``; the last three are null without words."""
 
     def sign(ids: list, texts: list) -> dict:
         sets = [shingles(text, size) for text in texts]
@@ -88,10 +74,9 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             "set_id": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             "registers": pa.array([None if r is None else r.tobytes() for r in signed], pa.binary()),
             "keys": pa.array([None if r is None else band_keys(r) for r in signed], pa.list_(pa.int64())),
-            "sketch": pa.array([None if r is None else sketch(r) for r in signed], pa.list_(pa.int64())),
         }
 
-    return map_texts(docs, sign, "doc_id long, n_shingles long, set_id binary, registers binary, keys array<long>, sketch array<long>")
+    return map_texts(docs, sign, "doc_id long, n_shingles long, set_id binary, registers binary, keys array<long>")
 
 
 def maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -133,6 +118,31 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     return found.where(exact("left", "right")).select("a", "b")
 
 
+def sharing_rare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``members`` (``id, component``) in different components that may be similar.
+
+    Sets as similar as ``percent`` differ in so few shingles that they share one among the rarest of
+    each. A passage that many texts have in common is not rare, so it makes no pairs by itself.
+    """
+
+    def hashes(ids: list, texts: list) -> dict:
+        sets = [shingles(text, size).view(np.int64) for text in texts]
+        return {"id": pa.array(ids, pa.int64()), "hashes": pa.array(sets, pa.list_(pa.int64()))}
+
+    texts = docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    rows = map_texts(texts, hashes, "id long, hashes array<long>").select("id", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    rows = kept(rows)
+    common = rows.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "hash")
+    placed = rows.join(common, "hash", "left").withColumn("place", F.row_number().over(rarest)).join(members, "id")
+    # Against sets no larger, and against sets no smaller, than its own.
+    first = placed.where("texts > 1").where(f"place <= n - ceil({percent} * n / 100) + 1")
+    second = first.where(f"place <= n - ceil({2 * percent} * n / {100 + percent}) + 1")
+    met = (F.col("x.hash") == F.col("y.hash")) & F.expr(f"x.component != y.component AND y.n <= x.n AND 100 * y.n >= {percent} * x.n")
+    pairs = first.alias("x").join(second.alias("y"), met)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -142,14 +152,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Equal sets become one class first. Classes that agree in a band of registers are compared with
     one of them, twice, so a large group gives a few links per member; then classes that share a band
-    but are still in different groups are compared with each other. Links are confirmed on full sets.
+    but are still in different groups are compared if they share a rare shingle. Links are confirmed on
+    full sets.
     Texts without words, null or empty, are linked with nothing. Rows that share a ``doc_id`` are one
     document; rows without one can only be copies. Other columns are ignored.
     """
     signed = kept(signatures(docs, size))
     members = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.any_value("registers").alias("registers"),
-        F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"),
+        F.any_value("n_shingles").alias("n"),
         F.any_value("keys").alias("keys"),
     )
     classes = kept(members)
@@ -175,15 +186,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         links = kept(found if links is None else links.unionByName(found))
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
         grouped = kept(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    # What is left apart: members of one bucket in different groups.
-    mixed_buckets = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    grouped = grouped.join(mixed_buckets.where("low != high").select("key"), "key")
-    grouped = grouped.join(classes.select("id", "sketch"), "id")
-    close = F.expr(f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)")
-    close &= F.expr(f"{unlike('l.sketch', 'r.sketch')} <= {MOST_UNLIKE}")
-    apart = (F.col("l.key") == F.col("r.key")) & F.expr("l.component < r.component") & close
-    pairs = grouped.alias("l").join(grouped.alias("r"), apart).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-    links = links.unionByName(confirmed(docs, with_registers(pairs.distinct()), size, percent))
+    # What is left apart: members of buckets with several groups.
+    buckets = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    left = kept(grouped.join(buckets.select("key"), "key").select("id", "component").distinct())
+    links = links.unionByName(confirmed(docs, with_registers(sharing_rare(docs, left, size, percent)), size, percent))
 
     labels = connected_components(links.unionByName(same), "a", "b")
     found = signed.join(classes.select("set_id", "id"), "set_id", "left").withColumn("node", F.coalesce("id", "doc_id"))
