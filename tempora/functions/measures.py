@@ -34,30 +34,3 @@ def label_larger(df: DataFrame, a: str, b: str, labels: tuple[str, str] = ("a",
         name: F.when(F.col(a) > F.col(b), F.lit(labels[0]))
                .when(F.col(b) > F.col(a), F.lit(labels[1])),
     })
-
-
-# Measures are summed in integer millionths: exact for values with up to six decimals,
-# so a sum no longer depends on the order rows arrive in (a double sum does), and the
-# accumulator stays a primitive long. A sum beyond 9.2e12 units raises instead of wrapping.
-SUM_SCALE = 6
-UNIT = float(10 ** SUM_SCALE)
-
-
-def units(col: str | Column) -> Column:
-    """A DOUBLE measure as a whole number of millionths."""
-    return F.round(_col(col) * F.lit(UNIT)).cast("long")
-
-
-def from_units(total: str | Column) -> Column:
-    """A sum of millionths back as a DOUBLE measure."""
-    return _col(total).cast("double") / F.lit(UNIT)
-
-
-def exact_sum(col: str | Column) -> Column:
-    """Order-independent sum of a DOUBLE measure, returned as DOUBLE (null when no values)."""
-    return from_units(F.sum(units(col)))
-
-
-def exact_mean(col: str | Column) -> Column:
-    """Order-independent mean of a DOUBLE measure (null when no values)."""
-    return F.try_divide(exact_sum(col), F.count(_col(col)).cast("double"))

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of dimension rows a lookup side may have to be broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None = None) -> DataFrame:
     """Inner join; on the shared column names when ``on`` is not given."""
@@ -18,25 +15,14 @@ def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None
     return left.join(right, on, "inner")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows of the (already projected) side, so the
-    check itself stays cheap when the side is large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Enrich a large table from a small one without shuffling the large one.
+def lookup_join(fact: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Enrich a large table from a small one.
 
-    The small side is broadcast only after its row count is proven to be at
-    most ``max_rows``; otherwise the join falls back to a shuffled join that
-    Spark (and adaptive execution) plans by size.
+    Spark broadcasts the small side, and so leaves the large one in place, when
+    its size in bytes is within the session's threshold; adaptive execution
+    decides that again from the measured size.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return fact.join(side, on, how)
+    return fact.join(small, on, how)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import hour_of, month_range, period
-from tempora.functions.measures import exact_mean, exact_sum, from_units, units
 from tempora.operators.aggregates import unbalanced_days
 from tempora.plans.feeds import CLIMATE_CTE, PERFORMANCE_CTE, load_climate_feed, load_performance_feed
 from tempora.sources.storage import checkpoint_root
@@ -46,14 +45,14 @@ def dry_calm_hours(spark: SparkSession, tables: str, max_rain: float = 11.0,
     below ``max_wind``, pooled over all days of ``start..end``."""
     c = _climate(spark, tables).where(period("date", start, end))
     m = c.groupBy("sensor_id", "hour").agg(
-        exact_mean("precipitation").alias("mean_precipitation"), exact_mean("wind_speed").alias("mean_wind"))
+        F.avg("precipitation").alias("mean_precipitation"), F.avg("wind_speed").alias("mean_wind"))
     return m.where((F.col("mean_precipitation") < max_rain) & (F.col("mean_wind") < max_wind))
 
 
 DRY_CALM_HOURS_SQL = CLIMATE_CTE + """
 SELECT * FROM (
-  SELECT sensor_id, hour, (CAST(sum(CAST(round(precipitation * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(precipitation) AS mean_precipitation,
-         (CAST(sum(CAST(round(wind_speed * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(wind_speed) AS mean_wind
+  SELECT sensor_id, hour, avg(precipitation) AS mean_precipitation,
+         avg(wind_speed) AS mean_wind
   FROM climate WHERE date BETWEEN DATE '2018-04-01' AND DATE '2018-05-31' GROUP BY sensor_id, hour)
 WHERE mean_precipitation < 11.0 AND mean_wind < 1.5"""
 
@@ -80,14 +79,14 @@ def overloaded_server_hours(spark: SparkSession, tables: str, min_cpu: float = 5
                             min_ram: float = 10.0, year: int = 2018, month: int = 5) -> DataFrame:
     """Server and hour-of-day pairs whose mean CPU and mean RAM both exceed their limits."""
     p = _performance(spark, tables).where(month_range("date", year, month))
-    m = p.groupBy("server_id", "hour").agg(exact_mean("cpu").alias("mean_cpu"),
-                                           exact_mean("ram").alias("mean_ram"))
+    m = p.groupBy("server_id", "hour").agg(F.avg("cpu").alias("mean_cpu"),
+                                           F.avg("ram").alias("mean_ram"))
     return m.where((F.col("mean_cpu") > min_cpu) & (F.col("mean_ram") > min_ram))
 
 
 OVERLOADED_SERVER_HOURS_SQL = PERFORMANCE_CTE + """
 SELECT * FROM (
-  SELECT server_id, hour, (CAST(sum(CAST(round(cpu * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(cpu) AS mean_cpu, (CAST(sum(CAST(round(ram * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(ram) AS mean_ram FROM performance_log
+  SELECT server_id, hour, avg(cpu) AS mean_cpu, avg(ram) AS mean_ram FROM performance_log
   WHERE date >= DATE '2018-05-01' AND date < DATE '2018-06-01' GROUP BY server_id, hour)
 WHERE mean_cpu > 50 AND mean_ram > 10"""
 
@@ -115,14 +114,14 @@ def sensor_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     return c.groupBy("sensor_id", "date").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.min("wind_speed").alias("min_wind"), F.max("wind_speed").alias("max_wind"),
-        exact_mean("wind_speed").alias("mean_wind"), exact_sum("precipitation").alias("total_rain"),
+        F.avg("wind_speed").alias("mean_wind"), F.sum("precipitation").alias("total_rain"),
         F.count_distinct("hour").alias("n_hours"))
 
 
 SENSOR_DAILY_SUMMARY_SQL = CLIMATE_CTE + """
 SELECT sensor_id, date, count(*)::BIGINT AS n_readings, min(wind_speed) AS min_wind,
-       max(wind_speed) AS max_wind, (CAST(sum(CAST(round(wind_speed * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(wind_speed) AS mean_wind,
-       (CAST(sum(CAST(round(precipitation * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) AS total_rain,
+       max(wind_speed) AS max_wind, avg(wind_speed) AS mean_wind,
+       sum(precipitation) AS total_rain,
        count(DISTINCT hour)::BIGINT AS n_hours
 FROM climate GROUP BY sensor_id, date"""
 
@@ -135,19 +134,19 @@ def server_model_load(spark: SparkSession, tables: str) -> DataFrame:
     """
     p = _performance(spark, tables)
     per_server = p.groupBy("server_id", F.year("date").alias("year"), F.month("date").alias("month")) \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(units("cpu")).alias("s_cpu"),
-             F.max("cpu").alias("m_cpu"), F.sum(units("ram")).alias("s_ram"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("cpu").alias("s_cpu"),
+             F.max("cpu").alias("m_cpu"), F.sum("ram").alias("s_ram"))
     servers = read_table(spark, tables, "servers").select("server_id", "model")
     joined = per_server.join(servers, "server_id")
     return joined.groupBy("model", "year", "month").agg(
-        F.sum("n").alias("n_lines"), (from_units(F.sum("s_cpu")) / F.sum("n")).alias("mean_cpu"),
-        F.max("m_cpu").alias("max_cpu"), (from_units(F.sum("s_ram")) / F.sum("n")).alias("mean_ram"))
+        F.sum("n").alias("n_lines"), (F.sum("s_cpu") / F.sum("n")).alias("mean_cpu"),
+        F.max("m_cpu").alias("max_cpu"), (F.sum("s_ram") / F.sum("n")).alias("mean_ram"))
 
 
 SERVER_MODEL_LOAD_SQL = PERFORMANCE_CTE + """
 SELECT s.model, CAST(year(p.date) AS INTEGER) AS year, CAST(month(p.date) AS INTEGER) AS month,
-       count(*)::BIGINT AS n_lines, (CAST(sum(CAST(round(p.cpu * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
-       (CAST(sum(CAST(round(p.ram * 1e6) AS BIGINT)) AS DOUBLE) / 1e6) / count(p.ram) AS mean_ram
+       count(*)::BIGINT AS n_lines, avg(p.cpu) AS mean_cpu, max(p.cpu) AS max_cpu,
+       avg(p.ram) AS mean_ram
 FROM performance_log p JOIN servers s ON p.server_id = s.server_id GROUP BY 1, 2, 3"""
 
 
@@ -159,10 +158,10 @@ def sensor_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """
     c = _climate(spark, tables)
     overall = c.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_readings"), exact_mean("wind_speed").alias("mean_wind"),
-        exact_mean("precipitation").alias("mean_rain"))
+        F.count(F.lit(1)).alias("n_readings"), F.avg("wind_speed").alias("mean_wind"),
+        F.avg("precipitation").alias("mean_rain"))
     hourly = c.groupBy("sensor_id").pivot("hour", list(range(24))).agg(
-        exact_mean("wind_speed").alias("wind"), exact_mean("precipitation").alias("rain"))
+        F.avg("wind_speed").alias("wind"), F.avg("precipitation").alias("rain"))
     prof = overall.join(hourly, "sensor_id")
     filled = [F.coalesce(F.col(f"{h}_{m}"), F.col(f"mean_{m}")).alias(f"{m}_{h:02d}")
               for m in ("wind", "rain") for h in range(24)]
@@ -184,10 +183,12 @@ def sensor_profile_clusters(spark: SparkSession, tables: str, k: int = 3, seed:
     # the k-means rounds and the labelling then reuse it instead of re-reading the feed.
     checkpoint_root(spark)
     prof = sensor_profiles(spark, tables).checkpoint()
+    n = prof.count()
+    if n == 0:
+        return prof.select("sensor_id", F.lit(0).alias("cluster"), "n_readings", "mean_wind", "mean_rain")
     feats = [f"{m}_{h:02d}" for m in ("wind", "rain") for h in range(24)]
     vec = VectorAssembler(inputCols=feats, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
-    n = prof.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="_c").fit(scaled)
     labelled = model.transform(scaled)

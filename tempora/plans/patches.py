@@ -291,7 +291,7 @@ def server_patches_new_in_2019(spark: SparkSession, tables: str, year: int = 201
     identical rows are all kept."""
     a = _applied(spark, tables)
     current = a.where(year_range("date", year))
-    before = a.where(year_range("date", year - 1)).select("server_id", "patch_id")
+    before = a.where(year_range("date", year - 1)).select("server_id", "patch_id").distinct()
     return anti_join(current, before, ["server_id", "patch_id"]).select("server_id", "patch_id", "date")
 
 

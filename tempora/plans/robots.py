@@ -121,7 +121,7 @@ HAVING count_if(n >= 5) = 6 AND max(longest) > 120
 
 def robots_with_faults(spark: SparkSession, tables: str) -> DataFrame:
     """Catalogue robots with at least one recorded fault, each once."""
-    return semi_join(_robots(spark, tables), _faults(spark, tables).select("robot_id"), "robot_id")
+    return semi_join(_robots(spark, tables), _faults(spark, tables).select("robot_id").distinct(), "robot_id")
 
 
 ROBOTS_WITH_FAULTS_SQL = """

@@ -11,9 +11,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses the folder named by ``spark.checkpoint.dir`` (or one already set on
-    the SparkContext). Only when neither is set does it fall back to a
-    ``_checkpoints`` folder inside the session's warehouse directory, which on
-    a cluster is shared storage as well.
+    the SparkContext). When neither is set, a local session uses a
+    ``_checkpoints`` folder inside its warehouse directory; on a cluster that
+    folder could be one machine's own, so an error asks for the setting.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"

@@ -110,6 +110,9 @@ def write_named_outputs(df: DataFrame, path: str, by: str = "output", fmt: str =
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Store a result table, replacing an earlier output of this library at ``path``."""
+    if partition_by:
+        # Rows of a partition meet first (large ones in several tasks), or every task writes a file to each.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)

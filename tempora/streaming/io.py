@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,9 +17,6 @@ from tempora.sources.storage import state_folder
 from tempora.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch"
-# Part of every job's state folder name: raise it when a job's computation changes, so
-# no job resumes state that an earlier version of its computation wrote.
-STATE_VERSION = "2"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str,
@@ -29,7 +26,8 @@ def stream_table(spark: SparkSession, tables: str, name: str,
     New files that appear in the table (or, for a single-file table, new files
     of the same name pattern) are picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a file dated over a week before the newest one seen is skipped for good.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables, name)
@@ -89,16 +87,10 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
     return newest.select(*names)
 
 
-def job_folders(spark: SparkSession, job: str, tables: str,
-                schema: T.StructType | None = None) -> tuple[str, str]:
-    """Stable output and checkpoint folders of one job over one table folder.
+def job_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    """New output and checkpoint folders for one run of a job over a whole table.
 
-    Re-running the job on the same tables resumes from its checkpoint instead
-    of counting the same files again. The folder name also depends on the
-    job's output schema, so a changed job never resumes incompatible state.
+    A run that shall resume after a stop gets its folders from the caller instead.
     """
-    key = "|".join([STATE_VERSION, os.path.abspath(tables),
-                    schema.simpleString() if schema is not None else ""])
-    tag = hashlib.sha1(key.encode()).hexdigest()[:16]
-    base = state_folder(spark, "tempora_streams", job, tag)
+    base = state_folder(spark, "tempora_streams", job, uuid.uuid4().hex)
     return f"{base}/output", f"{base}/checkpoint"

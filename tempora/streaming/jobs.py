@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tempora.functions.dates import at_time
-from tempora.functions.measures import exact_sum
 from tempora.sources.tables import read_table
 from tempora.streaming.io import job_folders, latest_rows, run_to_output, stream_table
 
@@ -20,7 +19,7 @@ def book_daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
     p = stream_table(spark, tables, "book_purchases")
     return p.groupBy("book_id", F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(exact_sum("price"), F.lit(0.0)).alias("revenue"))
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"))
 
 
 def plant_hourly_faults_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +79,7 @@ def volatile_alerts(min_range: float = 10.0):
 
 def _run(spark: SparkSession, tables: str, job: str, stream: DataFrame, keys: list[str],
          transform=None) -> DataFrame:
-    out_dir, checkpoint = job_folders(spark, job, tables, stream.schema)
+    out_dir, checkpoint = job_folders(spark, job)
     start_upsert_job(stream, out_dir, checkpoint, True, transform).awaitTermination()
     return latest_rows(spark, out_dir, keys, stream.schema)
 
@@ -127,7 +126,7 @@ def stream_stock_volatile_days(spark: SparkSession, tables: str, min_range: floa
 
 STREAM_BOOK_DAILY_SALES_SQL = """
 SELECT book_id, CAST(ts AS DATE) AS date, count(*)::BIGINT AS n_purchases,
-       coalesce((CAST(sum(CAST(round(price * 1e6) AS BIGINT)) AS DOUBLE) / 1e6), 0.0) AS revenue
+       coalesce(sum(price), 0.0) AS revenue
 FROM book_purchases GROUP BY 1, 2
 """
 

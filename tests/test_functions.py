@@ -104,8 +104,7 @@ def test_joins(spark):
     t = theta_join(a.alias("a"), b.alias("b"), (F.col("a.k") == F.col("b.k")) & (F.col("a.v") < 2))
     assert t.count() == 2
     small = spark.createDataFrame([("k1", "g")], "k string, genre string")
-    assert lookup_join(a, small, "k", max_rows=10).count() == 3
-    assert lookup_join(a, small, "k", max_rows=0).count() == 3
+    assert lookup_join(a, small, "k").count() == 3
 
 
 def test_bins_routes_and_top(spark):
@@ -183,17 +182,6 @@ def test_small_operators(spark):
     assert [r[0] for r in feed.select(failed_check("line")).collect()] == [None, "date", "number"]
 
 
-def test_exact_sums_do_not_depend_on_row_order(spark):
-    from tempora.functions.measures import exact_mean, exact_sum
-    values = [0.1, 0.2, 0.3, 1e6, -1e6, 33.07, 0.01] * 50
-    a = spark.createDataFrame([(v,) for v in values], "x double")
-    b = spark.createDataFrame([(v,) for v in reversed(values)], "x double").repartition(7)
-    ra = a.agg(exact_sum("x"), exact_mean("x")).collect()[0]
-    rb = b.agg(exact_sum("x"), exact_mean("x")).collect()[0]
-    assert tuple(ra) == tuple(rb)
-    assert ra[0] == float(sum(round(v * 10**6) for v in values)) / 10**6
-
-
 def test_integer_stddev_is_exact(spark):
     import statistics
     from tempora.operators.aggregates import summarize

@@ -131,17 +131,3 @@ def test_windows_are_partitioned(spark, module, name):
     df = getattr(importlib.import_module(f"tempora.{module}"), name)(spark, data_dir("sf0.001"))
     found = global_windows(df._jdf.queryExecution().executedPlan().toString())
     assert not found or name in BOUNDED_GLOBAL_WINDOWS, found
-
-
-def test_lookup_join_broadcasts_only_within_its_bound(spark):
-    from tempora.operators.joins import lookup_join
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        fact = spark.range(1000).selectExpr("cast(id % 7 as string) as k", "id")
-        small = spark.createDataFrame([(str(i), f"g{i}") for i in range(7)], "k string, g string")
-        within = plan_text(lookup_join(fact, small, "k", max_rows=10))
-        beyond = plan_text(lookup_join(fact, small, "k", max_rows=3))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond
