@@ -28,7 +28,8 @@ def window(word: bytes) -> bytes:
 
 def compressor(words: tuple[bytes, ...]) -> zstandard.ZstdCompressor:
     """A compressor that has the windows of ``words`` as its dictionary and searches all of it."""
-    content = b"".join(map(window, words)).ljust(16)
+    # The compressor does not look for matches at the very ends of a dictionary, so blanks fill them.
+    content = b" " * 32 + b"".join(map(window, words)) + b" " * 32
     parameters = zstandard.ZstdCompressionParameters(
         window_log=18, chain_log=17, hash_log=17, search_log=6, min_match=3, target_length=64,
         strategy=zstandard.STRATEGY_BTOPT, write_content_size=0, write_checksum=0, write_dict_id=0,
