@@ -160,11 +160,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     signed = kept(signatures(docs, size))
     members = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.any_value("registers").alias("registers"),
-        F.any_value("n_shingles").alias("n"),
         F.any_value("keys").alias("keys"),
     )
     classes = kept(members)
-    bands = classes.where("id is not null").select("id", "n", F.explode("keys").alias("key"))
+    bands = classes.where("id is not null").select("id", F.explode("keys").alias("key"))
     buckets = bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     shared = kept(bands.join(buckets.select("key"), "key"))
 
