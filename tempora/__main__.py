@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="tempora", description="Run one tempora job.")
     ap.add_argument("job", choices=names, metavar="JOB", help="job name: " + ", ".join(names))
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    ap.add_argument("--out", help="output folder (replaced on rerun)")
+    ap.add_argument("--out", help="output folder (a new one for each run; a stream resumes in its own)")
     ap.add_argument("--checkpoint", help="checkpoint folder of a streaming job")
     ap.add_argument("--parts", type=int, help="number of output files")
     ap.add_argument("--follow", action="store_true",

@@ -1,7 +1,7 @@
 """Running a query as a job: compute it and deliver its output.
 
 Every query returns a DataFrame; a job also performs the query's delivery
-step: a comma-separated result folder that a rerun replaces, a printed count,
+step: a comma-separated result folder, a printed count,
 one folder per bin or per named output, typed feed tables with a quarantine
 folder, or a restartable stream into an upsert table.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tempora.functions.dates import period
 from tempora.plans import bicycles, books, commits, feeds, monitoring, patches, robots, stocks, weather
 from tempora.sources.tables import read_table
-from tempora.sources.outputs import replace_folder
 from tempora.sources.text import (write_delimited, write_lines, write_named_outputs, write_sorted,
                                   write_table)
 from tempora.streaming import jobs as streams
@@ -42,6 +41,7 @@ JOBS: dict[str, Job] = {
     "stock_volatile_day_counts": Job(stocks.stock_volatile_day_counts),
     "stock_stable_trends": Job(stocks.stock_stable_trends),
     "stock_daily_bars": Job(stocks.stock_daily_bars, "parquet"),
+    "stock_monthly_price_summary": Job(stocks.stock_monthly_price_summary, "parquet"),
     "stock_price_quality": Job(stocks.stock_price_quality, "parquet"),
     "approx_stock_monthly_quantiles": Job(stocks.approx_stock_monthly_quantiles, "parquet"),
     # text feeds
@@ -89,6 +89,7 @@ JOBS: dict[str, Job] = {
     "route_faults_to_outputs": Job(robots.route_faults_to_outputs, "routes"),
     "unified_device_events": Job(robots.unified_device_events, "parquet"),
     "approx_fault_duration_quantiles": Job(robots.approx_fault_duration_quantiles, "parquet"),
+    "robot_fault_concurrency": Job(robots.robot_fault_concurrency, "parquet"),
     "robot_fault_day_streaks": Job(robots.robot_fault_day_streaks),
     # bicycles
     "single_manufacturer_cities": Job(bicycles.single_manufacturer_cities),
@@ -104,6 +105,7 @@ JOBS: dict[str, Job] = {
     "patch_streaks": Job(patches.patch_streaks),
     "patch_streak_app_count": Job(patches.patch_streak_app_count, "count"),
     "patch_description_index": Job(patches.patch_description_index, "parquet"),
+    "patch_word_postings": Job(patches.patch_word_postings, "parquet"),
     "patch_window_membership": Job(patches.patch_window_membership, "parquet"),
     "unknown_patch_applications": Job(patches.unknown_patch_applications, "parquet"),
     "server_patch_details": Job(patches.server_patch_details, "parquet"),
@@ -179,7 +181,7 @@ def _convert(value, default):
 
 
 def deliver(df: DataFrame, sink: str, out: str | None, parts: int | None = None) -> object:
-    """Deliver a result: write it under ``out`` (replacing it) or return a count."""
+    """Deliver a result: write it to the new folder ``out`` or return a count."""
     if sink == "count":
         return df.first()[0]
     if out is None:
@@ -195,8 +197,7 @@ def deliver(df: DataFrame, sink: str, out: str | None, parts: int | None = None)
     elif sink == "routes":
         write_named_outputs(df, out, "output")
     elif sink == "quarantine":
-        replace_folder(df.sparkSession, out, lambda w: w.text(out),
-                       df.select("feed", "line").write.partitionBy("feed"))
+        df.select("feed", "line").write.partitionBy("feed").text(out)
     else:
         write_table(df, out)
     return None

@@ -160,10 +160,13 @@ ORDER BY revenue DESC, book_id LIMIT 10
 def genre_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Purchases, revenue and distinct customers per genre and calendar month."""
     books = read_table(spark, tables, "books").select("book_id", "genre")
-    joined = equi_join(_purchases(spark, tables), books, "book_id")
-    return joined.groupBy("genre", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+    # One row per book, month and customer, so a popular book is small when it meets the catalogue.
+    bought = _purchases(spark, tables).groupBy(
+        "book_id", F.year("ts").alias("year"), F.month("ts").alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"))
+    return equi_join(bought, books, "book_id").groupBy("genre", "year", "month").agg(
+        F.sum("n").alias("n_purchases"),
+        F.coalesce(F.sum("spent"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_id").alias("n_customers"))
 
 
@@ -178,11 +181,13 @@ GROUP BY 1, 2, 3
 
 def customer_purchase_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
     """Each customer's purchases split into sessions at gaps of more than ``gap_minutes``."""
-    p = _purchases(spark, tables).select("customer_id", "ts", "price")
+    # Purchases of a customer at one moment are one row, which bounds the rows of a busy day.
+    p = _purchases(spark, tables).groupBy("customer_id", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"))
     tagged = sessionize(p, "customer_id", "ts", gap_minutes * 60)
     return tagged.groupBy("customer_id", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_purchases"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("amount"))
+        F.max("ts").alias("session_end"), F.sum("n").alias("n_purchases"),
+        F.coalesce(F.sum("spent"), F.lit(0.0)).alias("amount"))
 
 
 CUSTOMER_PURCHASE_SESSIONS_SQL = """
@@ -235,7 +240,9 @@ def book_sales_forecast(spark: SparkSession, tables: str, window_months: int = 1
     p = _purchases(spark, tables).select("book_id", "ts")
     month = F.year("ts") * 12 + F.month("ts") - 1
     last = p.select(F.max(month)).scalar()
-    recent = p.where((month > last - w) & (month <= last)).select(
+    # A range on the bare column, so older purchases are skipped in the scan.
+    first = F.add_months(F.trunc(F.max("ts"), "month"), 1 - w).cast(p.schema["ts"].dataType)
+    recent = p.where(F.col("ts") >= p.select(first).scalar()).select(
         "book_id", (month - (last - w + 1)).alias("x"))
     sums = recent.groupBy("book_id").agg(
         F.count(F.lit(1)).cast("double").alias("sy"),

@@ -153,18 +153,17 @@ FROM performance_log p JOIN servers s ON p.server_id = s.server_id GROUP BY 1, 2
 def sensor_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor: readings, overall means and the mean wind and rain of each hour of day.
 
-    Hours without readings take the sensor's overall mean. The pivot lists the
-    24 hours explicitly, so no extra job is needed to discover them.
+    Hours without readings take the sensor's overall mean. Readings are summed once per
+    sensor and hour; the overall and the hourly means both come from those sums.
     """
-    c = _climate(spark, tables)
-    overall = c.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.avg("wind_speed").alias("mean_wind"),
-        F.avg("precipitation").alias("mean_rain"))
-    hourly = c.groupBy("sensor_id").pivot("hour", list(range(24))).agg(
-        F.avg("wind_speed").alias("wind"), F.avg("precipitation").alias("rain"))
-    prof = overall.join(hourly, "sensor_id")
-    filled = [F.coalesce(F.col(f"{h}_{m}"), F.col(f"mean_{m}")).alias(f"{m}_{h:02d}")
-              for m in ("wind", "rain") for h in range(24)]
+    hourly = _climate(spark, tables).groupBy("sensor_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("wind_speed").alias("wind"), F.sum("precipitation").alias("rain"))
+    slots = [(m, h) for m in ("wind", "rain") for h in range(24)]
+    prof = hourly.groupBy("sensor_id").agg(
+        F.sum("n").alias("n_readings"),
+        *[(F.sum(m) / F.sum("n")).alias(f"mean_{m}") for m in ("wind", "rain")],
+        *[F.max(F.when(F.col("hour") == h, F.col(m) / F.col("n"))).alias(f"{h}_{m}") for m, h in slots])
+    filled = [F.coalesce(F.col(f"{h}_{m}"), F.col(f"mean_{m}")).alias(f"{m}_{h:02d}") for m, h in slots]
     return prof.select("sensor_id", "n_readings", "mean_wind", "mean_rain", *filled)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import month_index, year_range
-from tempora.operators.aggregates import (compare_periods, conditional_counts, count_distinct_values,
+from tempora.functions.text import words
+from tempora.operators.aggregates import (compare_periods, conditional_counts, count_by, count_distinct_values,
                                           head_to_head, inverted_index)
 from tempora.operators.filters import expand_windows
 from tempora.operators.joins import anti_join, lookup_join
@@ -106,6 +107,22 @@ def patch_description_index(spark: SparkSession, tables: str) -> DataFrame:
                           list_name="patch_ids", count_name="n_patches")
 
 
+def patch_word_postings(spark: SparkSession, tables: str) -> DataFrame:
+    """Search index of the descriptions: one row per word and patch, with the word's occurrences.
+
+    No list is built per word, so words that most patches hold are as cheap as rare ones.
+    """
+    found = _patches(spark, tables).select(F.explode(words("description")).alias("word"), "patch_id")
+    return count_by(found, ["word", "patch_id"])
+
+
+PATCH_WORD_POSTINGS_SQL = r"""
+SELECT word, patch_id, count(*)::BIGINT AS n
+FROM (SELECT patch_id, unnest(regexp_split_to_array(description, '[ \t\n\x0B\f\r]+')) AS word FROM software_patches)
+WHERE word != '' GROUP BY 1, 2
+"""
+
+
 def patch_window_membership(spark: SparkSession, tables: str, width: int = 3) -> DataFrame:
     """Each application's monthly patch count copied into every ``width``-month window
     containing the month (windows may start in the previous year)."""
@@ -160,14 +177,14 @@ def patch_rollout_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """For each catalogue patch: servers reached, applications, first application date
     and the share of all known servers reached.
 
-    Applications are reduced to one row per patch and server before counting;
+    Applications are reduced to one row per patch and server before the servers are looked up;
     the fleet size enters as a scalar subquery, not a join.
     """
     servers = _servers(spark, tables)
-    known = _applied(spark, tables).join(servers.select("server_id"), "server_id", "left_semi")
-    per_pair = known.groupBy("patch_id", "server_id").agg(
+    per_pair = _applied(spark, tables).groupBy("patch_id", "server_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("first"))
-    per_patch = per_pair.groupBy("patch_id").agg(
+    known = per_pair.join(servers.select("server_id"), "server_id", "left_semi")
+    per_patch = known.groupBy("patch_id").agg(
         F.count(F.lit(1)).alias("n_servers"), F.sum("n").alias("n_applications"),
         F.min("first").alias("first_applied"))
     fleet = servers.select(F.count(F.lit(1))).scalar()
@@ -308,14 +325,14 @@ def application_patch_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Per application: applications of its catalogue patches to known servers, and the
     mean and longest delay in days from the patch's release to each application.
 
-    Applications are counted per patch and delay before the joins, so the join to
-    the catalogue sees one row per patch and delay.
+    Applications are counted per server, patch and date before the servers are looked up, and
+    per patch and date before the catalogue is.
     """
-    known = _applied(spark, tables).join(_servers(spark, tables).select("server_id"), "server_id",
-                                         "left_semi")
+    counted = count_by(_applied(spark, tables), ["server_id", "patch_id", "date"])
+    known = counted.join(_servers(spark, tables).select("server_id"), "server_id", "left_semi")
     patches = _patches(spark, tables).select("patch_id", "application",
                                              F.col("date").alias("release_date"))
-    per_patch = known.groupBy("patch_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    per_patch = known.groupBy("patch_id", "date").agg(F.sum("n").alias("n"))
     joined = per_patch.join(patches, "patch_id").withColumn(
         "lag", F.datediff("date", "release_date"))
     return joined.groupBy("application").agg(

@@ -393,3 +393,52 @@ SELECT a.robot_id, a.date AS first_date FROM d a
 JOIN d b ON a.robot_id = b.robot_id AND b.date = a.date + 1
 JOIN d c ON a.robot_id = c.robot_id AND c.date = a.date + 2
 """
+
+
+def robot_fault_concurrency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per robot and day, the most faults open at once and the seconds with any fault open.
+
+    A fault is open from its start until its duration has passed, on every day it touches.
+    Openings and closings are netted per second first, so the running count of a robot's day
+    sees at most one row per second. Repeated rows are one fault; rows without a duration
+    above 0 or without a valid start are left out.
+    """
+    day = 86_400
+    start = at_time("date", "time")
+    faults = _faults(spark, tables).where("duration > 0").distinct().where(start.isNotNull()).select(
+        "robot_id", (F.unix_date("date").cast("long") * day + F.hour(start) * 3600 + F.minute(start) * 60
+                     + F.second(start)).alias("opens"), (F.col("duration").cast("long") * 60).alias("lasts"))
+    closes = F.col("opens") + F.col("lasts")
+    days = faults.select("robot_id", "opens", closes.alias("closes"), F.explode(F.sequence(
+        F.floor(F.col("opens") / day), F.floor((closes - 1) / day))).alias("day"))
+    from_, to = F.greatest(F.col("opens") - F.col("day") * day, F.lit(0)), F.least(
+        F.col("closes") - F.col("day") * day, F.lit(day))
+    changes = days.select("robot_id", "day", F.inline(F.array(
+        F.struct(from_.alias("second"), F.lit(1).alias("change")), F.struct(to.alias("second"), F.lit(-1).alias("change")))))
+    netted = changes.groupBy("robot_id", "day", "second").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("robot_id", "day").orderBy("second")
+    running = netted.select(
+        "robot_id", "day", F.sum("change").over(order).alias("open"),
+        (F.lead("second").over(order) - F.col("second")).alias("seconds"))
+    return running.groupBy("robot_id", F.date_from_unix_date(F.col("day").cast("int")).alias("date")).agg(
+        F.max("open").alias("max_open"), F.sum(F.when(F.col("open") > 0, F.col("seconds"))).alias("seconds_down"))
+
+
+ROBOT_FAULT_CONCURRENCY_SQL = """
+WITH f AS (
+  SELECT robot_id, epoch(CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL))::BIGINT AS s, duration::BIGINT * 60 AS n
+  FROM (SELECT DISTINCT * FROM robot_faults WHERE duration > 0)),
+d AS (SELECT robot_id, s, s + n AS e, unnest(range(s // 86400, (s + n - 1) // 86400 + 1)) AS day FROM f),
+c AS (SELECT robot_id, day, greatest(s, day * 86400) AS a, least(e, (day + 1) * 86400) AS b FROM d),
+most AS (
+  SELECT robot_id, day, max(n) AS max_open FROM (
+    SELECT x.robot_id, x.day, x.a, count(*) AS n FROM (SELECT DISTINCT robot_id, day, a FROM c) x
+    JOIN c y ON x.robot_id = y.robot_id AND x.day = y.day AND y.a <= x.a AND x.a < y.b GROUP BY ALL)
+  GROUP BY ALL),
+down AS (
+  SELECT robot_id, day, sum(greatest(0, b - greatest(a, coalesce(seen, a)))) AS seconds_down FROM (
+    SELECT *, max(b) OVER (PARTITION BY robot_id, day ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM c) GROUP BY ALL)
+SELECT robot_id, DATE '1970-01-01' + day::INTEGER AS date, max_open::BIGINT AS max_open, seconds_down::BIGINT AS seconds_down
+FROM most JOIN down USING (robot_id, day)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import week_start, year_range
-from tempora.operators.aggregates import first_last_by, spread_by
+from tempora.operators.aggregates import first_last_by, spread_by, summarize
 from tempora.operators.ranking import top_one
 from tempora.operators.windows import next_period_delta
 from tempora.sources.tables import read_table
@@ -215,3 +215,22 @@ def approx_stock_monthly_quantiles(spark: SparkSession, tables: str,
         F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q"))
     return q.select("stock_id", "year", "month", "n",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def stock_monthly_price_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, minimum, maximum, mean, median and sample deviation of prices per stock and month.
+
+    ``n_rows`` counts all rows; null, NaN and infinite prices count nowhere else.
+    """
+    prices = read_table(spark, tables, "stock_prices").select(
+        "stock_id", F.year("date").alias("year"), F.month("date").alias("month"),
+        F.when(F.abs("price") < float("inf"), F.col("price")).alias("price"))
+    return summarize(prices, ["stock_id", "year", "month"], "price")
+
+
+STOCK_MONTHLY_PRICE_SUMMARY_SQL = """
+SELECT stock_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*)::BIGINT AS n_rows, count(p)::BIGINT AS n, min(p) AS min, max(p) AS max, avg(p) AS mean,
+       median(p) AS median, stddev_samp(p) AS stddev
+FROM (SELECT *, CASE WHEN isfinite(price) THEN price END AS p FROM stock_prices) GROUP BY 1, 2, 3
+"""

@@ -1,7 +1,7 @@
 """Headerless delimited text: reading lines and records, writing text outputs.
 
-Writers replace their target folder (a rerun gives the same folder) and turn
-nulls into empty fields so columns never shift.
+Writers need a new target folder, as nothing is overwritten, and turn nulls
+into empty fields so columns never shift.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.text import split_fields
-from tempora.sources.outputs import replace_folder
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -66,11 +65,11 @@ def delimited_line(df: DataFrame, sep: str = ",", cols: Sequence[str] | None = N
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", parts: int | None = None) -> None:
-    """Write one text line per row, replacing ``path``; ``parts`` fixes the file count."""
+    """Write one text line per row to the new folder ``path``; ``parts`` fixes the file count."""
     out = df.select(col)
     if parts is not None:
         out = out.repartition(parts)
-    replace_folder(df.sparkSession, path, lambda w: w.text(path), out.write)
+    out.write.text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", parts: int | None = None) -> None:
@@ -81,7 +80,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", parts: int | None
 def write_sorted(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write rows in the frame's total order; part files follow that order."""
     out = df.select(delimited_line(df, sep).alias("line"))
-    replace_folder(df.sparkSession, path, lambda w: w.text(path), out.write)
+    out.write.text(path)
 
 
 def tuple_line(cols: Sequence[str]) -> Column:
@@ -104,16 +103,15 @@ def write_named_outputs(df: DataFrame, path: str, by: str = "output", fmt: str =
     if routes is not None:
         from tempora.operators.organize import route_rows
         df = route_rows(df, routes, name=by)
-    replace_folder(df.sparkSession, path, lambda w: w.save(path),
-                   df.write.partitionBy(by).format(fmt))
+    df.write.partitionBy(by).format(fmt).save(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Store a result table, replacing an earlier output of this library at ``path``."""
+    """Store a result table in the new folder ``path``."""
     if partition_by:
         # Rows of a partition meet first (large ones in several tasks), or every task writes a file to each.
         df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    replace_folder(df.sparkSession, path, lambda x: x.save(path), w)
+    w.save(path)

@@ -2,9 +2,8 @@
 
 Each job reads a table as a file stream, keeps running aggregates in Spark's
 checkpointed state store (no watermark, so no row is ever dropped for being
-late) and writes every micro-batch's changed rows to an output table. A
-micro-batch is written to its own ``batch=<id>`` folder with overwrite, so a
-batch replayed after a failure replaces its own earlier attempt: together
-with the checkpoint this makes a stop and restart neither lose nor double
-count rows. The current result is the newest row per key.
+late) and writes every micro-batch's changed rows to an output table. Each
+micro-batch goes to its own ``batch=<id>`` folder, and the current result is
+one newest row per key. A batch replayed after a failure only adds copies of
+its rows, so a stop and restart neither lose nor double count anything.
 """

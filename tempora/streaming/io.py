@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tempora.sources.outputs import ensure_replaceable, mark
 from tempora.sources.storage import state_folder
 from tempora.sources.tables import SCHEMAS, table_path
 
@@ -39,10 +38,10 @@ def stream_table(spark: SparkSession, tables: str, name: str,
 def write_batch_to(out_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that stores each micro-batch as ``batch=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    A replayed batch adds the same rows again, which ``latest_rows`` reads as one; nothing is removed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{BATCH}={batch_id}")
+        batch.write.mode("append").parquet(f"{out_dir.rstrip('/')}/{BATCH}={batch_id}")
     return write
 
 
@@ -54,11 +53,9 @@ def run_to_output(stream: DataFrame, out_dir: str, checkpoint: str,
     ``transform`` is applied to each micro-batch's changed rows before they are
     written (for example, keep only alerts). With ``available_now`` the query
     processes what is there and stops; otherwise it runs with
-    ``processing_time`` triggers until stopped.
+    ``processing_time`` triggers until stopped. A new checkpoint needs a new ``out_dir``, as its
+    batches are numbered from 0 again.
     """
-    spark = stream.sparkSession
-    if not ensure_replaceable(spark, out_dir):
-        mark(spark, out_dir)
     write = write_batch_to(out_dir)
     sink = write if transform is None else (lambda df, bid: write(transform(df), bid))
     w = stream.writeStream.outputMode("update").foreachBatch(sink) \
@@ -80,7 +77,7 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: Sequence[str],
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    # Each batch holds at most one row per key, so taking every value column from
+    # Each batch holds one row per key (or copies of it, after a replay), so taking every value column from
     # the key's largest batch picks one whole row; per-column max_by keeps the
     # aggregation buffers fixed-width, so it runs as a hash aggregate.
     newest = log.groupBy(*keys).agg(*[F.max_by(v, F.col(BATCH)).alias(v) for v in values])

@@ -1,4 +1,4 @@
-"""Jobs deliver results: text folders replaced on rerun, counts, per-bin folders, feed loads."""
+"""Jobs deliver results: text folders, counts, per-bin folders, feed loads."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tempora.__main__ import main
 from tempora.jobs import run_job
 from tests.compare import data_dir
@@ -19,12 +22,14 @@ def _lines(folder: str) -> list[str]:
     return out
 
 
-def test_csv_result_is_replaced_on_rerun(spark):
+def test_csv_result_is_sorted_and_survives_a_rerun(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="tempora-job-"), "lows")
     run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
     first = _lines(out)
-    run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
-    assert _lines(out) == first and first
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
+    run_job(spark, "stock_daily_lows", data_dir("sf0.001"), f"{out}-again")
+    assert _lines(out) == _lines(f"{out}-again") == first and first
     keys = [(ln.split(",")[0], ln.split(",")[1]) for ln in first]
     assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1]))
 
@@ -70,11 +75,10 @@ def test_command_line(spark, capsys):
 
 
 def test_foreign_folder_is_not_replaced(spark):
-    import pytest
     out = tempfile.mkdtemp(prefix="tempora-foreign-")
     with open(os.path.join(out, "keep.txt"), "w", encoding="utf-8") as fh:
         fh.write("not a tempora output\n")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run_job(spark, "stock_daily_lows", data_dir("sf0.001"), out)
     assert os.path.exists(os.path.join(out, "keep.txt"))
 
