@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -17,6 +18,8 @@ from tempora.llm.words import Lookup, map_texts, plain_words
 SAMPLE, DICTIONARY = 20_000, 5_000
 #: A toxic window takes so many bytes less with the toxic dictionary.
 SAVING = 3
+#: Logarithm of how much likelier a word's counts are if toxic texts use it more than others do.
+EVIDENCE = 8
 #: Windows beyond so many do not raise a score.
 MOST_WINDOWS = 50
 
@@ -39,34 +42,68 @@ def compressor(words: tuple[bytes, ...]) -> zstandard.ZstdCompressor:
 
 
 @lru_cache(1)
-def savings(toxic: tuple[bytes, ...], ordinary: tuple[bytes, ...]) -> Lookup:
-    """For each word the bytes that its window saves with the toxic dictionary."""
+def toxic_windows(toxic: tuple[bytes, ...], ordinary: tuple[bytes, ...]) -> Lookup:
+    """For each word whether its window saves enough with the toxic dictionary, which holds it whole.
+
+    A window pieced together from parts of several toxic words takes more bytes than one of the dictionary.
+    """
     near, far = compressor(toxic), compressor(ordinary)
-    return Lookup(lambda word: len(far.compress(window(word))) - len(near.compress(window(word))))
+    whole = max((len(near.compress(window(word))) for word in toxic), default=0)
+
+    def saves(word: bytes) -> bool:
+        size = len(near.compress(window(word)))
+        return size <= whole and len(far.compress(window(word))) - size >= SAVING
+
+    return Lookup(saves)
+
+
+def evidence(toxic: Column, other: Column, toxic_documents: int, others: int) -> Column:
+    """Log-likelihood ratio of two shares of documents against one share common to both."""
+
+    def part(count: Column, of: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / of)).otherwise(0)
+
+    def shares(count: Column, documents: int) -> Column:
+        return part(count, F.lit(documents)) + part(documents - count, F.lit(documents))
+
+    return shares(toxic, toxic_documents) + shares(other, others) - shares(toxic + other, toxic_documents + others)
 
 
 def dictionaries(docs: DataFrame, sample: DataFrame) -> tuple[tuple[bytes, ...], tuple[bytes, ...]]:
     """Words typical of toxic documents, and the most usual words of the others.
 
-    Typical: in at least 2 % of the toxic documents (and three), eight times as often as elsewhere.
+    Typical: eight times as often in toxic documents as elsewhere, in three at least, and with clear
+    evidence. The share of all toxic documents does not matter, so that rare languages have their words.
+    Toxic documents with the same neighbours of a word count once: copies of a text are no evidence.
     """
     texts = docs.join(F.broadcast(sample), "doc_id")
 
-    def words(ids: list, texts: list) -> dict:
-        rows = [(i, word) for i, text in zip(ids, texts) for word in set(plain_words(text))]
-        return {"label": pa.array([i for i, _ in rows], pa.int64()), "word": pa.array([w for _, w in rows], pa.binary())}
+    def words(labels: list, texts: list) -> dict:
+        rows = []
+        for label, text in zip(labels, texts):
+            found = plain_words(text)
+            if label:
+                around = zip(reversed([b"", *found[:-1]]), reversed(found), reversed([*found[1:], b""]))
+                first = {word: xxhash.xxh3_64_intdigest(before + b" " + after) >> 1 for before, word, after in around}
+                rows += [(label, word, place) for word, place in first.items()]
+            else:
+                rows += [(label, word, None) for word in set(found)]
+        label, word, place = zip(*rows) if rows else ((), (), ())
+        return {"label": pa.array(label, pa.int64()), "word": pa.array(word, pa.binary()), "place": pa.array(place, pa.int64())}
 
     # The label takes the place of the id here.
-    found = map_texts(texts.select(F.col("label").alias("doc_id"), "text"), words, "label long, word binary")
+    found = map_texts(texts.select(F.col("label").alias("doc_id"), "text"), words, "label long, word binary, place long")
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, others = size.get(1, 0), size.get(0, 0)
-    counts = found.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+    # Both steps add up within each task first.
+    counts = found.groupBy("word", "place").agg(F.sum(1 - F.col("label")).alias("other"))
+    counts = counts.groupBy("word").agg(F.count("place").alias("toxic"), F.sum("other").alias("other"))
     counts = counts.where((F.col("toxic") >= 3) | (F.col("other") >= 3)).persist()
-    typical = counts.where(F.col("toxic") >= max(3, 0.02 * toxic)).where(
-        F.col("toxic") * (others + 1) >= 8 * (F.col("other") + 0.5) * toxic
-    )
-    near = typical.orderBy(F.desc("toxic"), "word").limit(DICTIONARY).collect()
-    far = counts.where("other > 0").orderBy(F.desc("other"), "word").limit(DICTIONARY).collect()
+    often = (F.col("toxic") >= 3) & (F.col("toxic") * (others + 1) >= 8 * (F.col("other") + 0.5) * toxic)
+    judged = counts.withColumn("evidence", F.when(often, evidence(F.col("toxic"), F.col("other"), toxic, others)).otherwise(0))
+    near = judged.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "word").limit(DICTIONARY).collect()
+    # A typical word in both dictionaries would save nothing.
+    far = judged.where((F.col("other") > 0) & (F.col("evidence") < EVIDENCE)).orderBy(F.desc("other"), "word").limit(DICTIONARY).collect()
     counts.unpersist()
     return tuple(bytes(r["word"]) for r in near), tuple(bytes(r["word"]) for r in far)
 
@@ -83,8 +120,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str
     held = docs.sparkSession.sparkContext.broadcast(dictionaries(docs, sample))
 
     def windows(texts: pa.Array) -> np.ndarray:
-        saved = savings(*held.value)
-        found = (sum(saved[word] >= SAVING for word in set(plain_words(text))) for text in texts.to_pylist())
+        toxic = toxic_windows(*held.value)
+        found = (sum(toxic[word] for word in set(plain_words(text))) for text in texts.to_pylist())
         return np.minimum(np.fromiter(found, np.int64, len(texts)), MOST_WINDOWS)
 
     count = F.arrow_udf(lambda texts: pa.array(windows(texts)), "long")

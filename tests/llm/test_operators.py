@@ -150,6 +150,25 @@ def test_toxicity_and_quality_learn_from_labels(spark, docs, none):
         assert {r.score for r in docs.select(unlearnt("text").alias("score")).collect()} == {0.5}
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    """Made-up texts: invented insults, of which a rare language has seven learnt texts."""
+    random = np.random.default_rng(8)
+    rows = []
+    for i in range(2400):
+        words = [f"w{n}" for n in random.integers(0, 300, 20)]
+        if toxic := i % 6 == 0:
+            words[3], words[12] = random.choice(["glorf", "snarbly", "vockit", "drumple"], 2, replace=False)
+        rows.append((i, " ".join(words), int(toxic)))
+    for i in range(3000, 3017):
+        words = [f"r{n}" for n in random.integers(0, 300, 20)]
+        words[5], words[15] = "zurbo", "quimpa"
+        rows.append((i, " ".join(words), 1))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity(table.drop("toxic"), table.drop("text"), F.col("doc_id") < 3007)
+    scored = table.where("doc_id >= 3007").select(score("text").alias("score")).collect()
+    assert len(scored) == 10 and all(r.score >= 0.7 for r in scored)
+
+
 def test_language_model_is_normalised_and_counts_are_exact(docs, none, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     learn = F.col("doc_id") % 3 != 0
