@@ -20,8 +20,6 @@ SAMPLE, DICTIONARY = 20_000, 5_000
 SAVING = 3
 #: Logarithm of how much likelier a word's counts are if toxic texts use it more than others do.
 EVIDENCE = 8
-#: Windows beyond so many do not raise a score.
-MOST_WINDOWS = 50
 
 
 def window(word: bytes) -> bytes:
@@ -108,26 +106,38 @@ def dictionaries(docs: DataFrame, sample: DataFrame) -> tuple[tuple[bytes, ...],
     return tuple(bytes(r["word"]) for r in near), tuple(bytes(r["word"]) for r in far)
 
 
+def surprise(found: np.ndarray, words: np.ndarray, rate: float) -> np.ndarray:
+    """How unlikely so many toxic windows are by chance in a text of ``words`` windows, in steps of a quarter."""
+    chance = rate * np.maximum(words, 1)
+    more = np.maximum(found, chance)
+    return np.round(4 * (more * np.log(more / chance) - more + chance)) / 4
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str], Column]:
     """Learns from the labelled documents admitted by ``learn``; returns text column -> score from 0 to 1.
 
-    The distinct words of a text are its windows. The windows that compress better with the toxic
-    dictionary are counted, and the share of toxic documents among the labelled ones with as many
-    (made monotonic) is the score. Null and empty texts count as no window. Without labels every
-    score is 0.5. At most ``SAMPLE`` labelled documents are used.
+    The distinct words of a text are its windows. Those that compress better with the toxic dictionary
+    are counted and held against the number that an ordinary text of as many windows has by chance, so
+    that long texts do not gather a score. The share of toxic documents among the labelled ones with as
+    unlikely a count (made monotonic) is the score. Null and empty texts count as no window. Without
+    labels every score is 0.5. At most ``SAMPLE`` labelled documents are used.
     """
     sample = labelled(labels, "toxic", learn, SAMPLE).persist()
     held = docs.sparkSession.sparkContext.broadcast(dictionaries(docs, sample))
 
-    def windows(texts: pa.Array) -> np.ndarray:
+    def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         toxic = toxic_windows(*held.value)
-        found = (sum(toxic[word] for word in set(plain_words(text))) for text in texts.to_pylist())
-        return np.minimum(np.fromiter(found, np.int64, len(texts)), MOST_WINDOWS)
+        words = [set(plain_words(text)) for text in texts.to_pylist()]
+        found = (sum(map(toxic.__getitem__, each)) for each in words)
+        return np.fromiter(found, np.int64, len(words)), np.fromiter(map(len, words), np.int64, len(words))
 
-    count = F.arrow_udf(lambda texts: pa.array(windows(texts)), "long")
+    count = F.arrow_udf(lambda texts: pa.StructArray.from_arrays([*map(pa.array, windows(texts))], ["found", "words"]), "found long, words long")
     counted = docs.join(F.broadcast(sample), "doc_id").select("label", count("text").alias("windows"))
-    rows = counted.groupBy("windows").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).orderBy("windows").collect()
+    rows = counted.select("label", "windows.*").toArrow()  # at most one a labelled document
     sample.unpersist()
-    steps, shares = isotonic(*map(list, zip(*rows))) if rows else isotonic([], [], [])
-    score = F.arrow_udf(lambda texts: pa.array(np.interp(windows(texts), steps, shares)), "double")
+    label, found, words = (rows[name].to_numpy() for name in ("label", "found", "words"))
+    rate = (found[label == 0].sum() + 1) / (words[label == 0].sum() + 1)
+    values, at = np.unique(surprise(found, words, rate), return_inverse=True)
+    steps, shares = isotonic(values.tolist(), np.bincount(at).tolist(), np.bincount(at, label).tolist())
+    score = F.arrow_udf(lambda texts: pa.array(np.interp(surprise(*windows(texts), rate), steps, shares)), "double")
     return lambda text: score(F.col(text))

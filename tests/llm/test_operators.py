@@ -169,6 +169,24 @@ def test_toxic_words_of_a_rare_language_count(spark):
     assert len(scored) == 10 and all(r.score >= 0.7 for r in scored)
 
 
+def test_long_texts_gather_no_toxicity(spark):
+    """Made-up texts: short toxic ones hold two invented insults, and so do long clean ones by chance."""
+    random = np.random.default_rng(8)
+    insults = ["glorf", "snarbly", "vockit", "drumple"]
+    rows = []
+    for i in range(1200):
+        words = [f"w{n}" for n in random.integers(0, 300, 20)]
+        if toxic := i % 6 == 0:
+            words[3], words[12] = random.choice(insults, 2, replace=False)
+        rows.append((i, " ".join(words), int(toxic)))
+    for i in range(2000, 2020):
+        rows.append((i, " ".join([*map(str, random.permutation(3000)), *random.choice(insults, 2, replace=False)]), 0))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity(table.drop("toxic"), table.drop("text"), F.col("doc_id").between(100, 2009))
+    scored = table.where("doc_id < 100 or doc_id >= 2010").withColumn("score", score("text")).collect()
+    assert len(scored) == 110 and all((r.score >= 0.7) == (r.toxic == 1) for r in scored)
+
+
 def test_language_model_is_normalised_and_counts_are_exact(docs, none, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     learn = F.col("doc_id") % 3 != 0
