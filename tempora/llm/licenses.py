@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Notices by the licence's short identifier, as projects usually write them.
@@ -19,53 +21,107 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
-#: Passages longer than this many characters per word of the longest template are not its size.
-WORD_LENGTH = 20
+#: What separates words.
+GAP = r"[^\p{L}\p{N}]+"
+
+
+def words(text: Column) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.filter(F.split(F.lower(text), GAP), lambda word: word != "")
+
+
+def bigrams(found: Column) -> Column:
+    """Pairs of neighbouring words, in the order of the text."""
+    following = F.slice(found, F.lit(2), F.greatest(F.size(found) - 1, F.lit(0)))
+    both = F.arrays_zip(F.slice(found, F.lit(1), F.size(following)).alias("a"), following.alias("b"))
+    return F.transform(both, lambda pair: F.concat_ws(" ", pair["a"], pair["b"]))
 
 
-def with_bigrams(rows: DataFrame, text: str) -> DataFrame:
-    """Adds ``pairs``: distinct pairs of neighbouring words, in lower case and without punctuation.
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column; exploding an array of one element has it computed once a row."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-    Exploding an array of one element makes each step a column of its own, computed once a row.
+
+def best_window(pairs: Column, at: Column, after: Column, template: Column, least: float) -> Column:
+    """The most similar run of bigrams that has ``at`` and begins behind ``after``, null under ``least``.
+
+    It begins and ends with a bigram of the template, since others at the ends make it less similar.
     """
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    split = rows.withColumn("words", F.explode(F.array(words))).where(F.size("words") > 1)
-    both = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("a"), F.slice("words", 2, F.size("words")).alias("b"))
-    pairs = F.array_distinct(F.transform(both, lambda pair: F.concat_ws(" ", pair["a"], pair["b"])))
-    return split.withColumn("pairs", F.explode(F.array(pairs))).drop("words")
+    begin = F.greatest(after + 1, at - template["reach"] + 1)
+    places = F.filter(
+        F.sequence(begin, F.least(F.size(pairs), at + template["reach"] - 1)),
+        lambda i: F.array_contains(template["pairs"], F.element_at(pairs, i)),
+    )
+
+    def compared(first: Column, last: Column) -> Column:
+        run = F.array_distinct(F.slice(pairs, first, last - first + 1))
+        dice = 2 * F.size(F.array_intersect(run, template["pairs"])) / (F.size(run) + F.size(template["pairs"]))
+        return F.struct((-dice).alias("unlike"), template["license"].alias("license"), first.alias("first"), last.alias("last"))
+
+    def ending(first: Column) -> Column:
+        ends = F.filter(places, lambda i: (i >= at) & (i < first + template["reach"]))
+        return F.transform(ends, lambda last: compared(first, last))
+
+    runs = F.flatten(F.transform(F.filter(places, lambda i: i <= at), ending))
+    return F.when(F.size(places) >= template["shared"], F.array_min(F.filter(runs, lambda run: -run["unlike"] >= least)))
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.85) -> DataFrame:
     """The passages of documents that are like a licence notice: ``doc_id, passage, license, dice``.
 
-    A passage is a line of a text (numbered from 1), or the whole text (0) if that has several lines.
-    Its likeness to a template is the Dice coefficient of their distinct word bigrams, ``least`` or
-    more; templates whose number of bigrams cannot give that are not compared. The most similar
-    template counts, the first by identifier among equals. Null and empty texts and passages of one
-    word have no bigrams and give no rows; repeated rows give theirs each; other columns are ignored.
+    A passage is any run of words, also over line breaks or within a paragraph; ``passage`` is the line
+    in which it begins, from 1. Its likeness to a template is the Dice coefficient of their distinct word
+    bigrams, ``least`` or more. Of passages that overlap the most similar one counts, the first by
+    identifier among equals. Null and empty texts have no bigrams and give no rows; repeated rows give
+    theirs each; other columns are ignored.
     """
     spark = docs.sparkSession
     given = spark.createDataFrame(templates, "license string, text string")
-    known = [(r["license"], r["pairs"]) for r in with_bigrams(given, "text").collect()]
+    known = given.select("license", F.array_distinct(bigrams(words(F.col("text")))).alias("pairs")).where(F.size("pairs") > 0).collect()
+    if not known:
+        return docs.select("doc_id", F.lit(0).alias("passage"), F.lit("").alias("license"), F.lit(0.0).alias("dice")).limit(0)
     ratio = least / (2 - least)
-    sizes = [len(pairs) for _, pairs in known if pairs]
-    longest = max(map(len, (text for _, text in templates)), default=0) / ratio * 2 + WORD_LENGTH
-
-    lines = F.split("text", "\n")
-    whole = F.when((F.size(lines) > 1) & (F.length("text") <= longest), F.array(F.col("text"))).otherwise(F.array(F.lit("")))
-    passages = docs.select("doc_id", F.posexplode(F.concat(whole, lines)).alias("passage", "line"))
-    passages = passages.where((F.length("line") > 2) & (F.length("line") <= longest))
-    # The words bound the bigrams from above, and are cheaper to count.
-    passages = passages.where(F.length("line") - F.length(F.translate("line", " -/,.", "")) >= ratio * min(sizes, default=1))
-    passages = with_bigrams(passages, "line").drop("line").withColumn("n", F.size("pairs"))
-    passages = passages.where((F.col("n") >= ratio * min(sizes, default=1)) & (F.col("n") <= max(sizes, default=0) / ratio))
-
-    def likeness(name: str, pairs: list[str]) -> Column:
-        dice = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (F.col("n") + len(pairs))
-        fits = (F.col("n") >= ratio * len(pairs)) & (F.col("n") <= len(pairs) / ratio)
-        return F.when(fits, F.struct((-dice).alias("unlike"), F.lit(name).alias("license")))
-
-    options = [likeness(name, pairs) for name, pairs in known if pairs]
-    best = F.array_min(F.filter(F.array(*options), lambda x: x.isNotNull())) if options else F.lit(None).cast("struct<unlike:double,license:string>")
-    found = passages.withColumn("best", F.explode(F.array(best))).where(-F.col("best.unlike") >= least)
-    return found.select("doc_id", "passage", "best.license", (-F.col("best.unlike")).alias("dice"))
+    anchors, options = set(), []
+    for name, pairs in known:
+        # A similar passage has so many of the template's bigrams, so it has one of any larger rest.
+        shared = math.ceil(ratio * len(pairs) - 1e-9)
+        anchors.update(sorted(pairs, key=lambda pair: (-len(pair), pair))[: len(pairs) - shared + 1])
+        reach = math.floor(len(pairs) / ratio + 1e-9)
+        options.append(F.struct(
+            F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(shared).alias("shared"), F.lit(reach).alias("reach"),
+        ))
+
+    # Few texts have a rare bigram of a template; only those are taken apart.
+    any_anchor = "|".join(pair.replace(" ", GAP) for pair in sorted(anchors))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.lower("text").rlike(any_anchor))
+    texts = once(texts, "pairs", bigrams(words(F.col("text"))))
+    numbered = F.transform("pairs", lambda pair, i: F.when(pair.isin(sorted(anchors)), i + 1))
+    texts = once(texts, "anchors", F.filter(numbered, lambda i: i.isNotNull())).where(F.size("anchors") > 0)
+
+    def around(at: Column, i: Column) -> Column:
+        """The best passage for each template whose first anchor is this one."""
+        after = F.when(i > 0, F.get("anchors", i - 1)).otherwise(0)
+        return F.transform(F.array(*options), lambda template: best_window(F.col("pairs"), at, after, template, least))
+
+    found = F.filter(F.flatten(F.transform("anchors", around)), lambda run: run.isNotNull())
+    texts = once(texts, "found", F.array_sort(found)).where(F.size("found") > 0)
+
+    def apart(taken: Column, run: Column) -> Column:
+        # Neighbouring passages share no word, so a bigram lies between them.
+        overlaps = F.exists(taken, lambda other: (run["first"] <= other["last"] + 1) & (other["first"] <= run["last"] + 1))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
+
+    texts = texts.withColumn("found", F.aggregate("found", F.slice("found", 1, 1), apart))
+    # The number of words up to the end of each line tells the line of a word.
+    sizes = F.transform(F.split("text", "\n"), lambda line: F.size(words(line)))
+    start = F.struct(F.lit(0).alias("words"), F.lit(1).alias("line"))
+
+    def line_of(word: Column) -> Column:
+        def further(state: Column, size: Column) -> Column:
+            total = state["words"] + size
+            return F.struct(total.alias("words"), (state["line"] + (total < word).cast("int")).alias("line"))
+
+        return F.aggregate("sizes", start, further, lambda state: state["line"])
+
+    rows = once(texts, "sizes", sizes).select("doc_id", "sizes", F.explode("found").alias("run"))
+    return rows.select("doc_id", line_of(F.col("run.first")).alias("passage"), "run.license", (-F.col("run.unlike")).alias("dice"))

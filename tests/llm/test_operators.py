@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -231,6 +232,25 @@ def test_license_notices(spark, none):
     assert license_notices(none).count() == 0
 
 
+def test_license_notices_within_longer_texts(spark):
+    """Made-up documents around the wording of well-known licences."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice.")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or any later version.")
+    filler = "\n".join(f"Line {i} tells of something else." for i in range(40))
+    texts = [(i, f"{filler}\n{textwrap.fill(text, 80)}\n{filler}") for i, text in enumerate([mit, bsd, gpl])]
+    texts += [(3, mit), (4, "The tool is released under the MIT License. It was written in a week. Its pictures are licensed under CC BY 4.0."),
+              (5, "The MIT license of the city was under review.")]
+    found = license_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.passage, r.license) for r in found) == [
+        (0, 41, "MIT"), (1, 41, "BSD-3-Clause"), (2, 41, "GPL-3.0"), (3, 1, "MIT"), (4, 1, "CC-BY-4.0"), (4, 1, "MIT"),
+    ]
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "bad.example", day(5), True), ("spam", "bad.example", day(9), False), ("spam", None, day(1), True)]
