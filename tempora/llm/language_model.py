@@ -17,7 +17,7 @@ from tempora.llm.shared import kept
 from tempora.llm.words import Lookup, spaced_words
 
 #: Own symbols, endings, size of a vector, words of context, noise words of a batch, tokens of a batch.
-WORDS, ENDINGS, SIZE, CONTEXT, NOISE, BATCH = 256, 256, 24, 2, 32, 2048
+WORDS, ENDINGS, SIZE, CONTEXT, NOISE, BATCH = 256, 256, 24, 3, 64, 1024
 SYMBOLS = WORDS + ENDINGS
 #: Words whose counts every worker holds (16 bytes each); the others are looked up by a join.
 FREQUENT = 500_000
@@ -134,23 +134,20 @@ class Model:
             self.steps += change * change
             self.values += 0.1 * change / np.sqrt(self.steps)
 
-    def log_totals(self) -> np.ndarray:
-        """For every pair of symbols before a word, the logarithm of the sum over all symbols.
+    def log_probabilities(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the probabilities, which add up to 1 after any context.
 
-        There are ``SYMBOLS ** 2`` pairs, far fewer than tokens, so the matrix products are done once.
+        The sum over all symbols is taken once for each distinct context.
         """
-        out = []
-        for last in range(SYMBOLS):
-            before = np.stack([np.full(SYMBOLS, last), np.arange(SYMBOLS)], 1)
-            scores = self.contexts(before) @ self.output.T + self.bias
+        keys = before @ SYMBOLS ** np.arange(CONTEXT)
+        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        totals = np.empty(len(first), np.float32)
+        for start in range(0, len(first), 4096):
+            scores = self.contexts(before[first[start : start + 4096]]) @ self.output.T + self.bias
             most = scores.max(1, keepdims=True)
-            out.append(np.log(np.exp(scores - most).sum(1)) + most[:, 0])
-        return np.concatenate(out)
-
-    def log_probabilities(self, symbols: np.ndarray, before: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the probabilities, which add up to 1 after any pair of symbols."""
-        scores = np.einsum("ij,ij->i", self.contexts(before), self.output[symbols]) + self.bias[symbols]
-        return scores - totals[before[:, 0] * SYMBOLS + before[:, 1]]
+            scores -= most
+            totals[start : start + 4096] = np.log(np.exp(scores, out=scores).sum(1)) + most[:, 0]
+        return np.einsum("ij,ij->i", self.contexts(before), self.output[symbols]) + self.bias[symbols] - totals[at]
 
 
 def summed(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -225,13 +222,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     for cell, value in cells.collect():  # as many as the model has numbers
         values[cell] = value
     values = values[:-1] / values[-1] if values[-1] else start.values
-    trained = spark.sparkContext.broadcast((values, Model(shares, values).log_totals()))
+    trained = spark.sparkContext.broadcast(values)
     floor = total + SMOOTHING * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, shares, _ = held.value
-        values, totals = trained.value
-        model = Model(shares, values)
+        model = Model(shares, trained.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -241,7 +237,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 # Rare words get their counts, and the terms that depend on them, from the join below.
                 base = np.where(rare, 0, np.log10((np.maximum(counts, 0) + SMOOTHING) / floor))
                 within = np.log10((np.where(rare, 1, counts) + 0.0 + SMOOTHING) / below[(every & np.uint64(0xFF)).astype(int)])
-                full = model.log_probabilities(symbols, before, totals) / np.log(10) + np.where((symbols >= WORDS) & ~rare, within, 0)
+                full = model.log_probabilities(symbols, before) / np.log(10) + np.where((symbols >= WORDS) & ~rare, within, 0)
                 ends = np.cumsum([len(f) for f in found])
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_pydict({

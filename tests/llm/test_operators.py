@@ -203,8 +203,12 @@ def test_language_model_is_normalised_and_counts_are_exact(docs, none, monkeypat
     assert len(rows) == len(TEXTS) and language_model.score_texts(none, learn).count() == 0
     shares = np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS)
     model = language_model.Model(shares)
-    every, before = np.arange(language_model.SYMBOLS), np.tile([3, 400], (language_model.SYMBOLS, 1))
-    assert math.isclose(np.exp(model.log_probabilities(every, before, model.log_totals())).sum(), 1, rel_tol=1e-4)
+    every, before = np.arange(language_model.SYMBOLS), np.tile([3, 400, 7], (language_model.SYMBOLS, 1))
+    chances = model.log_probabilities(every, before)
+    assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-4)
+    # The third word before counts too.
+    before[:, 2] = 8
+    assert not np.allclose(chances, model.log_probabilities(every, before))
 
 
 def test_search_matches_all_products(spark):
