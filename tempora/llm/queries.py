@@ -5,13 +5,15 @@ Vocabulary files are looked for in the folder that TOKENIZER_DIR names, unless o
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tempora.llm import decontamination, language_model, licenses, near_duplicates, nearest, packing, token_counts
+from tempora.llm import decontamination, language_model, licenses, near_duplicates, near_vectors, nearest, packing, shared, token_counts
 from tempora.llm.quality import quality
 from tempora.llm.toxicity import toxicity
+from tempora.llm.vector_codes import compress
 from tempora.llm.words import held_out
 from tempora.sources.tables import read_table
 
@@ -72,3 +74,19 @@ def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = N
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector."""
     return nearest.search(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(read_table(spark, tables, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of four bytes for every vector, its error and that of all vectors with its label, and a digest of the codebooks."""
+    codes, books = compress(read_table(spark, tables, "embeddings"))
+    codes = shared.kept(codes)
+    total = codes.groupBy(F.col("label").alias("other")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    letters = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return codes.join(total, F.col("label").eqNullSafe(F.col("other"))).select(
+        "vec_id", letters.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

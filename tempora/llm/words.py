@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: Entries that a worker keeps of a lookup by word; later words are computed each time.
 CACHE_ENTRIES = 1_000_000
@@ -74,3 +74,9 @@ def map_texts(docs: DataFrame, function: Callable[[list, list], dict[str, object
 def held_out(parts: int, remainder: int):
     """Whether crc32 of the document id as text leaves ``remainder`` when divided by ``parts``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == remainder, F.lit(False))
+
+
+def finite(vector: str) -> Column:
+    """Whether an array column is there and holds numbers only, no null, NaN or infinite ones."""
+    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
+    return F.col(vector).isNotNull() & ~odd
