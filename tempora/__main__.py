@@ -6,6 +6,8 @@ Examples::
     python -m tempora hot_cities --tables /data/records --out /data/out/hot --set margin=4.5
     python -m tempora reliable_city_count --tables /data/records
     python -m tempora load_climate_feed --tables /data/records --out /data/out/climate
+    python -m tempora load_feed_folders --tables /data/feeds --out /data/out/measures \\
+        --set climate=/other/climate              # else a folder per feed under --tables
     python -m tempora stream_book_daily_sales --tables /data/records --out /data/out/sales \\
         --checkpoint /data/state/sales            # add --follow to keep it running
 """
@@ -22,7 +24,7 @@ from tempora.session import job_session
 
 
 def main(argv: list[str] | None = None) -> int:
-    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "robot_fault_reports", "load_feeds"])
+    names = sorted([*JOBS, *FEED_LOADS, *STREAMS, "robot_fault_reports", "load_feeds", "load_feed_folders"])
     ap = argparse.ArgumentParser(prog="tempora", description="Run one tempora job.")
     ap.add_argument("job", choices=names, metavar="JOB", help="job name: " + ", ".join(names))
     ap.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")

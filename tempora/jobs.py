@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempora.functions.dates import period
 from tempora.plans import bicycles, books, commits, feeds, monitoring, patches, robots, stocks, weather
+from tempora.sources.feeds import LAYOUTS
 from tempora.sources.tables import read_table
 from tempora.sources.text import (write_delimited, write_lines, write_named_outputs, write_sorted,
                                   write_table)
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "stock_stable_trends": Job(stocks.stock_stable_trends),
     "stock_daily_bars": Job(stocks.stock_daily_bars, "parquet"),
     "stock_monthly_price_summary": Job(stocks.stock_monthly_price_summary, "parquet"),
+    "stock_rolling_volatility": Job(stocks.stock_rolling_volatility, "parquet"),
     "stock_price_quality": Job(stocks.stock_price_quality, "parquet"),
     "approx_stock_monthly_quantiles": Job(stocks.approx_stock_monthly_quantiles, "parquet"),
     # text feeds
@@ -72,6 +74,8 @@ JOBS: dict[str, Job] = {
     "customer_purchase_sessions": Job(books.customer_purchase_sessions, "parquet"),
     "approx_distinct_customers_per_book": Job(books.approx_distinct_customers_per_book, "parquet"),
     "shuffled_purchases": Job(books.shuffled_purchases, "parquet"),
+    "book_pairs_bought_together_bounded": Job(books.book_pairs_bought_together_bounded, "parquet"),
+    "customer_cohort_retention": Job(books.customer_cohort_retention, "parquet"),
     "book_sales_forecast": Job(books.book_sales_forecast, "parquet"),
     # robots
     "robots_faulty_in_both_months": Job(robots.robots_faulty_in_both_months),
@@ -90,6 +94,7 @@ JOBS: dict[str, Job] = {
     "unified_device_events": Job(robots.unified_device_events, "parquet"),
     "approx_fault_duration_quantiles": Job(robots.approx_fault_duration_quantiles, "parquet"),
     "robot_fault_concurrency": Job(robots.robot_fault_concurrency, "parquet"),
+    "robot_fault_risk": Job(robots.robot_fault_risk, "parquet"),
     "robot_fault_day_streaks": Job(robots.robot_fault_day_streaks),
     # bicycles
     "single_manufacturer_cities": Job(bicycles.single_manufacturer_cities),
@@ -116,6 +121,8 @@ JOBS: dict[str, Job] = {
     "servers_patched_once_a_day": Job(patches.servers_patched_once_a_day),
     "once_a_day_model_count": Job(patches.once_a_day_model_count, "count"),
     "server_patches_new_in_2019": Job(patches.server_patches_new_in_2019, "parquet"),
+    "server_patch_backlog": Job(patches.server_patch_backlog, "parquet"),
+    "server_load_before_patch": Job(patches.server_load_before_patch, "parquet"),
     "application_patch_lag": Job(patches.application_patch_lag, "parquet"),
     # commits
     "contributors_with_more_commits": Job(commits.contributors_with_more_commits),
@@ -221,6 +228,12 @@ def run_job(spark: SparkSession, name: str, tables: str, out: str | None = None,
         if out is None:
             raise ValueError("loading the feeds needs an output folder")
         return feeds.load_all_feeds(spark, tables, out)
+    if name == "load_feed_folders":
+        unknown = set(params) - set(LAYOUTS)
+        if out is None or unknown:
+            raise ValueError(f"unknown feeds: {sorted(unknown)}" if unknown else "a feed load needs an output folder")
+        folders = {feed: params.get(feed, f"{tables}/{feed}") for feed in LAYOUTS}
+        return write_table(feeds.feed_measurements(spark, folders), out, ["feed"])
     if name == "robot_fault_reports":
         return robot_fault_reports(spark, tables, out, **_typed(robot_fault_reports, params))
     if name in STREAMS:

@@ -158,3 +158,45 @@ def sessionize(df: DataFrame, keys: Keys, ts: str, gap_seconds: int,
     return (inside.join(summary, [*k, "_day"], "inner")
             .withColumn(name, F.coalesce(inner_start, F.col("_entry")))
             .drop("_day", "_new_in", "_entry"))
+
+
+def periods_since_first(df: DataFrame, keys: Keys, index: str, first: str = "first",
+                        later: str = "later") -> DataFrame:
+    """Each key's periods counted from its first one.
+
+    ``df`` holds one row per key and period, the period as an integer index.
+    Adds ``first``, the index of the key's earliest period, and ``later``, the
+    periods from there (0 for the first itself).
+    """
+    start = F.min(index).over(Window.partitionBy(*_keys(keys)))
+    return df.withColumn(first, start).withColumn(later, F.col(index) - F.col(first))
+
+
+def change_since_previous(df: DataFrame, keys: Keys, order: str, value: str, name: str = "change") -> DataFrame:
+    """Relative change of ``value`` since the key's previous row, however long ago; null on its first."""
+    before = F.lag(value).over(Window.partitionBy(*_keys(keys)).orderBy(order))
+    return df.withColumn(name, F.col(value) / before - 1)
+
+
+def rolling_deviation(df: DataFrame, keys: Keys, order: str, value: str, width: int,
+                      name: str = "deviation") -> DataFrame:
+    """Sample deviation of the ``width`` latest non-null values up to each row, null while there are fewer.
+
+    Nulls may only stand before a key's first value.
+    """
+    latest = Window.partitionBy(*_keys(keys)).orderBy(order).rowsBetween(1 - width, 0)
+    return df.withColumn(name, F.when(F.count(value).over(latest) == width, F.stddev_samp(value).over(latest)))
+
+
+def latest_before(events: DataFrame, readings: DataFrame, keys: Keys, day: str, value: str) -> DataFrame:
+    """Each event with its key's ``value`` of the latest earlier day, null when there is none.
+
+    ``readings`` holds one row per key and day. Both sides meet as one row per key and day, so a
+    window partition is bounded by the calendar however many events a key has on a day.
+    """
+    k = _keys(keys)
+    asked = events.select(*k, day).distinct().withColumn("_asked", F.lit(True))
+    days = asked.join(readings.select(*k, day, value), [*k, day], "full_outer")
+    before = Window.partitionBy(*k).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("_before", F.last(value, ignorenulls=True).over(before)).where("_asked")
+    return events.join(carried.select(*k, day, F.col("_before").alias(value)), [*k, day], "left")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import day_index, year_range
+from tempora.functions.dates import day_index, month_index, year_range
 from tempora.operators.aggregates import count_by, frequent_groups, unmatched_share
 from tempora.operators.joins import equi_join, lookup_join
 from tempora.operators.organize import shuffle_rows
+from tempora.operators.pairs import items_in_common
 from tempora.operators.ranking import top_k, top_one
-from tempora.operators.windows import consecutive_periods, sessionize, share_of_total
+from tempora.operators.windows import consecutive_periods, periods_since_first, sessionize, share_of_total
 from tempora.sources.tables import read_table
 
 
@@ -263,3 +264,49 @@ def book_sales_forecast(spark: SparkSession, tables: str, window_months: int = 1
         F.col("last_month_purchases").cast("long").alias("last_month_purchases"),
         slope.alias("trend"),
         F.greatest(F.lit(0.0), intercept + slope * F.lit(float(w))).alias("forecast"))
+
+
+def book_pairs_bought_together_bounded(spark: SparkSession, tables: str, min_customers: int = 5) -> DataFrame:
+    """Pairs of books that at least ``min_customers`` customers bought both of, with their number.
+
+    Complete however many books a customer bought: the largest customers are counted without
+    pairing their books.
+    """
+    return items_in_common(_purchases(spark, tables), "customer_id", "book_id", min_customers,
+                           ("book_a", "book_b", "n_customers"))
+
+
+BOOK_PAIRS_BOUGHT_TOGETHER_BOUNDED_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, book_id FROM book_purchases)
+SELECT a.book_id AS book_a, b.book_id AS book_b, count(*)::BIGINT AS n_customers
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.book_id < b.book_id
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each month of first purchase bought again in each later month.
+
+    Purchases are reduced to one row per customer and month, so a busy customer weighs no more
+    than the months of the calendar.
+    """
+    months = _purchases(spark, tables).select("customer_id", month_index("ts").alias("month")).distinct()
+    counts = periods_since_first(months, "customer_id", "month", "cohort", "months_later") \
+        .groupBy("cohort", "months_later").agg(F.count(F.lit(1)).alias("n_customers"))
+    # Everybody buys in their first month, which so has the size of the cohort.
+    sized = share_of_total(counts.withColumn("first", F.when(F.col("months_later") == 0, F.col("n_customers"))),
+                           "cohort", "first", "size")
+    start = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1))
+    return sized.select(start.alias("cohort_month"), "months_later", "n_customers",
+                        (F.col("n_customers") / F.col("size")).alias("share"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT customer_id, date_trunc('month', ts)::DATE AS month FROM book_purchases),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM months GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY 1)
+SELECT c.cohort AS cohort_month, date_diff('month', c.cohort, m.month)::INTEGER AS months_later,
+       count(*)::BIGINT AS n_customers, count(*) / max(s.size) AS share
+FROM months m JOIN cohorts c ON m.customer_id = c.customer_id JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2
+"""

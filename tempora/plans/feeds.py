@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempora.sources.feeds import (LAYOUTS, checked_feed, classify_lines, parse_feed, quarantine,
                                    typed_columns)
 from tempora.sources.tables import read_table
-from tempora.sources.text import write_lines, write_table
+from tempora.sources.text import read_lines, write_lines, write_table
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,6 +30,29 @@ def load_performance_feed(spark: SparkSession, tables: str) -> DataFrame:
     return parse_feed(_lines(spark, tables), "performance_log")
 
 
+def feed_measurements(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Measurements of feeds delivered as folders of text files, one folder and layout per feed.
+
+    ``folders`` maps a feed's name to its folder. Lines may end in LF, CRLF or CR. Each valid line
+    gives one row per number: ``feed, source, country, date, time, measure, value``, where ``source``
+    is the city, sensor or server; ``country`` and ``time`` are null in layouts without them.
+    """
+    out = None
+    for feed, folder in folders.items():
+        layout = LAYOUTS[feed]
+        rows = parse_feed(read_lines(spark, folder).withColumn("feed", F.lit(feed)), feed)
+        names = [name for name, _ in layout.columns]
+        source = next(name for name in names if name in ("city", "sensor_id", "server_id"))
+        optional = [(F.col(name) if name in names else F.lit(None).cast("string")).alias(name)
+                    for name in ("country", "time")]
+        numbers = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"))
+                   for name, kind in layout.columns if kind == "double"]
+        part = rows.select(F.lit(feed).alias("feed"), F.col(source).alias("source"), optional[0], "date",
+                           optional[1], F.inline(F.array(*numbers)))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def quarantine_feed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every invalid feed line, unchanged, with the first rule it breaks."""
     return quarantine(_lines(spark, tables))

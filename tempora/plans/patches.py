@@ -11,7 +11,8 @@ from tempora.operators.aggregates import (compare_periods, conditional_counts, c
                                           head_to_head, inverted_index)
 from tempora.operators.filters import expand_windows
 from tempora.operators.joins import anti_join, lookup_join
-from tempora.operators.windows import consecutive_periods
+from tempora.operators.windows import consecutive_periods, latest_before
+from tempora.sources.feeds import parse_feed
 from tempora.sources.tables import read_table
 
 
@@ -348,3 +349,63 @@ FROM server_patches a JOIN servers s ON a.server_id = s.server_id
 JOIN software_patches p ON a.patch_id = p.patch_id
 GROUP BY p.application
 """
+
+
+def server_patch_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """Per server and application it has a patch of: released, applied and missing patches, the date of
+    the latest one applied, and the days by which its newest patch is behind the newest release.
+
+    What is missing follows from counts, so no row is made for a patch that a server lacks.
+    """
+    patches = _patches(spark, tables).select("patch_id", "application", F.col("date").alias("released"))
+    per_pair = _applied(spark, tables).groupBy("server_id", "patch_id").agg(F.max("date").alias("applied"))
+    known = per_pair.join(_servers(spark, tables).select("server_id"), "server_id", "left_semi")
+    has = known.join(patches, "patch_id").groupBy("server_id", "application").agg(
+        F.count(F.lit(1)).alias("n_applied"), F.max("applied").alias("last_applied"), F.max("released").alias("newest"))
+    releases = patches.groupBy("application").agg(
+        F.count(F.lit(1)).alias("n_released"), F.max("released").alias("newest_release"))
+    return has.join(releases, "application").select(
+        "server_id", "application", "n_released", "n_applied",
+        (F.col("n_released") - F.col("n_applied")).alias("n_missing"), "last_applied",
+        F.datediff("newest_release", "newest").alias("days_behind"))
+
+
+SERVER_PATCH_BACKLOG_SQL = """
+WITH releases AS (SELECT application, count(*) AS n_released, max(date) AS newest FROM software_patches GROUP BY 1)
+SELECT a.server_id, p.application, max(r.n_released)::BIGINT AS n_released,
+       count(DISTINCT a.patch_id)::BIGINT AS n_applied,
+       (max(r.n_released) - count(DISTINCT a.patch_id))::BIGINT AS n_missing,
+       max(a.date) AS last_applied, (max(r.newest) - max(p.date))::INTEGER AS days_behind
+FROM server_patches a JOIN software_patches p ON a.patch_id = p.patch_id
+JOIN releases r ON r.application = p.application
+WHERE a.server_id IN (SELECT server_id FROM servers)
+GROUP BY 1, 2
+"""
+
+
+def server_load_before_patch(spark: SparkSession, tables: str) -> DataFrame:
+    """Every patch application with the load its server last reported on an earlier day.
+
+    Of several readings at the latest time the one with the highest cpu, then ram, counts.
+    """
+    loads = parse_feed(read_table(spark, tables, "feed_lines"), "performance_log")
+    last = loads.groupBy("server_id", "date").agg(F.max(F.struct(F.col("ts").alias("reading_ts"), "cpu", "ram")).alias("load"))
+    out = latest_before(_applied(spark, tables), last, "server_id", "date", "load")
+    return out.select("server_id", "patch_id", "date", "load.reading_ts", "load.cpu", "load.ram")
+
+
+SERVER_LOAD_BEFORE_PATCH_SQL = """
+WITH parts AS (SELECT string_split(line, ',') AS p FROM feed_lines WHERE feed = 'performance_log'),
+loads AS (
+  SELECT p[3] AS server_id, try_strptime(p[1] || ' ' || p[2], '%Y/%m/%d %H:%M') AS ts,
+         p[4]::DOUBLE AS cpu, p[5]::DOUBLE AS ram FROM parts
+  WHERE len(p) = 5 AND regexp_full_match(p[1], '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+    AND try_strptime(p[1], '%Y/%m/%d') IS NOT NULL AND regexp_full_match(p[2], '([01][0-9]|2[0-3]):[0-5][0-9]')
+    AND regexp_full_match(p[4], '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(p[5], '-?[0-9]+(\\.[0-9]+)?')),
+latest AS (
+  SELECT a.server_id, a.date, max((l.ts, l.cpu, l.ram)) AS load
+  FROM (SELECT DISTINCT server_id, date FROM server_patches) a
+  JOIN loads l ON l.server_id = a.server_id AND l.ts < a.date GROUP BY 1, 2)
+SELECT a.server_id, a.patch_id, a.date, l.load[1] AS reading_ts, l.load[2] AS cpu, l.load[3] AS ram
+FROM server_patches a LEFT JOIN latest l ON a.server_id = l.server_id AND a.date = l.date
+"""

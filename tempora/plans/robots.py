@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import at_time, month_range, period, year_range
+from tempora.functions.dates import at_time, month_index, month_range, period, year_range
 from tempora.operators.aggregates import count_by, groups_with_all, summarize
 from tempora.operators.intervals import overlapping_pairs
 from tempora.operators.joins import outer_join, semi_join
@@ -442,3 +447,42 @@ down AS (
 SELECT robot_id, DATE '1970-01-01' + day::INTEGER AS date, max_open::BIGINT AS max_open, seconds_down::BIGINT AS seconds_down
 FROM most JOIN down USING (robot_id, day)
 """
+
+
+def robot_fault_risk(spark: SparkSession, tables: str, month: str = "2015-12", history: int = 24) -> DataFrame:
+    """The chance of each robot to fault in ``month``, learnt from earlier faults, and whether it did.
+
+    A logistic regression learns from every robot and earlier month how the faults before that month
+    tell whether the robot faults in it: the rates over all months before, over the last three and in
+    the last one. At most ``history`` months before ``month`` count. While there are not two earlier
+    months to learn from, every risk is 0.5. Returns ``robot_id, risk, faulted``.
+    """
+    target = dt.date.fromisoformat(f"{month}-01")
+    ago = F.lit(target.year * 12 + target.month - 1) - month_index("date")
+    counts = _faults(spark, tables).select("robot_id", ago.alias("ago")).where(
+        F.col("ago").between(0, history)).groupBy("robot_id", "ago").agg(F.count(F.lit(1)).alias("n"))
+    first = counts.where("ago > 0").agg(F.max("ago")).first()[0] or 0
+    # A robot's history is one short array: at most one entry per month.
+    past = counts.groupBy("robot_id").agg(F.collect_list(F.struct("ago", "n")).alias("past"))
+    known = _robots(spark, tables).select("robot_id").join(past, "robot_id", "left") \
+        .withColumn("past", F.coalesce("past", F.array().cast(past.schema["past"].dataType)))
+
+    def rate(months: int) -> Column:
+        """Faults a month in the ``months`` before the month ``at``, as a logarithm."""
+        span = F.least(F.lit(months), F.lit(first) - F.col("at"))
+        total = F.aggregate(
+            F.filter("past", lambda x: (x["ago"] > F.col("at")) & (x["ago"] <= F.col("at") + span)),
+            F.lit(0).cast("long"), lambda total, x: total + x["n"])
+        return F.log(total / span + 0.1)
+
+    faulted = F.exists("past", lambda x: x["ago"] == F.col("at"))
+    rates = {"overall": rate(history), "recent": rate(3), "last": rate(1)}
+    now = known.withColumn("at", F.lit(0))
+    if first < 2:
+        return now.select("robot_id", F.lit(0.5).alias("risk"), faulted.alias("faulted"))
+    vector = VectorAssembler(inputCols=list(rates), outputCol="features")
+    before = known.withColumn("at", F.explode(F.sequence(F.lit(1), F.lit(first - 1))))
+    learnt = LogisticRegression(regParam=1e-3).fit(
+        vector.transform(before.select(faulted.cast("double").alias("label"), *(c.alias(n) for n, c in rates.items()))))
+    scored = learnt.transform(vector.transform(now.select("robot_id", faulted.alias("faulted"), *(c.alias(n) for n, c in rates.items()))))
+    return scored.select("robot_id", F.get(vector_to_array("probability"), F.lit(1)).alias("risk"), "faulted")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import week_start, year_range
 from tempora.operators.aggregates import first_last_by, spread_by, summarize
 from tempora.operators.ranking import top_one
-from tempora.operators.windows import next_period_delta
+from tempora.operators.windows import change_since_previous, next_period_delta, rolling_deviation
 from tempora.sources.tables import read_table
 
 
@@ -234,3 +234,34 @@ SELECT stock_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGE
        median(p) AS median, stddev_samp(p) AS stddev
 FROM (SELECT *, CASE WHEN isfinite(price) THEN price END AS p FROM stock_prices) GROUP BY 1, 2, 3
 """
+
+
+def stock_rolling_volatility(spark: SparkSession, tables: str, width: int = 20) -> DataFrame:
+    """Each stock's daily close, its return since the previous close and the volatility of its
+    ``width`` latest returns.
+
+    The close is the price at the day's latest time, the smallest one if there are several. Only
+    finite prices above zero count. Ticks are reduced to one row per day before any window.
+    """
+    p = _prices(spark, tables).where(
+        F.col("time").isNotNull() & (F.col("price") > 0) & (F.col("price") < float("inf")))
+    closes = p.groupBy("stock_id", "date").agg(
+        F.max_by("price", F.struct(F.col("time"), F.negative("price"))).alias("close"))
+    returns = change_since_previous(closes, "stock_id", "date", "close", "daily_return")
+    out = rolling_deviation(returns, "stock_id", "date", "daily_return", width, "volatility")
+    # Equal returns differ from their mean by rounding only.
+    return out.withColumn("volatility", F.when(F.col("volatility") < 1e-9, 0.0).otherwise(F.col("volatility")))
+
+
+STOCK_ROLLING_VOLATILITY_SQL = """
+WITH closes AS (
+  SELECT stock_id, date, arg_max(price, (time, -price)) AS close FROM stock_prices
+  WHERE time IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY 1, 2),
+returns AS (
+  SELECT *, close / lag(close) OVER (PARTITION BY stock_id ORDER BY date) - 1 AS daily_return FROM closes),
+rolling AS (
+  SELECT *, count(daily_return) OVER w AS n, stddev_samp(daily_return) OVER w AS v FROM returns
+  WINDOW w AS (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT stock_id, date, close, daily_return, CASE WHEN n = 20 THEN CASE WHEN v < 1e-9 THEN 0 ELSE v END END AS volatility
+FROM rolling
+"""
