@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tempora.llm.shared import kept
 from tempora.llm.words import ALPHANUMERIC, plain_words
 
-#: Words of items that one automaton holds (about 120 MB in a worker); more items take further passes.
+#: Words of items that one automaton holds (about 120 MB in a worker), which has one at a time.
 AUTOMATON_WORDS = 200_000
+#: Characters of items that the driver holds and sends out at a time; more items take further passes.
+PASS_CHARS = 50_000_000
 
-FOUND = "n_words long, spans array<struct<start:int,past:int>>, items array<string>"
+SPAN = StructType().add("start", "integer").add("past", "integer")
+FOUND = StructType().add("n_words", "long").add("spans", ArrayType(SPAN)).add("items", ArrayType(StringType()))
 FOUND_ARROW = pa.struct([
     ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("past", pa.int32())]))),
@@ -114,62 +120,94 @@ def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-@lru_cache(2)
+@lru_cache(1)
 def automaton(items: tuple, window: int) -> Automaton:
     return Automaton([(item, plain_words(text)) for item, text in items], window)
 
 
-def item_blocks(items: DataFrame) -> list[tuple]:
-    """The items as tuples of (id, text) with at most ``AUTOMATON_WORDS`` words each (or one longer item)."""
-    blocks, block, held = [], [], 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    for item, text in rows.where(F.length("text") > 0).toLocalIterator():
-        size = len(plain_words(text))
-        if block and held + size > AUTOMATON_WORDS:
-            blocks.append(tuple(block))
-            block, held = [], 0
-        block.append((item, text))
-        held += size
-    return [*blocks, tuple(block)]
+def item_passes(items: DataFrame) -> Iterator[list[tuple]]:
+    """The items in passes of about ``PASS_CHARS`` characters, each in blocks for one automaton.
 
+    A block is a tuple of (id, text) with at most ``AUTOMATON_WORDS`` words, or one longer item.
+    """
+    rows = items.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
+    rows = rows.where(F.length("text") > 0)
+    passes = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
+    for i in range(passes):
+        blocks, block, held = [], [], 0
+        for item, text in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).toLocalIterator():
+            size = len(plain_words(text))
+            if block and held + size > AUTOMATON_WORDS:
+                blocks.append(tuple(block))
+                block, held = [], 0
+            block.append((item, text))
+            held += size
+        yield [*blocks, tuple(block)]
+
+
+def search(texts: list[str | None], blocks: list[tuple], window: int, earlier: list[dict] | None = None) -> list[dict]:
+    """For each text its ``n_words``, the ``spans`` of words hit and the ``items`` found, added to ``earlier`` ones."""
+    found = [(set(before["items"]), [(s["start"], s["past"]) for s in before["spans"]]) for before in earlier or []]
+    found = found or [(set(), []) for _ in texts]
+    sizes = [0] * len(texts)
+    for block in blocks:
+        known = automaton(block, window)
+        for i, text in enumerate(texts):
+            words = plain_words(text)
+            spans, ids = known.find(words)
+            found[i][0].update(ids)
+            found[i][1].extend(spans)
+            sizes[i] = len(words)
+    return [
+        {"n_words": size, "spans": [{"start": start, "past": past} for start, past in joined(spans)], "items": sorted(ids - {None})}
+        for size, (ids, spans) in zip(sizes, found)
+    ]
+
+
+def with_passages(docs: DataFrame, items: DataFrame, window: int, finish: Callable, schema: str | StructType) -> DataFrame:
+    """``finish(batch, found)`` gives the output for each Arrow batch of ``docs`` and what was found in its texts.
+
+    One Python step does it all, however large the benchmark. Only if the items exceed one pass, what
+    the passes before found is written beside the documents.
+    """
+    names, context = docs.columns, docs.sparkSession.sparkContext
+    before = next(name for name in (f"found_{i}" for i in range(len(names) + 1)) if name not in names)
+    def searched(batches: Iterator[pa.RecordBatch], blocks: list[tuple]) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
+        for batch in batches:
+            earlier = batch.column(before).to_pylist() if before in batch.schema.names else None
+            found = search(batch.column("text").to_pylist(), blocks, window, earlier)
+            yield batch.select(names), found
+
+    passes = item_passes(items)
+    held = context.broadcast(next(passes))
+    for more in passes:
+        def note(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
+            for batch, found in searched(batches, held.value):
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, FOUND_ARROW)], [*names, before])
+
+        docs = kept(docs.mapInArrow(note, StructType([*docs.schema.fields[: len(names)]]).add(before, FOUND)))
+        held = context.broadcast(more)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in searched(batches, held.value):
+            yield finish(batch, found)
+
+    return docs.mapInArrow(run, schema)
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> Column:
-    """A column over ``docs`` with ``n_words``, the ``spans`` of words hit and the ``items`` found.
+
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """One row per document: its words, the words inside benchmark windows, and the items they come from.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter one. Whole texts
     are read; null and empty texts have no words and no hits. Items without words are ignored; items
-    without an id hit words but are not listed. Items that do not fit one automaton are searched in
-    further passes over the same row.
+    without an id hit words but are not listed. ``spans`` has the stretches of words hit.
     """
-    column = None
-    for block in item_blocks(items):
-        held = docs.sparkSession.sparkContext.broadcast(block)
-
-        def find(texts: pa.Array, earlier: pa.Array | None = None, held=held) -> pa.Array:
-            known, rows = automaton(held.value, window), []
-            for text, before in zip(texts.to_pylist(), earlier.to_pylist() if earlier else [None] * len(texts)):
-                words = plain_words(text)
-                spans, ids = known.find(words)
-                if before:
-                    spans = joined(spans + [(s["start"], s["past"]) for s in before["spans"]])
-                    ids |= set(before["items"])
-                rows.append({
-                    "n_words": len(words),
-                    "spans": [{"start": start, "past": past} for start, past in spans],
-                    "items": sorted(ids - {None}),
-                })
-            return pa.array(rows, FOUND_ARROW)
-
-        if column is None:
-            column = F.arrow_udf(lambda texts, find=find: find(texts), FOUND)(F.col("text"))
-        else:
-            column = F.arrow_udf(lambda texts, earlier, find=find: find(texts, earlier), FOUND)(F.col("text"), column)
-    return column
+    texts = docs.select("doc_id", F.col("text").cast("string"))
 
+    def describe(batch: pa.RecordBatch, found: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, FOUND_ARROW)], ["doc_id", "found"])
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """One row per document: its words, the words inside benchmark windows, and the items they come from."""
-    found = docs.select("doc_id", benchmark_passages(docs, items, window).alias("found"))
+    found = with_passages(texts, items, window, describe, StructType([texts.schema["doc_id"]]).add("found", FOUND))
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["start"])
     return found.select(
         "doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
@@ -178,6 +216,17 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     )
 
 
+def cut(text: str, spans: list[dict]) -> str:
+    """The text without the words of the spans and what stands between them."""
+    raw = text.encode("utf-8", "replace")
+    at = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(ALPHANUMERIC))]
+    keep, parts = 0, []
+    for hit in spans:
+        parts.append(raw[keep : at[hit["start"]][0]])
+        keep = at[hit["past"] - 1][1]
+    return b"".join([*parts, raw[keep:]]).decode("utf-8", "replace")
+
+
 def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_hit: float = 0.8) -> DataFrame:
     """``docs`` without benchmark passages; documents with over ``most_hit`` of their words hit are dropped.
 
@@ -185,28 +234,15 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_h
     among them null and empty texts, stay as they are.
     """
 
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, hits in zip(texts.to_pylist(), spans.to_pylist()):
-            if hits:
-                raw = text.encode("utf-8", "replace")
-                at = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(ALPHANUMERIC))]
-                keep = 0
-                parts = []
-                for hit in hits:
-                    parts.append(raw[keep : at[hit["start"]][0]])
-                    keep = at[hit["past"] - 1][1]
-                text = b"".join([*parts, raw[keep:]]).decode("utf-8", "replace")
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    names = docs.columns
-    found = docs.select(*names, benchmark_passages(docs, items, window).alias("_found"))
-    hit = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["start"])
-    few = found.where(hit <= most_hit * F.col("_found.n_words"))
-    cleaned = few.withColumn("text", F.arrow_udf(cut, "string")("text", "_found.spans"))
-    if "n_chars" in names:
-        changed = F.size("_found.spans") > 0
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return cleaned.select(*names)
+    def clean(batch: pa.RecordBatch, found: list[dict]) -> pa.RecordBatch:
+        hits = [sum(s["past"] - s["start"] for s in each["spans"]) for each in found]
+        stays = pa.array([hit <= most_hit * each["n_words"] for hit, each in zip(hits, found)], pa.bool_())
+        columns = dict(zip(batch.schema.names, batch.columns))
+        texts = [cut(text, each["spans"]) if hit else text for text, hit, each in zip(batch.column("text").to_pylist(), hits, found)]
+        columns["text"] = pa.array(texts, batch.schema.field("text").type)
+        if "n_chars" in columns:
+            sizes = zip(texts, hits, batch.column("n_chars").to_pylist())
+            columns["n_chars"] = pa.array([len(text) if hit else size for text, hit, size in sizes], batch.schema.field("n_chars").type)
+        return pa.RecordBatch.from_pydict(columns).filter(stays)
+
+    return with_passages(docs, items, window, clean, docs.schema)

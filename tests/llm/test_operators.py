@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.llm import language_model, near_duplicates as copies
+from tempora.llm import decontamination, language_model, near_duplicates as copies
 from tempora.llm.decontamination import Automaton, contamination, without_passages
 from tempora.llm.licenses import license_notices
 from tempora.llm.nearest import search
@@ -130,6 +130,22 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, none):
     assert contamination(none, items).count() == 0
 
 
+def test_large_benchmarks_take_passes_and_blocks(spark, docs, monkeypatch):
+    """Made-up items; the results do not depend on how many fit at a time."""
+    random = np.random.default_rng(3)
+    words = BASE.split() + [f"other{i}" for i in range(300)]
+    items = [(i, " ".join(words[at : at + 12])) for i, at in enumerate(random.integers(0, 340, 60).tolist())]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    named = docs.withColumn("found_0", F.lit("clash"))
+    once = [sorted(map(str, f(named, table).collect())) for f in (contamination, without_passages)]
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 50)
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 2000)
+    assert [sorted(map(str, f(named, table).collect())) for f in (contamination, without_passages)] == once
+    monkeypatch.undo()
+    plan = without_passages(docs, table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_toxicity_and_quality_learn_from_labels(spark, docs, none):
     """Made-up texts: toxic ones hold one of two invented insults, bad ones are shouted."""
     random = np.random.default_rng(1)
