@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from tempora.llm.blocks import NO_LINKS, halves, in_blocks, link_table
 from tempora.llm.shared import kept
 from tempora.llm.words import map_texts, mixed, spaced_words, word_hashes
 from tempora.operators.graph import connected_components
@@ -16,6 +17,8 @@ from tempora.operators.graph import connected_components
 REGISTERS, BAND = 128, 4
 #: Bits kept behind the first one of a bucket's smallest hash.
 MANTISSA = 10
+#: Documents, and hashes of their shingles, that a block holds when all of a group are compared.
+BLOCK, HASHES_HELD = 500, 200_000
 EMPTY = 0xFFFF
 
 
@@ -79,17 +82,21 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs, sign, "doc_id long, n_shingles long, set_id binary, registers binary, keys array<long>")
 
 
-def maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+def likely(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the similarity estimated from two signatures could be 0.8.
 
     Registers of unlike sets agree by chance about once in ``2 ** MANTISSA`` times; the estimate
     takes that off, and five standard errors are allowed for.
     """
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, REGISTERS) for x in (left, right))
     used = np.maximum(((a != EMPTY) | (b != EMPTY)).sum(1), 1)
     chance = 2.0**-MANTISSA
     estimate = (((a == b) & (a != EMPTY)).sum(1) / used - chance) / (1 - chance)
-    return pa.array(estimate + 5 * np.sqrt(0.16 / used) >= 0.8)
+    return estimate + 5 * np.sqrt(0.16 / used) >= 0.8
+
+
+def maybe_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    """``likely`` for columns of signatures."""
+    return pa.array(likely(*(np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, REGISTERS) for x in (left, right))))
 
 
 def similar(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
@@ -118,29 +125,63 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     return found.where(exact("left", "right")).select("a", "b")
 
 
-def sharing_rare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of ``members`` (``id, component``) in different components that may be similar.
+def maybe_linked(rows: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all rows of a bucket (``key``) which may be similar, but are in different components."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        if not (found := halves(table)):
+            return NO_LINKS
+        left, right = found
+        a, b = (np.frombuffer(b"".join(t["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS) for t in found)
+        near = np.stack([likely(row, b) for row in a])
+        return link_table(left, right, near & (left["component"].to_numpy()[:, None] != right["component"].to_numpy()))
+
+    return in_blocks(rows, ["key"], BLOCK).groupBy("key", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
 
-    Sets as similar as ``percent`` differ in so few shingles that they share one among the rarest of
-    each. A passage that many texts have in common is not rare, so it makes no pairs by itself.
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set on the left shares with each on the right."""
+    counts = np.zeros((len(left), len(right)), np.float32)
+    rows = [np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (left, right)]
+    a, b = np.concatenate(left), np.concatenate(right)
+    both = np.intersect1d(a, b)
+    for start in range(0, len(both), 4096):
+        some = both[start : start + 4096]
+        tables = []
+        for sets, row, values in ((left, rows[0], a), (right, rows[1], b)):
+            at = np.searchsorted(some, values).clip(max=len(some) - 1)
+            there = some[at] == values
+            table = np.zeros((len(sets), len(some)), np.float32)
+            table[row[there], at[there]] = 1
+            tables.append(table)
+        counts += tables[0] @ tables[1].T
+    return counts.astype(np.int64)
+
+
+def links_between(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links ``a, b`` that connect the similar ``members`` (``node, component, group``) of each group.
+
+    Rows that are in one component already are not compared.
     """
 
-    def hashes(ids: list, texts: list) -> dict:
-        sets = [shingles(text, size).view(np.int64) for text in texts]
-        return {"id": pa.array(ids, pa.int64()), "hashes": pa.array(sets, pa.list_(pa.int64()))}
+    def full(ids: list, texts: list) -> dict:
+        sets = [shingles(text, size) for text in texts]
+        return {"node": pa.array(ids, pa.int64()), "n": [len(s) for s in sets], "hashes": pa.array([s.tobytes() for s in sets], pa.binary())}
+
+    def compare(table: pa.Table) -> pa.Table:
+        if not (found := halves(table)):
+            return NO_LINKS
+        left, right = found
+        counts = shared_counts(*([np.frombuffer(s, np.uint64) for s in t["hashes"].to_pylist()] for t in found))
+        union = left["n"].to_numpy()[:, None] + right["n"].to_numpy() - counts
+        apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+        return link_table(left, right, apart & (100 * counts >= percent * union))
 
-    texts = docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    rows = map_texts(texts, hashes, "id long, hashes array<long>").select("id", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
-    rows = kept(rows)
-    common = rows.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1")
-    rarest = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "hash")
-    placed = rows.join(common, "hash", "left").withColumn("place", F.row_number().over(rarest)).join(members, "id")
-    # Against sets no larger, and against sets no smaller, than its own.
-    first = placed.where("texts > 1").where(f"place <= n - ceil({percent} * n / 100) + 1")
-    second = first.where(f"place <= n - ceil({2 * percent} * n / {100 + percent}) + 1")
-    met = (F.col("x.hash") == F.col("y.hash")) & F.expr(f"x.component != y.component AND y.n <= x.n AND 100 * y.n >= {percent} * x.n")
-    pairs = first.alias("x").join(second.alias("y"), met)
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # Rows that share an id are one document, with a set for each text.
+    rows = map_texts(texts, full, "node long, n long, hashes binary").where("n > 0").distinct().join(members, "node")
+    dealt = in_blocks(rows, ["group"], BLOCK, F.sum("n") / HASHES_HELD)
+    return dealt.groupBy("group", "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -151,8 +192,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``component_id`` is the smallest linked ``doc_id`` and ``kept`` marks that document.
 
     Equal sets become one class first. Classes that agree in a band of registers are compared with
-    one of them, twice, so a large group gives a few links per member; then classes that share a band
-    but are still in different groups are compared if they share a rare shingle. Links are confirmed on
+    one of them, twice, so a large group gives a few links per member. Classes that share a band but are
+    still in different groups are then compared in blocks, first by signature. Links are confirmed on
     full sets.
     Texts without words, null or empty, are linked with nothing. Rows that share a ``doc_id`` are one
     document; rows without one can only be copies. Other columns are ignored.
@@ -187,12 +228,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         grouped = kept(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     # What is left apart: members of buckets with several groups.
     buckets = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = kept(grouped.join(buckets.select("key"), "key").select("id", "component").distinct())
-    links = links.unionByName(confirmed(docs, with_registers(sharing_rare(docs, left, size, percent)), size, percent))
-
-    labels = connected_components(links.unionByName(same), "a", "b")
-    found = signed.join(classes.select("set_id", "id"), "set_id", "left").withColumn("node", F.coalesce("id", "doc_id"))
-    component = F.coalesce("component", "id", "doc_id")
-    return found.join(labels, "node", "left").select(
+    left = kept(grouped.join(buckets.select("key"), "key").select("key", F.col("id").alias("node"), "component"))
+    rows = left.join(classes.select(F.col("id").alias("node"), "registers"), "node")
+    apart = connected_components(maybe_linked(rows), "a", "b").withColumnRenamed("component", "group")
+    members = kept(left.select("node", "component").distinct().join(apart, "node"))
+    links = links.unionByName(links_between(docs, members, size, percent))
+
+    labels = kept(connected_components(links.unionByName(same), "a", "b"))
+    # By their own ids, copies of one text are spread over all tasks.
+    named = signed.where("doc_id is not null").join(labels, F.col("doc_id") == F.col("node"), "left")
+    unnamed = signed.where("doc_id is null").join(classes.select("set_id", "id"), "set_id", "left")
+    unnamed = unnamed.join(labels, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    names = ["doc_id", "n_shingles", "component"]
+    found = named.select(names).unionByName(unnamed.select(names))
+    component = F.coalesce("component", "doc_id")
+    return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from tempora.llm.blocks import NO_LINKS, halves, in_blocks, link_table, spanning, whole
 from tempora.llm.shared import kept
 from tempora.llm.words import finite
 from tempora.operators.graph import connected_components
@@ -72,49 +73,6 @@ def open_pairs(left: pa.Table, right: pa.Table, least: float) -> np.ndarray:
     return can_be(left, right, least) & can_be(right, left, least).T
 
 
-def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links from the first row of each connected group to its other rows, given which pairs are linked."""
-    unseen, links = np.ones(len(linked), bool), []
-    for first in range(len(linked)):
-        if unseen[first]:
-            unseen[first], front = False, np.array([first])
-            while len(front):
-                front = np.flatnonzero(linked[front].any(0) & unseen)
-                unseen[front] = False
-                links += [(first, i) for i in front.tolist()]
-    return links
-
-
-def both_ways(across: np.ndarray) -> np.ndarray:
-    """Links among all rows of two blocks, from those between the blocks."""
-    n, m = across.shape
-    whole = np.zeros((n + m, n + m), bool)
-    whole[:n, n:], whole[n:, :n] = across, across.T
-    return whole
-
-
-def in_blocks(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Deals each group over blocks and sends every two blocks of it to a task (``one, two``) of their own.
-
-    ``block`` tells which of the two a row is in. A row is copied once for each block of its group, and
-    groups of one row are left out.
-    """
-    sizes = rows.groupBy(*group).count().where("count > 1").withColumn("blocks", (1 + F.col("count") / BLOCK).cast("int"))
-    dealt = rows.join(sizes.drop("count"), group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    meets = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return meets.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")).drop("blocks", "other")
-
-
-def halves(table: pa.Table) -> tuple[pa.Table, pa.Table] | None:
-    """The rows of the two blocks of a task; one block that meets itself is given twice."""
-    table = table.combine_chunks()
-    block, one, two = (table[name].to_numpy() for name in ("block", "one", "two"))
-    if one[0] == two[0]:
-        return table, table
-    first = block == one[0]
-    return (table.filter(pa.array(first)), table.filter(pa.array(~first))) if first.any() and not first.all() else None
-
-
 def candidates(classes: DataFrame, least: float) -> DataFrame:
     """Links ``a, b`` that connect all vectors which may be similar, fewer than there are vectors in each band.
 
@@ -146,16 +104,11 @@ def candidates(classes: DataFrame, least: float) -> DataFrame:
     placed = signed.select("label", "width", "node", F.posexplode("keys").alias("band", "key"), "code", "factor", "levels", "step")
 
     def compare(table: pa.Table) -> pa.Table:
-        links = []
-        if found := halves(table):
-            left, right = found
-            near = open_pairs(left, right, least)
-            nodes = left["node"].to_numpy() if left is right else np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
-            links = [(nodes[a], nodes[b]) for a, b in spanning(near if left is right else both_ways(near))]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        found = halves(table)
+        return link_table(*found, open_pairs(*found, least)) if found else NO_LINKS
 
     group = ["label", "width", "band", "key"]
-    return in_blocks(placed, group).groupBy(*group, "one", "two").applyInArrow(compare, "a long, b long").distinct()
+    return in_blocks(placed, group, BLOCK).groupBy(*group, "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
 def exact_links(groups: DataFrame, least: float) -> DataFrame:
@@ -175,11 +128,8 @@ def exact_links(groups: DataFrame, least: float) -> DataFrame:
             at = np.flatnonzero(near[i])
             near[i, at] = others[at] @ rows[i] >= least
         nodes, copies = left["node"].to_numpy(), left["copies"].to_numpy()
-        if found[0] is found[1]:
-            near = near | near.T
-            np.fill_diagonal(near, False)
-        else:
-            near = both_ways(near)
+        near = whole(near, found[0] is found[1])
+        if found[0] is not found[1]:
             nodes, copies = np.concatenate([nodes, right["node"].to_numpy()]), np.concatenate([copies, right["copies"].to_numpy()])
         counts, links = near @ copies, spanning(near)
         return pa.table({
@@ -188,7 +138,7 @@ def exact_links(groups: DataFrame, least: float) -> DataFrame:
             "links": pa.array([*counts, *[0] * len(links)], pa.int64()),
         })
 
-    dealt = in_blocks(groups, ["component"])
+    dealt = in_blocks(groups, ["component"], BLOCK)
     return dealt.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long, links long")
 
 

@@ -79,7 +79,8 @@ def quality(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str]
     is 0.5. At most ``SAMPLE`` labelled documents are used.
     """
     known = F.broadcast(labelled(labels, "quality", learn, SAMPLE))
-    sample = docs.join(known, "doc_id").select(F.col("text").cast("string"), "label").persist()
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(known, "doc_id").select("text", "label").persist()
     weights = ridge(sample)
 
     def raw(texts: pa.Array) -> np.ndarray:

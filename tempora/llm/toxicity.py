@@ -122,6 +122,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str
     unlikely a count (made monotonic) is the score. Null and empty texts count as no window. Without
     labels every score is 0.5. At most ``SAMPLE`` labelled documents are used.
     """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = labelled(labels, "toxic", learn, SAMPLE).persist()
     held = docs.sparkSession.sparkContext.broadcast(dictionaries(docs, sample))
 

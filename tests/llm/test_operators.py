@@ -100,6 +100,29 @@ def test_near_duplicates_match_all_pairs(spark, docs, none):
     assert copies.near_duplicates(none).count() == 0
 
 
+def test_many_texts_just_under_the_limit(spark, monkeypatch):
+    """Made-up texts with a long passage in common and an ending of their own, some of which a few others share."""
+    monkeypatch.setattr(copies, "BLOCK", 60)
+    random = np.random.default_rng(6)
+    texts = []
+    for i in range(500):
+        ending = [f"own{i}x{n}" for n in range(9)]
+        if i % 7 == 0:
+            ending[:6] = [f"group{i % 5}x{n}" for n in range(6)]
+        texts.append((int(i), " ".join([*(f"common{n}" for n in range(60)), *ending])))
+    texts = [texts[i] for i in random.permutation(500)]
+    sets = [set(copies.shingles(text, 4).tolist()) for _, text in texts]
+    near = [(a, b) for a in range(500) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    label = {i: i for i, _ in texts}
+    for _ in range(5):
+        for a, b in near:
+            i, j = texts[a][0], texts[b][0]
+            label[i] = label[j] = min(label[i], label[j])
+    assert 50 < len(near) < 2000 and len(set(label.values())) > 400
+    rows = copies.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), size=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == label
+
+
 def test_automaton_matches_search_for_every_window():
     random = np.random.default_rng(2)
     for _ in range(200):
@@ -156,7 +179,8 @@ def test_toxicity_and_quality_learn_from_labels(spark, docs, none):
         words[7] = ("glorf" if i % 8 else "snarbly") if toxic else words[7]
         rows.append((i, " ".join(words) if good else " ".join(words).upper() + "!!!", toxic, good))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
-    texts, labels, learn = table.select("doc_id", "text"), table.drop("text"), F.col("doc_id") < 300
+    texts = table.select("doc_id", "text", F.lit("x").alias("label"))
+    labels, learn = table.drop("text"), F.col("doc_id") < 300
     for name, fit in (("toxic", toxicity), ("quality", quality)):
         score = fit(texts, labels, learn)
         scored = table.withColumn("score", score("text")).where("doc_id >= 300").collect()
