@@ -20,19 +20,22 @@ from tempora.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose quality score is under 0.3."""
     score = quality(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return docs.withColumn("_score", score("text")).where("_score >= 0.3").select(*docs.columns)
+    return docs.where(score("text") >= 0.3)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose toxicity score is 0.7 or more."""
     score = toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return docs.withColumn("_score", score("text")).where("_score < 0.7").select(*docs.columns)
+    return docs.where(score("text") < 0.7)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each group of near-duplicates."""
-    copied = copies.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(kept(copied), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates, also where ids repeat or are null."""
+    row = next(name for name in (f"row_{i}" for i in range(len(docs.columns) + 1)) if name not in docs.columns)
+    numbered = kept(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = copies.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    first = kept(groups.where("kept").select(F.col("doc_id").alias(row)))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
