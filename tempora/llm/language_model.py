@@ -31,7 +31,7 @@ def token(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 8 << 8 | xxhash.xxh3_64_intdigest(word[-2:]) & 0xFF
 
 
-TOKENS = Lookup(token)
+TOKENS = Lookup(token, 1_000_000)
 #: Closes every text; a line break is never part of a word.
 END = token(b"\n")
 

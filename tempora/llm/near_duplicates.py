@@ -109,19 +109,25 @@ def similar(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``node, n, hashes``: the whole shingle sets of the documents whose ids are ``wanted``."""
+
+    def full(ids: list, texts: list) -> dict:
+        sets = [shingles(text, size) for text in texts]
+        return {"node": pa.array(ids, pa.int64()), "n": [len(s) for s in sets], "hashes": pa.array([s.tobytes() for s in sets], pa.binary())}
+
+    # Rows that share an id are one document, with a set for each text.
+    texts = docs.join(wanted, "doc_id", "left_semi")
+    return kept(map_texts(texts, full, "node long, n long, hashes binary").where("n > 0"))
+
+
+def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` (with signatures) that are similar, first by signature and then by the full sets."""
     estimate = F.arrow_udf(maybe_similar, "boolean")
     exact = F.arrow_udf(lambda left, right: similar(left, right, percent), "boolean")
     pairs = kept(pairs.where(estimate("a_registers", "b_registers")).select("a", "b"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def full(ids: list, texts: list) -> dict:
-        sets = [shingles(text, size).tobytes() for text in texts]
-        return {"id": pa.array(ids, pa.int64()), "hashes": pa.array(sets, pa.binary())}
-
-    sets = kept(map_texts(docs.join(wanted, "doc_id", "left_semi"), full, "id long, hashes binary"))
-    found = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    hashes = sets.select("node", "hashes")
+    found = pairs.join(hashes.toDF("a", "left"), "a").join(hashes.toDF("b", "right"), "b")
     return found.where(exact("left", "right")).select("a", "b")
 
 
@@ -158,16 +164,12 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return counts.astype(np.int64)
 
 
-def links_between(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def links_between(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``a, b`` that connect the similar ``members`` (``node, component, group``) of each group.
 
     Rows that are in one component already are not compared.
     """
 
-    def full(ids: list, texts: list) -> dict:
-        sets = [shingles(text, size) for text in texts]
-        return {"node": pa.array(ids, pa.int64()), "n": [len(s) for s in sets], "hashes": pa.array([s.tobytes() for s in sets], pa.binary())}
-
     def compare(table: pa.Table) -> pa.Table:
         if not (found := halves(table)):
             return NO_LINKS
@@ -177,10 +179,7 @@ def links_between(docs: DataFrame, members: DataFrame, size: int, percent: int)
         apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
         return link_table(left, right, apart & (100 * counts >= percent * union))
 
-    texts = docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    # Rows that share an id are one document, with a set for each text.
-    rows = map_texts(texts, full, "node long, n long, hashes binary").where("n > 0").distinct().join(members, "node")
-    dealt = in_blocks(rows, ["group"], BLOCK, F.sum("n") / HASHES_HELD)
+    dealt = in_blocks(sets.join(members, "node"), ["group"], BLOCK, F.sum("n") / HASHES_HELD)
     return dealt.groupBy("group", "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -207,6 +206,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     bands = classes.where("id is not null").select("id", F.explode("keys").alias("key"))
     buckets = bands.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     shared = kept(bands.join(buckets.select("key"), "key"))
+    sets = full_sets(docs, shared.select(F.col("id").alias("doc_id")).distinct(), size)
 
     def with_registers(pairs: DataFrame) -> DataFrame:
         held = classes.select("id", "registers")
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         )
         met = grouped.join(hubs.where("low != high").select("key", "hub"), "key").where("component != hub.component")
         pairs = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        found = confirmed(docs, with_registers(pairs), size, percent)
+        found = confirmed(sets, with_registers(pairs), percent)
         links = kept(found if links is None else links.unionByName(found))
         groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
         grouped = kept(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = left.join(classes.select(F.col("id").alias("node"), "registers"), "node")
     apart = connected_components(maybe_linked(rows), "a", "b").withColumnRenamed("component", "group")
     members = kept(left.select("node", "component").distinct().join(apart, "node"))
-    links = links.unionByName(links_between(docs, members, size, percent))
+    links = links.unionByName(links_between(sets, members, percent))
 
     labels = kept(connected_components(links.unionByName(same), "a", "b"))
     # By their own ids, copies of one text are spread over all tasks.

@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tempora.llm.shared import kept
-from tempora.llm.words import CACHE_ENTRIES, map_texts
+from tempora.llm.words import map_texts
 
 END = b"\x01\x00\x00\x00"
+#: Encoded words that a worker keeps.
+WORDS_KEPT = 1_000_000
 #: Rows of one length that are numbered in one task.
 NUMBERED_TOGETHER = 20_000
 
@@ -45,7 +47,7 @@ class Encoder:
         known = self.words
         new = list({word for words in split if words for word in words if word not in known})
         coded = dict(zip(new, self.encode([word.decode("utf-8", "replace") for word in new])))
-        if len(known) + len(coded) <= CACHE_ENTRIES:
+        if len(known) + len(coded) <= WORDS_KEPT:
             known.update(coded)
             coded = known
         else:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Entries that a worker keeps of a lookup by word; later words are computed each time.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 200_000
 
 #: ASCII capitals to small letters; ASCII bytes other than letters and digits to blanks.
 ALPHANUMERIC = bytes(
