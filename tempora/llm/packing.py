@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tempora.llm.shared import kept
-from tempora.llm.words import map_texts
+from tempora.llm.words import map_texts, use_only
 
 END = b"\x01\x00\x00\x00"
 #: Encoded words that a worker keeps.
@@ -45,6 +45,7 @@ class Encoder:
         # Special tokens are found in the text as written, so texts that may hold one go as a whole.
         split = [None if "<|" in text else text.encode("utf-8", "replace").lower().split() for text in texts]
         known = self.words
+        use_only(known)
         new = list({word for words in split if words for word in words if word not in known})
         coded = dict(zip(new, self.encode([word.decode("utf-8", "replace") for word in new])))
         if len(known) + len(coded) <= WORDS_KEPT:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tempora.llm.calibration import isotonic, labelled
+from tempora.llm.words import use_only
 
 #: Labelled documents to learn from; random features; width of the Gaussian kernel; ridge penalty.
 SAMPLE, FEATURES, WIDTH, PENALTY = 20_000, 256, 0.5, 1e-3
@@ -48,6 +49,7 @@ def fourier(rows: np.ndarray) -> np.ndarray:
 
 
 def features(texts: pa.Array) -> np.ndarray:
+    use_only({})
     return fourier(np.array([statistics(text) for text in texts.to_pylist()]).reshape(len(texts), -1))
 
 

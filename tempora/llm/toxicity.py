@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tempora.llm.calibration import isotonic, labelled
-from tempora.llm.words import Lookup, map_texts, plain_words
+from tempora.llm.words import Lookup, map_texts, plain_words, use_only
 
 #: Labelled documents to learn from, and words in a dictionary.
 SAMPLE, DICTIONARY = 20_000, 5_000
@@ -128,6 +128,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str
 
     def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         toxic = toxic_windows(*held.value)
+        use_only(toxic)
         words = [set(plain_words(text)) for text in texts.to_pylist()]
         found = (sum(map(toxic.__getitem__, each)) for each in words)
         return np.fromiter(found, np.int64, len(words)), np.fromiter(map(len, words), np.int64, len(words))

@@ -33,6 +33,15 @@ class Lookup(dict):
 
 
 HASHES = Lookup(xxhash.xxh3_64_intdigest)
+#: The large cache that this worker used last.
+IN_USE: list[dict] = [HASHES]
+
+
+def use_only(cache: dict) -> None:
+    """Empties the large cache used before, if it was another: a worker runs tasks of one operator after another."""
+    if IN_USE[0] is not cache:
+        IN_USE[0].clear()
+        IN_USE[0] = cache
 
 
 def spaced_words(text: str | None) -> list[bytes]:
@@ -46,6 +55,7 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    use_only(HASHES)
     return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
 
 
