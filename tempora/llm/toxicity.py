@@ -129,9 +129,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> Callable[[str
     def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         toxic = toxic_windows(*held.value)
         use_only(toxic)
-        words = [set(plain_words(text)) for text in texts.to_pylist()]
-        found = (sum(map(toxic.__getitem__, each)) for each in words)
-        return np.fromiter(found, np.int64, len(words)), np.fromiter(map(len, words), np.int64, len(words))
+        counts = np.zeros((2, len(texts)), np.int64)
+        for i, text in enumerate(texts):
+            words = set(plain_words(text.as_py()))
+            counts[:, i] = sum(map(toxic.__getitem__, words)), len(words)
+        return counts[0], counts[1]
 
     count = F.arrow_udf(lambda texts: pa.StructArray.from_arrays([*map(pa.array, windows(texts))], ["found", "words"]), "found long, words long")
     counted = docs.join(F.broadcast(sample), "doc_id").select("label", count("text").alias("windows"))
