@@ -6,21 +6,42 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Notices by the licence's short identifier, as projects usually write them.
+#: Names of the Creative Commons licences by what they ask for.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Names of the GNU licences and the versions of each.
+GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+#: Notices by the licence's short identifier, as projects usually write them. An identifier that others
+#: continue, as ``GPL`` does for ``GPL-3.0``, is a family: its notices don't tell the version.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # The disclaimer follows the second condition only where there is no third one.
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+for _short, (_name, _versions) in GNU.items():
+    TEMPLATES.append((_short, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"))
+    for _version in _versions:
+        _id = f"{_short}-{_version}" if "." in _version else f"{_short}-{_version}.0"
+        TEMPLATES += [
+            (_id, f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+            (_id, f"GNU {_name} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version"),
+        ]
+for _short, _name in CREATIVE_COMMONS.items():
+    TEMPLATES += [(f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}.") for _version in ("2.0", "2.5", "3.0", "4.0")]
+    TEMPLATES += [
+        (f"CC-{_short}-3.0", f"licensed under a Creative Commons {_name} 3.0 Unported License"),
+        (f"CC-{_short}-4.0", f"licensed under a Creative Commons {_name} 4.0 International License"),
+    ]
 #: What separates words.
 GAP = r"[^\p{L}\p{N}]+"
 
@@ -56,7 +77,11 @@ def best_window(pairs: Column, at: Column, after: Column, template: Column, leas
     def compared(first: Column, last: Column) -> Column:
         run = F.array_distinct(F.slice(pairs, first, last - first + 1))
         dice = 2 * F.size(F.array_intersect(run, template["pairs"])) / (F.size(run) + F.size(template["pairs"]))
-        return F.struct((-dice).alias("unlike"), template["license"].alias("license"), first.alias("first"), last.alias("last"))
+        dice = F.when(F.size(F.array_except(template["version"], run)) == 0, dice).otherwise(0.0)
+        return F.struct(
+            template["family"].alias("family"), (-dice).alias("unlike"), template["license"].alias("license"),
+            first.alias("first"), last.alias("last"),
+        )
 
     def ending(first: Column) -> Column:
         ends = F.filter(places, lambda i: (i >= at) & (i < first + template["reach"]))
@@ -71,8 +96,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
 
     A passage is any run of words, also over line breaks or within a paragraph; ``passage`` is the line
     in which it begins, from 1. Its likeness to a template is the Dice coefficient of their distinct word
-    bigrams, ``least`` or more. Of passages that overlap the most similar one counts, the first by
-    identifier among equals. Null and empty texts have no bigrams and give no rows; repeated rows give
+    bigrams, ``least`` or more, and it has all bigrams of the template that hold a digit, so no version is
+    guessed. Of passages that overlap the most similar one counts, the first by identifier among equals,
+    and a family only where no other licence is found. Null and empty texts have no bigrams and give no rows; repeated rows give
     theirs each; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -80,6 +106,7 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     known = given.select("license", F.array_distinct(bigrams(words(F.col("text")))).alias("pairs")).where(F.size("pairs") > 0).collect()
     if not known:
         return docs.select("doc_id", F.lit(0).alias("passage"), F.lit("").alias("license"), F.lit(0.0).alias("dice")).limit(0)
+    names = {name for name, _ in known}
     ratio = least / (2 - least)
     anchors, options = set(), []
     for name, pairs in known:
@@ -88,11 +115,13 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
         anchors.update(sorted(pairs, key=lambda pair: (-len(pair), pair))[: len(pairs) - shared + 1])
         reach = math.floor(len(pairs) / ratio + 1e-9)
         options.append(F.struct(
-            F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(shared).alias("shared"), F.lit(reach).alias("reach"),
+            F.lit(name).alias("license"), F.lit(any(other.startswith(f"{name}-") for other in names)).alias("family"),
+            F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(shared).alias("shared"), F.lit(reach).alias("reach"),
+            F.array(*(F.lit(pair) for pair in pairs if any(map(str.isdigit, pair)))).cast("array<string>").alias("version"),
         ))
 
-    # Few texts have a rare bigram of a template; only those are taken apart.
-    any_anchor = "|".join(pair.replace(" ", GAP) for pair in sorted(anchors))
+    # Few texts have a rare bigram of a template; only those are taken apart. Looking at the starts of words alone is quicker.
+    any_anchor = r"(?<![\p{L}\p{N}])(?:" + "|".join(pair.replace(" ", GAP) for pair in sorted(anchors)) + ")"
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.lower("text").rlike(any_anchor))
     texts = once(texts, "pairs", bigrams(words(F.col("text"))))
     numbered = F.transform("pairs", lambda pair, i: F.when(pair.isin(sorted(anchors)), i + 1))

@@ -2,8 +2,10 @@
 
 import collections
 import datetime as dt
+import itertools
 import math
 import os
+import random
 import textwrap
 
 import numpy as np
@@ -291,10 +293,63 @@ def test_license_notices_within_longer_texts(spark):
               (5, "The MIT license of the city was under review.")]
     found = license_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.passage, r.license) for r in found) == [
-        (0, 41, "MIT"), (1, 41, "BSD-3-Clause"), (2, 41, "GPL-3.0"), (3, 1, "MIT"), (4, 1, "CC-BY-4.0"), (4, 1, "MIT"),
+        (0, 41, "MIT"), (1, 41, "BSD"), (2, 42, "GPL-3.0"), (3, 1, "MIT"), (4, 1, "CC-BY-4.0"), (4, 1, "MIT"),
     ]
 
 
+GNU_HEADER = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+                  "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                  "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+                  "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. {}"
+                  "This software is provided by the copyright holders and contributors \"as is\".")
+THIRD_CONDITION = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                   "products derived from this software without specific prior written permission. ")
+
+
+@pytest.mark.parametrize("text,licenses", [
+    (GNU_HEADER.format("General", 2), ["GPL-2.0"]), (GNU_HEADER.format("General", 3), ["GPL-3.0"]),
+    (GNU_HEADER.format("Lesser General", "2.1"), ["LGPL-2.1"]), (GNU_HEADER.format("Affero General", 3), ["AGPL-3.0"]),
+    (GNU_HEADER.format("General", 1), ["GPL"]), (GNU_HEADER.split(" as published")[0].format("Affero General"), ["AGPL"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    (BSD_CONDITIONS.format(""), ["BSD", "BSD-2-Clause"]), (BSD_CONDITIONS.format(THIRD_CONDITION), ["BSD", "BSD-3-Clause"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", ["ISC"]),
+    ("Licensed under CC BY 3.0", ["CC-BY-3.0"]), ("Licensed under CC BY-NC-SA 9.0", []),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+])
+def test_notices_name_the_version_that_they_state(spark, text, licenses):
+    """The wording of well-known licences; made-up versions are never taken for a real one."""
+    found = license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted(r.license for r in found) == licenses
+
+
+def test_license_notices_match_all_windows(spark):
+    """Made-up texts of few words against every run of words."""
+    draw = random.Random(8)
+    templates = [("A-1.0", "a b c d 1 0"), ("A", "a b c d"), ("B", "b c a d b a c")]
+    texts = [" ".join(draw.choice("abcd10") for _ in range(draw.randrange(14))) for _ in range(150)]
+    pairs = lambda words: set(zip(words, words[1:]))
+    want = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = []
+        for name, template in templates:
+            asked = pairs(template.split())
+            version = {pair for pair in asked if "0" in pair or "1" in pair}
+            for first, last in itertools.combinations(range(len(words)), 2):
+                run = pairs(words[first:last + 1])
+                dice = 2 * len(run & asked) / (len(run) + len(asked))
+                if dice >= 0.8 and version <= run:
+                    runs.append((name == "A", -dice, name))
+        if runs:
+            want[i] = min(runs)[1:]
+    got = {}
+    for r in license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates, 0.8).collect():
+        got[r.doc_id] = min(got.get(r.doc_id, (0, "")), (-r.dice, r.license), key=lambda run: (run[1] in ("", "A"), run))
+    assert got == want and len(want) > 5
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "bad.example", day(5), True), ("spam", "bad.example", day(9), False), ("spam", None, day(1), True)]
