@@ -58,6 +58,7 @@ JOBS: dict[str, Job] = {
     "overloaded_server_hours": Job(monitoring.overloaded_server_hours),
     "unbalanced_cpu_days": Job(monitoring.unbalanced_cpu_days),
     "sensor_daily_summary": Job(monitoring.sensor_daily_summary, "parquet"),
+    "sensor_hourly_series": Job(monitoring.sensor_hourly_series, "parquet"),
     "sensor_profiles": Job(monitoring.sensor_profiles, "parquet"),
     "sensor_profile_clusters": Job(monitoring.sensor_profile_clusters, "parquet"),
     "server_model_load": Job(monitoring.server_model_load, "parquet"),
@@ -123,6 +124,8 @@ JOBS: dict[str, Job] = {
     "server_patches_new_in_2019": Job(patches.server_patches_new_in_2019, "parquet"),
     "server_patch_backlog": Job(patches.server_patch_backlog, "parquet"),
     "server_load_before_patch": Job(patches.server_load_before_patch, "parquet"),
+    "server_version_history": Job(patches.server_version_history, "parquet"),
+    "patch_search": Job(patches.patch_search, "parquet"),
     "application_patch_lag": Job(patches.application_patch_lag, "parquet"),
     # commits
     "contributors_with_more_commits": Job(commits.contributors_with_more_commits),

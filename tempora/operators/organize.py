@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Positions of one group of identical rows are generated in chunks of this size,
 # so even a row repeated billions of times is expanded by many tasks.
 POSITION_CHUNK = 1_000_000
+# Buckets of a shuffle whose sizes are summed together.
+BLOCK = 1024
 
 
 def bin_rows(df: DataFrame, rules: Sequence[tuple[str, Column]], default: str,
@@ -44,13 +46,14 @@ def sample_rows(df: DataFrame, id_col: str, fraction: float, seed: int) -> DataF
     return df.where(F.pmod(row_hash(seed, [id_col]), F.lit(scale)) < F.lit(threshold))
 
 
-def shuffle_rows(df: DataFrame, seed: int, buckets: int = 4096, position: str = "position") -> DataFrame:
+def shuffle_rows(df: DataFrame, seed: int, buckets: int = 1 << 20, position: str = "position") -> DataFrame:
     """All rows in a seeded random order, numbered 1..n.
 
     Distinct rows are counted first (identical rows collapse into one row and
     a multiplicity, so a huge group of copies is cheap), spread over
     ``buckets`` hash buckets, ranked inside each bucket, and offset by the
-    sizes of the earlier buckets. The order depends only on the seed and the
+    sizes of the earlier buckets, which are summed within blocks of buckets and
+    then over the blocks. The order depends only on the seed and the
     row values, never on the input partitioning.
     """
     cols = df.columns
@@ -61,10 +64,15 @@ def shuffle_rows(df: DataFrame, seed: int, buckets: int = 4096, position: str =
     w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = counted.withColumn("_before_in", F.coalesce(F.sum("_copies").over(w_in), F.lit(0)))
     sizes = counted.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
-    # One row per bucket: a bounded table, so a single ordered window is cheap.
-    w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(w_b), F.lit(0)).alias("_offset"))
-    placed = within.join(F.broadcast(offsets), "_bucket").withColumn(
+    sizes = sizes.withColumn("_block", F.floor(F.col("_bucket") / BLOCK))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = F.sum("_size").over(earlier.partitionBy("_block").orderBy("_bucket"))
+    # One row per block, so a single ordered window is cheap.
+    blocks = sizes.groupBy("_block").agg(F.sum("_size").alias("_total")).select(
+        "_block", F.coalesce(F.sum("_total").over(earlier.orderBy("_block")), F.lit(0)).alias("_before_block"))
+    offsets = sizes.withColumn("_in_block", F.coalesce(in_block, F.lit(0))).join(F.broadcast(blocks), "_block").select(
+        "_bucket", (F.col("_before_block") + F.col("_in_block")).alias("_offset"))
+    placed = within.join(offsets, "_bucket").withColumn(
         "_first", F.col("_offset") + F.col("_before_in") + 1)
     chunks = placed.select(
         *cols, "_first", "_copies",

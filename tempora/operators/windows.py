@@ -200,3 +200,34 @@ def latest_before(events: DataFrame, readings: DataFrame, keys: Keys, day: str,
     before = Window.partitionBy(*k).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     carried = days.withColumn("_before", F.last(value, ignorenulls=True).over(before)).where("_asked")
     return events.join(carried.select(*k, day, F.col("_before").alias(value)), [*k, day], "left")
+
+
+def new_bests(df: DataFrame, keys: Keys, order: str, value: str, until: str = "until") -> DataFrame:
+    """The rows whose ``value`` exceeds all earlier ones of their key, each with the ``order`` of the next such row.
+
+    ``df`` holds one row per key and ``order``. ``until`` is null on a key's last row.
+    """
+    k = _keys(keys)
+    in_order = Window.partitionBy(*k).orderBy(order)
+    before = F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rising = df.withColumn("_before", before).where(F.col("_before").isNull() | (F.col(value) > F.col("_before")))
+    return rising.drop("_before").withColumn(until, F.lead(order).over(in_order))
+
+
+def fill_short_gaps(df: DataFrame, keys: Keys, index: str, values: Sequence[str], max_gap: int,
+                    filled: str = "filled") -> DataFrame:
+    """Add the missing periods between two that are at most ``max_gap`` apart, with values on the line between theirs.
+
+    ``df`` holds one row per key and period, the period as an integer index. ``filled`` tells the new rows.
+    """
+    k = _keys(keys)
+    in_order = Window.partitionBy(*k).orderBy(index)
+    following = F.lead(F.struct(index, *values)).over(in_order)
+    gap = F.col("_next")[index] - F.col(index)
+    steps = F.when(gap <= max_gap, gap).otherwise(1)
+    spread = df.withColumn("_next", following).withColumn("_gap", gap) \
+        .withColumn("_step", F.explode(F.sequence(F.lit(0).cast("long"), steps.cast("long") - 1)))
+    on_line = {v: F.when(F.col("_step") == 0, F.col(v)).otherwise(
+        F.col(v) + (F.col("_next")[v] - F.col(v)) * F.col("_step") / F.col("_gap")) for v in values}
+    return spread.withColumns({**on_line, index: F.col(index) + F.col("_step"), filled: F.col("_step") > 0}) \
+        .drop("_next", "_gap", "_step")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.dates import hour_of, month_range, period
 from tempora.operators.aggregates import unbalanced_days
+from tempora.operators.windows import fill_short_gaps
 from tempora.plans.feeds import CLIMATE_CTE, PERFORMANCE_CTE, load_climate_feed, load_performance_feed
 from tempora.sources.storage import checkpoint_root
 from tempora.sources.tables import read_table
@@ -197,3 +198,33 @@ def sensor_profile_clusters(spark: SparkSession, tables: str, k: int = 3, seed:
                          .cast("int").alias("cluster"))
     return labelled.join(F.broadcast(ranks), "_c").select(
         "sensor_id", "cluster", "n_readings", "mean_wind", "mean_rain")
+
+
+def sensor_hourly_series(spark: SparkSession, tables: str, max_gap: int = 24) -> DataFrame:
+    """Readings and mean rain and wind per sensor and clock hour, as an even series.
+
+    Hours without readings between two hours at most ``max_gap`` apart get values on the straight
+    line between theirs; longer gaps stay empty. Hours are counted since 1970 without a time zone,
+    and a sensor has at most one row an hour before its gaps are looked for.
+    """
+    number = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.col("hour")
+    hourly = _climate(spark, tables).groupBy("sensor_id", number.alias("number")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("precipitation").alias("precipitation"), F.avg("wind_speed").alias("wind_speed"))
+    series = fill_short_gaps(hourly, "sensor_id", "number", ["precipitation", "wind_speed"], max_gap)
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("number").cast("int"))
+    return series.select("sensor_id", start.alias("hour"), F.when(F.col("filled"), 0).otherwise(F.col("n")).alias("n_readings"),
+                         "precipitation", "wind_speed")
+
+
+SENSOR_HOURLY_SERIES_SQL = CLIMATE_CTE + """,
+hourly AS (
+  SELECT sensor_id, date_trunc('hour', ts) AS hour, count(*) AS n, avg(precipitation) AS rain, avg(wind_speed) AS wind
+  FROM climate GROUP BY 1, 2),
+gaps AS (
+  SELECT a.*, b.hour AS later, b.rain AS later_rain, b.wind AS later_wind, date_diff('hour', a.hour, b.hour) AS gap
+  FROM hourly a JOIN hourly b ON b.sensor_id = a.sensor_id
+    AND b.hour = (SELECT min(c.hour) FROM hourly c WHERE c.sensor_id = a.sensor_id AND c.hour > a.hour))
+SELECT sensor_id, hour, n::BIGINT AS n_readings, rain AS precipitation, wind AS wind_speed FROM hourly
+UNION ALL
+SELECT sensor_id, hour + to_hours(i::INTEGER), 0, rain + (later_rain - rain) * i / gap, wind + (later_wind - wind) * i / gap
+FROM gaps, range(1, 24) t(i) WHERE gap <= 24 AND i < gap"""

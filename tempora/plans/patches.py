@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tempora.operators.aggregates import (compare_periods, conditional_counts, c
                                           head_to_head, inverted_index)
 from tempora.operators.filters import expand_windows
 from tempora.operators.joins import anti_join, lookup_join
-from tempora.operators.windows import consecutive_periods, latest_before
+from tempora.operators.search import new_index_folder, search, store_index
+from tempora.operators.windows import consecutive_periods, latest_before, new_bests
 from tempora.sources.feeds import parse_feed
 from tempora.sources.tables import read_table
 
@@ -409,3 +412,66 @@ latest AS (
 SELECT a.server_id, a.patch_id, a.date, l.load[1] AS reading_ts, l.load[2] AS cpu, l.load[3] AS ram
 FROM server_patches a LEFT JOIN latest l ON a.server_id = l.server_id AND a.date = l.date
 """
+
+
+def server_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The patch version of each application on every server, as periods without gaps.
+
+    A server's version is the patch released latest among those applied so far. Applications are
+    reduced to each patch's first one and then to one row per day before they are put in order.
+    """
+    patches = _patches(spark, tables).select("patch_id", "application", F.col("date").alias("released"))
+    first = _applied(spark, tables).groupBy("server_id", "patch_id").agg(F.min("date").alias("valid_from"))
+    daily = first.join(patches, "patch_id").groupBy("server_id", "application", "valid_from").agg(
+        F.max(F.struct("released", "patch_id")).alias("version"))
+    periods = new_bests(daily, ["server_id", "application"], "valid_from", "version", "valid_to")
+    return periods.select("server_id", "application", "version.patch_id", "valid_from", "valid_to")
+
+
+SERVER_VERSION_HISTORY_SQL = """
+WITH applied AS (
+  SELECT a.server_id, p.application, a.date, p.date AS released, p.patch_id
+  FROM server_patches a JOIN software_patches p ON a.patch_id = p.patch_id),
+versions AS (
+  SELECT d.server_id, d.application, d.date, max((a.released, a.patch_id)) AS version
+  FROM (SELECT DISTINCT server_id, application, date FROM applied) d
+  JOIN applied a ON a.server_id = d.server_id AND a.application = d.application AND a.date <= d.date GROUP BY 1, 2, 3),
+periods AS (SELECT server_id, application, version[2] AS patch_id, min(date) AS valid_from FROM versions GROUP BY 1, 2, 3)
+SELECT *, lead(valid_from) OVER (PARTITION BY server_id, application ORDER BY valid_from) AS valid_to FROM periods
+"""
+
+
+def patch_search(spark: SparkSession, tables: str, queries: Sequence[str] = ("security overflow", "memory leak"),
+                 k: int = 10, index: str | None = None) -> DataFrame:
+    """The ``k`` patches whose descriptions match each query best, best first.
+
+    ``index`` is a folder that ``index_patches`` wrote; without one, a new index is stored first.
+    """
+    if index is None:
+        index = new_index_folder(spark)
+        index_patches(spark, tables, index)
+    found = search(spark, index, queries, k)
+    return found.select("query", "rank", F.col("id").alias("patch_id"), "score")
+
+
+def index_patches(spark: SparkSession, tables: str, folder: str) -> None:
+    """Store the search index of the patch descriptions in ``folder``, which must be new."""
+    store_index(_patches(spark, tables), "patch_id", "description", folder)
+
+
+PATCH_SEARCH_SQL = r"""
+WITH texts AS (
+  SELECT patch_id, list_filter(regexp_split_to_array(coalesce(description, ''), '[ \t\n\x0B\f\r]+'), lambda w: w != '') AS words
+  FROM software_patches),
+totals AS (SELECT count(*) AS n_texts, avg(len(words)) AS mean_length FROM texts),
+asked(query, word) AS (VALUES ('security overflow', 'security'), ('security overflow', 'overflow'), ('memory leak', 'memory'), ('memory leak', 'leak')),
+found AS (
+  SELECT query, word, patch_id, len(words) AS length, len(list_filter(words, lambda w: w = word)) AS n
+  FROM texts, asked WHERE list_contains(words, word)),
+weighed AS (SELECT *, count(*) OVER (PARTITION BY query, word) AS d FROM found),
+scored AS (
+  SELECT query, patch_id, round(sum(ln(1 + (n_texts - d + 0.5) / (d + 0.5)) * 2.2 * n / (n + 0.3 + 0.9 * length / mean_length)), 6) AS score
+  FROM weighed, totals GROUP BY 1, 2)
+SELECT query, (row_number() OVER (PARTITION BY query ORDER BY score DESC, patch_id))::INTEGER AS rank, patch_id, score
+FROM scored QUALIFY rank <= 10
+"""

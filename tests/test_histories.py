@@ -11,7 +11,8 @@ import pytest
 
 from tempora.jobs import run_job
 from tempora.operators.pairs import items_in_common
-from tempora.plans import books, feeds, patches, robots, stocks
+from tempora.operators.search import new_index_folder
+from tempora.plans import books, feeds, monitoring, patches, robots, stocks
 from tests.compare import data_dir
 from tests.tables import d, make_tables, ts
 
@@ -130,3 +131,39 @@ def test_feeds_from_text_folders(spark):
     assert spark.read.parquet(f"{root}/out").count() == len(want)
     with pytest.raises(ValueError, match="unknown feeds"):
         run_job(spark, "load_feed_folders", root, f"{root}/more", {"weather": root})
+
+
+def test_versions_change_only_with_newer_releases(spark):
+    t = make_tables(
+        spark,
+        software_patches=[("p1", d("2017-01-01"), "A", ""), ("p2", d("2017-05-01"), "A", ""), ("p3", d("2017-05-01"), "A", ""),
+                          ("q", d("2017-01-01"), "B", "")],
+        server_patches=[("s", "p1", d("2017-02-01")), ("s", "p1", d("2017-02-01")), ("s", "p3", d("2017-04-01")),
+                        ("s", "p2", d("2017-06-01")), ("s", "p1", d("2017-07-01")), ("s", "p3", d("2017-08-01")),
+                        ("s", "unknown", d("2017-03-01")), ("s ", "q", d("2017-03-01")),
+                        ("t", "p1", d("2017-03-01")), ("t", "p2", d("2017-03-01"))])
+    assert sorted(map(tuple, patches.server_version_history(spark, t).collect()), key=str) == [
+        ("s ", "B", "q", d("2017-03-01"), None), ("s", "A", "p1", d("2017-02-01"), d("2017-04-01")),
+        ("s", "A", "p3", d("2017-04-01"), None), ("t", "A", "p2", d("2017-03-01"), None)]
+
+
+def test_hourly_series_fills_gaps_up_to_the_limit(spark):
+    lines = ["s,2018/03/25,00:10,0,1", "s,2018/03/25,00:50,2,3", "s,2018/03/25,03:00,4,8", "s,2018/03/25,07:00,1,1",
+             "s,2018/03/25,04:00 ,9,9", "t,2018/03/25,05:00,1,1"]
+    t = make_tables(spark, feed_lines=[("climate", line) for line in lines])
+    got = sorted((r[0], r[1].hour, *r[2:]) for r in monitoring.sensor_hourly_series(spark, t, max_gap=3).collect())
+    assert got == [("s", 0, 2, 1.0, 2.0), ("s", 1, 0, 2.0, 4.0), ("s", 2, 0, 3.0, 6.0), ("s", 3, 1, 4.0, 8.0),
+                   ("s", 7, 1, 1.0, 1.0), ("t", 5, 1, 1.0, 1.0)]
+
+
+def test_search_reads_only_the_stored_index(spark):
+    text = lambda i, words: (i, d("2017-01-01"), "A", words)
+    t = make_tables(spark, software_patches=[
+        text("a", "leak"), text("b", "leak"), text("c", "leak leak of memory"), text("d", ""), text("e", None), text("f", "Leak, memory.")])
+    index = new_index_folder(spark)
+    patches.index_patches(spark, t, index)
+    found = patches.patch_search(spark, "no such folder", ["leak", "leak", "memory  leak leak", " ", "absent"], 2, index).collect()
+    assert sorted((r.query, r["rank"], r.patch_id) for r in found) == [
+        ("leak", 1, "a"), ("leak", 2, "b"), ("memory  leak leak", 1, "c"), ("memory  leak leak", 2, "a")]
+    empty = make_tables(spark, software_patches=[])
+    assert patches.patch_search(spark, empty).count() == 0 and patches.patch_search(spark, t, []).count() == 0
