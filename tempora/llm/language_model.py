@@ -137,17 +137,24 @@ class Model:
     def log_probabilities(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Natural logarithms of the probabilities, which add up to 1 after any context.
 
-        The sum over all symbols is taken once for each distinct context.
+        A score is a sum of one term for each place of the context, so matrix products give the terms of all
+        pairs of symbols, and their exponentials multiply to that of the score. The sum over all symbols is
+        taken once for each distinct context.
         """
+        terms = (self.weights[:, None] * self.input) @ self.output.T
+        terms[0] += self.bias
+        most = terms.max(2)
+        powers = np.exp((terms - most[:, :, None]).astype(np.float64))
         keys = before @ SYMBOLS ** np.arange(CONTEXT)
         _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        totals = np.empty(len(first), np.float32)
-        for start in range(0, len(first), 4096):
-            scores = self.contexts(before[first[start : start + 4096]]) @ self.output.T + self.bias
-            most = scores.max(1, keepdims=True)
-            scores -= most
-            totals[start : start + 4096] = np.log(np.exp(scores, out=scores).sum(1)) + most[:, 0]
-        return np.einsum("ij,ij->i", self.contexts(before), self.output[symbols]) + self.bias[symbols] - totals[at]
+        totals = np.empty(len(first))
+        for start in range(0, len(first), 512):
+            past = before[first[start : start + 512]]
+            product = powers[0][past[:, 0]]
+            for i in range(1, CONTEXT):
+                product *= powers[i][past[:, i]]
+            totals[start : start + 512] = np.log(product.sum(1)) + sum(most[i][past[:, i]] for i in range(CONTEXT))
+        return sum(terms[i][before[:, i], symbols] for i in range(CONTEXT)) - totals[at]
 
 
 def summed(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
