@@ -2,37 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-# Large groups that one bit mask can hold.
-MASK_BITS = 62
+# Items are dealt into at least this many blocks; every two blocks are compared in one step.
+BLOCKS = 16
+# Rows that one step may hold on average; more blocks keep larger inputs below it.
+STEP_ROWS = 10_000_000
+# Pairs that are counted at once, and cells of the table of their counts.
+COUNTED = 1_000_000
 
 
 def items_in_common(df: DataFrame, group: str, item: str, min_groups: int,
                     names: tuple[str, str, str] = ("item_a", "item_b", "n_groups")) -> DataFrame:
     """Pairs of different items that at least ``min_groups`` groups hold both of, with their number.
 
-    Pairing the items of a group costs the square of its size, so the
-    ``min_groups - 1`` largest groups are set aside: a pair that qualifies is
-    also in some other group. Pairs are made from those others alone, and a
-    bit mask per item tells how many of the large groups hold both. Items in
-    too few groups are dropped before. Repeated rows and nulls do not count.
+    Pairing the items of a group costs the square of its size, so pairs are never
+    shuffled: the items are dealt into blocks, each row is sent once for every
+    block that its item is compared with, and all groups of a pair meet where it
+    is counted. Items in too few groups are dropped before. Repeated rows and
+    nulls do not count.
     """
+    blocks = max(BLOCKS, -(-2 * df.count() // STEP_ROWS))
     held = df.select(group, item).dropna().distinct()
     common = held.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
     held = held.join(common.select(item), item, "left_semi")
-    sizes = held.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.orderBy(F.desc("n"), group).limit(min(min_groups - 1, MASK_BITS))
-    # At most MASK_BITS rows are gathered to number them.
-    large = large.agg(F.collect_list(group).alias("groups")).select(F.posexplode("groups").alias("bit", group))
-    masks = held.join(large, group).groupBy(item).agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-    rest = held.join(large, group, "left_anti").join(masks, item, "left").select(
-        group, item, F.coalesce("mask", F.lit(0).cast("long")).alias("mask"))
-    a, b = rest.alias("a"), rest.alias("b")
-    pairs = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"a.{item}") < F.col(f"b.{item}")))
-    # The masks belong to the items, so grouping by them splits no pair.
-    counted = pairs.groupBy(F.col(f"a.{item}").alias(names[0]), F.col(f"b.{item}").alias(names[1]),
-                            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("both")).agg(F.count(F.lit(1)).alias("n"))
-    total = F.col("n") + F.bit_count("both")
-    return counted.select(names[0], names[1], total.alias(names[2])).where(F.col(names[2]) >= min_groups)
+    block = F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
+    sent = held.select(F.col(group).alias("group"), F.col(item).alias("item"), block.alias("block"),
+                       F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    sent = sent.select("group", "item", (F.col("block") <= F.col("other")).alias("first"),
+                       (F.col("block") >= F.col("other")).alias("second"),
+                       (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("step"))
+    kind = df.schema[item].dataType
+    schema = StructType([StructField(names[0], kind), StructField(names[1], kind), StructField(names[2], LongType())])
+    return sent.groupBy("step").applyInArrow(_counter(min_groups, names), schema)
+
+
+def _counter(min_groups: int, names: tuple[str, str, str]) -> Callable[[pa.Table], pa.Table]:
+    """Counts the groups of all pairs of an item marked ``first`` and one marked ``second``."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        groups = rows["group"].dictionary_encode().combine_chunks()
+        items = rows["item"].dictionary_encode().combine_chunks()
+        # Items are numbered in their own order.
+        order = pc.array_sort_indices(items.dictionary)
+        known, n = items.dictionary.take(order), len(order)
+        number = np.empty(n, np.int32)
+        number[order.to_numpy()] = np.arange(n)
+        held, of = number[items.indices.to_numpy()], groups.indices.to_numpy()
+        first, second = (rows[side].to_numpy() for side in ("first", "second"))
+        one_block = bool((first & second).any())
+
+        # The second items of each group, side by side.
+        at = np.flatnonzero(second)
+        at = at[np.argsort(of[at], kind="stable")]
+        partners, starts = held[at], np.searchsorted(of[at], np.arange(len(groups.dictionary) + 1))
+        # The groups of each first item, side by side, and the pairs they give.
+        at = np.flatnonzero(first)
+        at = at[np.argsort(held[at], kind="stable")]
+        item, start, size = held[at], starts[of[at]], np.diff(starts)[of[at]]
+        rows_before = np.searchsorted(item, np.arange(n + 1))
+        pairs_before = np.append(0, np.cumsum(size))[rows_before]
+
+        found, low = [], 0
+        while low < n:
+            high = min(np.searchsorted(pairs_before, pairs_before[low] + COUNTED, "right") - 1, low + COUNTED // n, n)
+            high = max(high, low + 1)
+            part = slice(rows_before[low], rows_before[high])
+            many = size[part]
+            at = np.arange(many.sum()) + np.repeat(start[part] - np.cumsum(many) + many, many)
+            counts = np.bincount(np.repeat((item[part] - low) * n, many) + partners[at])
+            cells = np.flatnonzero(counts >= max(min_groups, 1))
+            a, b = cells // n + low, cells % n
+            if one_block:  # its pairs meet in both orders
+                a, b, cells = a[a < b], b[a < b], cells[a < b]
+            pair = known.take(pa.array(np.minimum(a, b))), known.take(pa.array(np.maximum(a, b)))
+            found.append(pa.table([*pair, pa.array(counts[cells])], names=list(names)))
+            low = high
+        return pa.concat_tables(found)
+
+    return count

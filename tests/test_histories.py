@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 import tempfile
 
 import pytest
 
 from tempora.jobs import run_job
+from tempora.operators import pairs
 from tempora.operators.pairs import items_in_common
 from tempora.operators.search import new_index_folder
 from tempora.plans import books, feeds, monitoring, patches, robots, stocks
@@ -40,6 +42,17 @@ def test_items_in_common_match_all_pairs(spark, least):
     assert _rows(items_in_common(df, "group_id", "item", least)) == sorted(want)
 
 
+@pytest.mark.parametrize("step_rows", [200, 10_000_000])
+def test_items_in_common_of_large_groups_never_shuffle_pairs(spark, monkeypatch, step_rows):
+    """Ten groups of the same 200 items have 19,900 pairs; only their 2,000 rows are dealt anew."""
+    monkeypatch.setattr(pairs, "STEP_ROWS", step_rows)
+    df = spark.range(2000).selectExpr("id % 10 AS group_id", "id div 10 AS item")
+    common = items_in_common(df, "group_id", "item", 5)
+    plan = common._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange.*\bitem#.*\bitem#", plan)
+    assert _rows(common) == [(a, b, 10) for a, b in itertools.combinations(range(200), 2)]
+
+
 def test_volatility_needs_enough_returns_and_skips_bad_prices(spark):
     day = lambda n, price, time="10:00", stock="S": (stock, d(f"2016-01-{n:02}"), time, price)
     t = make_tables(spark, stock_prices=[
