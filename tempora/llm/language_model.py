@@ -24,6 +24,8 @@ FREQUENT = 500_000
 #: Documents on which the driver trains the common starting point.
 START_DOCUMENTS = 500
 SMOOTHING = 0.1
+#: Numbers of the vectors' elements.
+CELLS = np.arange(SYMBOLS * SIZE).reshape(SYMBOLS, SIZE)
 
 
 def token(word: bytes) -> int:
@@ -106,30 +108,32 @@ class Model:
         self.bias = self.values[-SYMBOLS:]
         self.steps = np.full(len(self.values), 1e-2, np.float32)
 
-    def contexts(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.weights[i] * self.input[before[:, i]] for i in range(CONTEXT))
-
     def train(self, symbols: np.ndarray, before: np.ndarray, random: np.random.Generator) -> None:
         """One pass over the tokens: tell each from noise words drawn by their overall shares."""
         chance = np.log(NOISE * self.shares).astype(np.float32)
         cumulative = np.cumsum(self.shares)
+        places = np.ascontiguousarray(before.T)
         for start in range(0, len(symbols), BATCH):
-            word, past = symbols[start : start + BATCH], before[start : start + BATCH]
+            word, past = symbols[start : start + BATCH], places[:, start : start + BATCH]
             noise = np.minimum(np.searchsorted(cumulative, random.random(NOISE)), SYMBOLS - 1)
-            context = self.contexts(past)
-            real = (context * self.output[word]).sum(1) + self.bias[word] - chance[word]
-            false = context @ self.output[noise].T + self.bias[noise] - chance[noise]
-            up, down = 1 / (1 + np.exp(np.clip(real, -30, 30))), -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-            change = np.zeros_like(self.values)
-            vectors = change[:-SYMBOLS].reshape(-1, SIZE)
-            vectors[:SYMBOLS] = summed(word, up[:, None] * context)
-            np.add.at(vectors, noise, down.T @ context)
-            change[-SYMBOLS:] = np.bincount(word, up, SYMBOLS)
-            np.add.at(change[-SYMBOLS:], noise, down.sum(0))
-            pull = up[:, None] * self.output[word] + down @ self.output[noise]
-            for i in range(CONTEXT):
-                vectors[SYMBOLS:-CONTEXT] += summed(past[:, i], pull * self.weights[i])
-                vectors[2 * SYMBOLS + i] = (pull * self.input[past[:, i]]).sum(0)
+            inputs = [self.input.take(p, 0) for p in past]
+            context = sum(weight * rows for weight, rows in zip(self.weights, inputs))
+            right, wrong, bias = self.output.take(word, 0), self.output.take(noise, 0), self.bias - chance
+            up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", context, right) + bias[word], -30, 30)))
+            # In place, as this is the largest array: minus the chance that a noise word is taken for real.
+            down = context @ -wrong.T
+            down -= bias[noise]
+            np.exp(np.clip(down, -30, 30, out=down), out=down)
+            down += 1
+            np.divide(-1, down, out=down)
+
+            change = np.empty_like(self.values)
+            vectors, drawn = change[:-SYMBOLS].reshape(-1, SIZE), np.append(word, noise)
+            vectors[:SYMBOLS] = summed(drawn, np.concatenate([up[:, None] * context, down.T @ context]))
+            change[-SYMBOLS:] = np.bincount(drawn, np.append(up, np.ones(len(word), np.float32) @ down), SYMBOLS)
+            pull = up[:, None] * right + down @ wrong
+            vectors[SYMBOLS:-CONTEXT] = summed(past.ravel(), (self.weights[:, None] * pull).reshape(-1, SIZE))
+            vectors[-CONTEXT:] = [np.einsum("ij,ij->j", pull, rows) for rows in inputs]
             change /= len(word)
             self.steps += change * change
             self.values += 0.1 * change / np.sqrt(self.steps)
@@ -147,20 +151,30 @@ class Model:
         powers = np.exp((terms - most[:, :, None]).astype(np.float64))
         keys = before @ SYMBOLS ** np.arange(CONTEXT)
         _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        totals = np.empty(len(first))
-        for start in range(0, len(first), 512):
-            past = before[first[start : start + 512]]
-            product = powers[0][past[:, 0]]
-            for i in range(1, CONTEXT):
-                product *= powers[i][past[:, i]]
-            totals[start : start + 512] = np.log(product.sum(1)) + sum(most[i][past[:, i]] for i in range(CONTEXT))
+        past = before[first]
+        totals = sums_of_products(powers.astype(np.float32), past)
+        # Products this small lose digits in single precision.
+        small = totals < 1e-25
+        totals[small] = sums_of_products(powers, past[small])
+        totals = np.log(totals) + sum(most[i][past[:, i]] for i in range(CONTEXT))
         return sum(terms[i][before[:, i], symbols] for i in range(CONTEXT)) - totals[at]
 
 
+def sums_of_products(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each of ``rows``, the product of the rows it names in each of the tables ``factors``, added up."""
+    totals = np.empty(len(rows))
+    for start in range(0, len(rows), 128):  # few enough to stay in the processor's cache
+        *places, last = rows[start : start + 128].T
+        product = factors[0].take(places[0], 0)
+        for table, place in zip(factors[1:], places[1:]):
+            product *= table.take(place, 0)
+        totals[start : start + 128] = np.einsum("ij,ij->i", product, factors[-1].take(last, 0))
+    return totals
+
+
 def summed(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The vectors of each of the symbols ``rows``, added up."""
-    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
-    return np.bincount(cells, vectors.ravel(), SYMBOLS * SIZE).reshape(SYMBOLS, SIZE)
+    return np.bincount(CELLS.take(rows, 0).ravel(), vectors.ravel(), SYMBOLS * SIZE).reshape(SYMBOLS, SIZE)
 
 
 def with_past(vocabulary: Vocabulary, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

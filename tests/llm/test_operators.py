@@ -253,6 +253,22 @@ def test_language_model_is_normalised_and_counts_are_exact(docs, none, monkeypat
     assert not np.allclose(chances, model.log_probabilities(every, before))
 
 
+def test_sums_over_contexts_keep_tiny_products(monkeypatch):
+    """Most sums are taken in single precision, and those too small for it once more in double."""
+    taken = []
+    sums = language_model.sums_of_products
+    monkeypatch.setattr(language_model, "sums_of_products", lambda f, rows: taken.append((f.dtype, len(rows))) or sums(f, rows))
+    model = language_model.Model(np.full(language_model.SYMBOLS, 1 / language_model.SYMBOLS))
+    model.input[:3] = np.eye(3, language_model.SIZE) * 200
+    model.output[:] = 0
+    model.output[:3, :3] = np.eye(3)
+    every = np.arange(language_model.SYMBOLS)
+    before = np.concatenate([np.tile(row, (language_model.SYMBOLS, 1)) for row in ([0, 1, 2], [300, 400, 500])])
+    chances = np.exp(model.log_probabilities(np.tile(every, 2), before)).reshape(2, -1)
+    assert np.allclose(chances.sum(1), 1, rtol=1e-4) and np.allclose(chances[0, :3], 1 / 3, rtol=1e-4)
+    assert taken == [(np.float32, 2), (np.float64, 1)]
+
+
 def test_search_matches_all_products(spark):
     random = np.random.default_rng(6)
     rows = [(int(i), [float(x) for x in random.normal(size=4)]) for i in range(300)]
