@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-# Items are dealt into at least this many blocks; every two blocks are compared in one step.
+# Items are dealt into blocks, and every two blocks are compared in one step. A small input has few
+# blocks, then one for every BLOCK_ROWS rows, up to BLOCKS, as every block adds a copy of each row.
+LEAST_BLOCKS = 4
+BLOCK_ROWS = 500_000
 BLOCKS = 16
 # Rows that one step may hold on average; more blocks keep larger inputs below it.
 STEP_ROWS = 10_000_000
@@ -26,28 +29,36 @@ def items_in_common(df: DataFrame, group: str, item: str, min_groups: int,
     Pairing the items of a group costs the square of its size, so pairs are never
     shuffled: the items are dealt into blocks, each row is sent once for every
     block that its item is compared with, and all groups of a pair meet where it
-    is counted. Items in too few groups are dropped before. Repeated rows and
-    nulls do not count.
+    is counted. Each step is a partition of its own, so its rows need no sorting.
+    Items in too few groups are dropped before. Repeated rows and nulls do not count.
     """
-    blocks = max(BLOCKS, -(-2 * df.count() // STEP_ROWS))
+    rows = df.count()
+    blocks = max(LEAST_BLOCKS, min(BLOCKS, rows // BLOCK_ROWS), -(-2 * rows // STEP_ROWS))
     held = df.select(group, item).dropna().distinct()
     common = held.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
     held = held.join(common.select(item), item, "left_semi")
     block = F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
     sent = held.select(F.col(group).alias("group"), F.col(item).alias("item"), block.alias("block"),
                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
     sent = sent.select("group", "item", (F.col("block") <= F.col("other")).alias("first"),
                        (F.col("block") >= F.col("other")).alias("second"),
-                       (F.least("block", "other") * blocks + F.greatest("block", "other")).alias("step"))
+                       (F.floor(high * (high + 1) / 2) + low).cast("int").alias("step"))
     kind = df.schema[item].dataType
     schema = StructType([StructField(names[0], kind), StructField(names[1], kind), StructField(names[2], LongType())])
-    return sent.groupBy("step").applyInArrow(_counter(min_groups, names), schema)
+    steps = sent.repartitionById(blocks * (blocks + 1) // 2, "step").drop("step")
+    return steps.mapInArrow(_counter(min_groups, names), schema)
 
 
-def _counter(min_groups: int, names: tuple[str, str, str]) -> Callable[[pa.Table], pa.Table]:
-    """Counts the groups of all pairs of an item marked ``first`` and one marked ``second``."""
+def _counter(min_groups: int, names: tuple[str, str, str]) -> Callable[[Iterator[pa.RecordBatch]],
+                                                                       Iterator[pa.RecordBatch]]:
+    """Counts the groups of all pairs of an item marked ``first`` and one marked ``second`` in a partition."""
 
-    def count(rows: pa.Table) -> pa.Table:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_batches = [*batches]
+        if not held_batches:
+            return
+        rows = pa.Table.from_batches(held_batches)
         groups = rows["group"].dictionary_encode().combine_chunks()
         items = rows["item"].dictionary_encode().combine_chunks()
         # Items are numbered in their own order.
@@ -70,7 +81,7 @@ def _counter(min_groups: int, names: tuple[str, str, str]) -> Callable[[pa.Table
         rows_before = np.searchsorted(item, np.arange(n + 1))
         pairs_before = np.append(0, np.cumsum(size))[rows_before]
 
-        found, low = [], 0
+        low = 0
         while low < n:
             high = min(np.searchsorted(pairs_before, pairs_before[low] + COUNTED, "right") - 1, low + COUNTED // n, n)
             high = max(high, low + 1)
@@ -83,8 +94,7 @@ def _counter(min_groups: int, names: tuple[str, str, str]) -> Callable[[pa.Table
             if one_block:  # its pairs meet in both orders
                 a, b, cells = a[a < b], b[a < b], cells[a < b]
             pair = known.take(pa.array(np.minimum(a, b))), known.take(pa.array(np.maximum(a, b)))
-            found.append(pa.table([*pair, pa.array(counts[cells])], names=list(names)))
+            yield pa.RecordBatch.from_arrays([*pair, pa.array(counts[cells])], names=list(names))
             low = high
-        return pa.concat_tables(found)
 
     return count

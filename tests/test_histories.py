@@ -53,6 +53,18 @@ def test_items_in_common_of_large_groups_never_shuffle_pairs(spark, monkeypatch,
     assert _rows(common) == [(a, b, 10) for a, b in itertools.combinations(range(200), 2)]
 
 
+def test_items_in_common_are_counted_without_sorting_the_dealt_rows(spark):
+    """A sort would hold all rows of a step in memory, or spill them."""
+    df = spark.range(2000).selectExpr("id % 10 AS group_id", "id div 10 AS item")
+    plan = items_in_common(df, "group_id", "item", 5)._jdf.queryExecution().executedPlan().toString()
+    counting = plan[:plan.index("Exchange")]
+    assert "InArrow" in counting and "Sort" not in counting
+
+
+def test_nothing_has_no_items_in_common(spark):
+    assert not items_in_common(spark.createDataFrame([], "group_id string, item string"), "group_id", "item", 1).count()
+
+
 def test_volatility_needs_enough_returns_and_skips_bad_prices(spark):
     day = lambda n, price, time="10:00", stock="S": (stock, d(f"2016-01-{n:02}"), time, price)
     t = make_tables(spark, stock_prices=[
