customer_purchase_sessions: sum up purchases per slot of the gap's length before finding sessions

Symptom: on 1.11 million purchases (0.02 GB) the query shuffled 143 MB.
Evidence: the plan read the purchases twice and had seven exchanges: rows and per-day summaries were made apart, joined, and grouped again by session, although most customers have one purchase a day.
Fix: purchases within one slot of 30 minutes always share a session, so they become one row per customer and slot. The calendar bounds these rows, so one window per customer finds the sessions, and grouping them needs no further exchange.
Effect: at 1 GB of input CPU 419 -> 262 s, shuffle 1.51 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.14 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 453 -> 369 MB; at 6 GB of input CPU 1486 -> 783 s, shuffle 9.25 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.84 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 408 -> 263 s, shuffle 1.35 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 386 -> 302 MB.

@@ -122,7 +122,7 @@ def previous_in_order(df: DataFrame, keys: Keys, order: str, bucket: Column,
 
 
 def sessionize(df: DataFrame, keys: Keys, ts: str, gap_seconds: int,
-               name: str = "session_start") -> DataFrame:
+               name: str = "session_start", end: str | None = None) -> DataFrame:
     """Tag each row with the start of its session.
 
     A session starts at a key's first row and whenever more than ``gap_seconds``
@@ -130,9 +130,19 @@ def sessionize(df: DataFrame, keys: Keys, ts: str, gap_seconds: int,
     in the session). Work is split by (key, day): rows are ordered inside a day,
     and a small per-day summary carries the open session across midnight, so
     one very active key never lands in a single task.
+
+    With ``end``, each row stands for all of its key's rows from ``ts`` to
+    ``end`` in one slot of time no longer than the gap. The calendar bounds the
+    slots of a key, so they are ordered in one window and need no split by day.
     """
     k = _keys(keys)
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    if end is not None:
+        in_order = Window.partitionBy(*k).orderBy(ts)
+        before = F.lag(end).over(in_order)
+        opened = F.when(before.isNull() | (F.col(ts) > before + gap), F.col(ts))
+        return (df.dropna(subset=[*k, ts]).withColumn("_opened", opened)
+                .withColumn(name, F.max("_opened").over(in_order)).drop("_opened"))
     day = F.to_date(F.col(ts))
     tagged = df.withColumn("_day", day)
     w_in = Window.partitionBy(*k, "_day").orderBy(ts)

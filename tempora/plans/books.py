@@ -182,12 +182,16 @@ GROUP BY 1, 2, 3
 
 def customer_purchase_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
     """Each customer's purchases split into sessions at gaps of more than ``gap_minutes``."""
-    # Purchases of a customer at one moment are one row, which bounds the rows of a busy day.
-    p = _purchases(spark, tables).groupBy("customer_id", "ts").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("spent"))
-    tagged = sessionize(p, "customer_id", "ts", gap_minutes * 60)
+    gap = int(gap_minutes * 60)
+    # Purchases in one slot of the gap's length are never in different sessions. As one row each, they
+    # bound the rows of a busy customer by the calendar. Without a gap, a slot is a single moment.
+    slot = F.window("ts", f"{max(gap * 1_000_000, 1)} microseconds")["start"]
+    p = _purchases(spark, tables).groupBy("customer_id", slot.alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("spent"))
+    tagged = sessionize(p.drop("slot"), "customer_id", "first", gap, end="last")
     return tagged.groupBy("customer_id", "session_start").agg(
-        F.max("ts").alias("session_end"), F.sum("n").alias("n_purchases"),
+        F.max("last").alias("session_end"), F.sum("n").alias("n_purchases"),
         F.coalesce(F.sum("spent"), F.lit(0.0)).alias("amount"))
 
 

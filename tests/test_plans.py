@@ -71,6 +71,12 @@ def test_scan_reads_only_needed_columns(spark):
     assert schemas and all("price" not in ln and "customer_id" not in ln for ln in schemas)
 
 
+def test_sessions_read_purchases_once_and_move_them_twice(spark):
+    from tempora.plans import books
+    plan = books.customer_purchase_sessions(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange "), plan.count("Join")) == (1, 2, 0)
+
+
 def test_aggregate_before_join(spark):
     from tempora.plans import robots
     plan = plan_text(robots.plants_with_many_faults(spark, data_dir("sf0.001")))

@@ -35,6 +35,27 @@ def test_daily_lows_are_ordered_by_stock_then_date(spark):
     assert got == sorted(got, key=lambda x: (x[0].encode(), x[1]))
 
 
+def test_purchase_sessions_at_the_gap_over_midnight_and_with_nulls(spark):
+    def p(time, price=1.0, customer="C"):
+        return (customer, "B", time and ts(time), price)
+
+    t = make_tables(spark, book_purchases=[
+        p("2018-03-01 23:20"), p("2018-03-01 23:50", None), p("2018-03-02 00:20"), p("2018-03-02 00:20"),  # gaps of 30
+        p("2018-03-02 00:50:00.000001"), p("2018-03-02 00:50:00.000002"),  # just over 30
+        p("2018-03-02 01:50", None), p(None), p("2018-03-01 23:20", customer=None), p("1969-12-31 23:59", customer="D")])
+    late, later = ts("2018-03-02 00:50:00.000001"), ts("2018-03-02 00:50:00.000002")
+    alone = [("C", ts("2018-03-02 01:50"), ts("2018-03-02 01:50"), 1, 0.0),
+             ("D", ts("1969-12-31 23:59"), ts("1969-12-31 23:59"), 1, 1.0)]
+    assert sorted(_rows(books.customer_purchase_sessions(spark, t))) == [
+        ("C", ts("2018-03-01 23:20"), ts("2018-03-02 00:20"), 4, 3.0), ("C", late, later, 2, 2.0), *alone]
+    # Without a gap every moment is a session.
+    assert sorted(_rows(books.customer_purchase_sessions(spark, t, gap_minutes=0))) == [
+        ("C", ts("2018-03-01 23:20"), ts("2018-03-01 23:20"), 1, 1.0),
+        ("C", ts("2018-03-01 23:50"), ts("2018-03-01 23:50"), 1, 0.0),
+        ("C", ts("2018-03-02 00:20"), ts("2018-03-02 00:20"), 2, 2.0),
+        ("C", late, late, 1, 1.0), ("C", later, later, 1, 1.0), *alone]
+
+
 def test_positive_weeks_edges(spark):
     def p(day, price):
         return ("S", d(day), "10:00", price)
