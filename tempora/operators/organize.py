shuffled_purchases: move each row once, and count copies only where a row is repeated very often

Symptom: on 1.11 million purchases (0.02 GB) the seeded shuffle moved 194 MB between tasks.
Evidence: the plan grouped all purchases by every column three times over, once for the rows and twice for the sizes of the hash buckets, then moved them again to order the buckets and again to spread the copies of repeated rows.
Fix: block sizes are counted straight from the rows and broadcast as a table of at most 65,536 rows. The rows then move once, to their block. Only blocks of more than 262,144 rows are grouped and spread as before. The order for a seed stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 187 s, shuffle 1.90 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1294 -> 590 s, shuffle 11.31 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.97 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 322 -> 196 s, shuffle 1.85 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.32 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 # Positions of one group of identical rows are generated in chunks of this size,
 # so even a row repeated billions of times is expanded by many tasks.
 POSITION_CHUNK = 1_000_000
-# Buckets of a shuffle whose sizes are summed together.
-BLOCK = 1024
+# Buckets of a shuffle that are ordered together as one block.
+BLOCK = 16
+# A block with more rows than this has its identical rows counted before they are ordered.
+BLOCK_ROWS = 1 << 18
 
 
 def bin_rows(df: DataFrame, rules: Sequence[tuple[str, Column]], default: str,
@@ -49,36 +51,38 @@ def sample_rows(df: DataFrame, id_col: str, fraction: float, seed: int) -> DataF
 def shuffle_rows(df: DataFrame, seed: int, buckets: int = 1 << 20, position: str = "position") -> DataFrame:
     """All rows in a seeded random order, numbered 1..n.
 
-    Distinct rows are counted first (identical rows collapse into one row and
-    a multiplicity, so a huge group of copies is cheap), spread over
-    ``buckets`` hash buckets, ranked inside each bucket, and offset by the
-    sizes of the earlier buckets, which are summed within blocks of buckets and
-    then over the blocks. The order depends only on the seed and the
-    row values, never on the input partitioning.
+    Rows are spread over ``buckets`` hash buckets. Blocks of buckets are ranked
+    apart and offset by the sizes of the earlier blocks, a small table of fixed
+    length. In a crowded block, which a row repeated very often makes, identical
+    rows collapse into one row and a multiplicity, and their positions are
+    expanded by many tasks. The order depends only on the seed and the row
+    values, never on the input partitioning.
     """
     cols = df.columns
     h = row_hash(seed, cols)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumns({
-        "_h": h, "_bucket": F.pmod(h, F.lit(buckets))})
-    order = [F.col("_h"), *[F.col(c).asc_nulls_first() for c in cols]]
-    w_in = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = counted.withColumn("_before_in", F.coalesce(F.sum("_copies").over(w_in), F.lit(0)))
-    sizes = counted.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
-    sizes = sizes.withColumn("_block", F.floor(F.col("_bucket") / BLOCK))
+    bucket = F.pmod(h, F.lit(buckets))
+    order = [bucket, h, *[F.col(c).asc_nulls_first() for c in cols]]
+    in_blocks = df.withColumn("_block", F.floor(bucket / BLOCK))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_block = F.sum("_size").over(earlier.partitionBy("_block").orderBy("_bucket"))
     # One row per block, so a single ordered window is cheap.
-    blocks = sizes.groupBy("_block").agg(F.sum("_size").alias("_total")).select(
-        "_block", F.coalesce(F.sum("_total").over(earlier.orderBy("_block")), F.lit(0)).alias("_before_block"))
-    offsets = sizes.withColumn("_in_block", F.coalesce(in_block, F.lit(0))).join(F.broadcast(blocks), "_block").select(
-        "_bucket", (F.col("_before_block") + F.col("_in_block")).alias("_offset"))
-    placed = within.join(offsets, "_bucket").withColumn(
-        "_first", F.col("_offset") + F.col("_before_in") + 1)
-    chunks = placed.select(
+    blocks = in_blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_size")).withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(earlier.orderBy("_block")), F.lit(0)))
+
+    def rows_of(some: Column) -> DataFrame:
+        return in_blocks.join(F.broadcast(blocks.where(some)), "_block").select("_offset", *cols)
+
+    # The hash is taken again after the rows have moved, which is cheaper than moving it.
+    in_order = Window.partitionBy("_offset").orderBy(*order)
+    usual = rows_of(F.col("_size") <= BLOCK_ROWS).repartition("_offset").select(
+        (F.col("_offset") + F.row_number().over(in_order)).alias(position), *cols)
+
+    counted = rows_of(F.col("_size") > BLOCK_ROWS).groupBy("_offset", *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    before = F.sum("_copies").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = counted.withColumn("_first", F.col("_offset") + F.coalesce(before, F.lit(0)) + 1).select(
         *cols, "_first", "_copies",
         F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(POSITION_CHUNK))).alias("_chunk"))
     spread = chunks.repartition("_first", "_chunk")
     last = F.least(F.col("_chunk") + POSITION_CHUNK, F.col("_copies")) - 1
-    return spread.select(
+    return usual.union(spread.select(
         F.explode(F.sequence(F.col("_first") + F.col("_chunk"), F.col("_first") + last)).alias(position),
-        *cols)
+        *cols))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.dates import parse_date, parse_stamp, week_start
+from tempora.operators import organize
 from tempora.operators.aggregates import inverted_index, word_count
 from tempora.operators.graph import connected_components
 from tempora.operators.intervals import overlapping_pairs
@@ -170,6 +172,29 @@ def test_shuffle_is_a_repeatable_numbering_of_all_rows(spark):
     assert other != r1
 
 
+def test_shuffle_keeps_its_order_in_crowded_blocks(spark, monkeypatch):
+    """Rows repeated very often are counted and expanded, which must not move any row."""
+    rows = [(i % 50, f"v{i % 3}") for i in range(300)] + [(None, None)] * 90 + [(1, None)] * 7
+    df = spark.createDataFrame(rows, "a int, b string")
+    numbered = lambda: sorted((r.position, r.a, r.b) for r in shuffle_rows(df, 42, buckets=64).collect())
+    usual = numbered()
+    monkeypatch.setattr(organize, "BLOCK_ROWS", 100)  # one of four blocks
+    monkeypatch.setattr(organize, "POSITION_CHUNK", 40)
+    assert numbered() == usual
+    monkeypatch.setattr(organize, "BLOCK_ROWS", 0)  # all blocks
+    assert numbered() == usual
+    assert Counter((a, b) for _, a, b in usual) == Counter(rows) and usual[-1][0] == len(rows)
+    assert not shuffle_rows(df.limit(0), 42).count()
+
+
+def test_shuffle_moves_its_rows_once(spark):
+    df = shuffle_rows(spark.range(1000).selectExpr("id", "id % 7 AS other"), 42)
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    moved = re.findall(r"Exchange hashpartitioning\((\w+)", ran)
+    assert sorted(moved) == ["_block", "_offset"]
+
+
 def test_sample_is_repeatable_and_near_its_fraction(spark):
     df = spark.range(20000).select(F.col("id").cast("string").alias("id"))
     a = {r.id for r in sample_rows(df, "id", 0.1, 3).collect()}
